@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebatewise.functions.ordering import sort_struct
+from rebatewise.sources.storage import checkpoint_root
 
 
 def _sort_columns(order: list[tuple[str, str]]) -> list[Column]:
@@ -41,6 +42,11 @@ def number_within(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # The placement is read twice below.  Range bounds come from sampling an
+    # input whose order is not fixed, so a recomputation could place rows
+    # differently; a reliable checkpoint pins one placement and cuts lineage.
+    checkpoint_root(spark)
+    placed = placed.checkpoint(eager=True)
     # Rows of one group are contiguous inside a task, so (first id, count) per
     # (group, task) locates them; the table has at most one row per task for
     # even the hottest group.
