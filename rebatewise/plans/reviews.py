@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.operators.events import distinct_by_id, flatten_attempts
 from rebatewise.operators.ranking import first_within, number_within
+from rebatewise.operators.sketches import approx_distinct
 from rebatewise.sources.tables import read_table
 
 ATTEMPT_FIELDS = ["reviewer_id", "reviewed_at", "matched_product_id", "match_type"]
@@ -383,27 +384,13 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate distinct counts
 
 
-def monthly_distinct_items(review_events: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct line items per reviewer and month.
-
-    HyperLogLog sketches (``approx_count_distinct``) merge across tasks, so
-    reviewers with huge histories cost a fixed-size sketch each.  Groups whose
-    estimate is under ``exact_below`` are recounted exactly, which makes small
-    counts exact; at rsd 2% no count below 100 can be estimated above 1000.
-    """
+def monthly_distinct_items(review_events: DataFrame) -> DataFrame:
+    """Approximate distinct line items per reviewer and month (exact for small counts)."""
     flat = flatten_attempts(
         review_events, "review_attempts", ["line_item_id"], fields=["reviewer_id", "reviewed_at"]
     ).where(F.col("reviewer_id").isNotNull() & F.col("reviewed_at").isNotNull())
     flat = flat.select("reviewer_id", F.trunc(F.to_date("reviewed_at"), "month").alias("month"), "line_item_id")
-    approx = flat.groupBy("reviewer_id", "month").agg(F.approx_count_distinct("line_item_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select("reviewer_id", "month")
-    exact = (
-        flat.join(small, ["reviewer_id", "month"], "left_semi")
-        .groupBy("reviewer_id", "month")
-        .agg(F.count_distinct("line_item_id").alias("_exact"))
-    )
-    out = approx.join(exact, ["reviewer_id", "month"], "left")
-    return out.select("reviewer_id", "month", F.coalesce("_exact", "_approx").alias("approx_items"))
+    return approx_distinct(flat, ["reviewer_id", "month"], "line_item_id", "approx_items")
 
 
 def approx_reviewer_monthly_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
