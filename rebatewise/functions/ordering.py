@@ -12,12 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
 def _numeric_for_desc(c: Column, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+        return epoch_micros(c)
     if isinstance(dtype, TimestampType):
         return F.unix_micros(c)
     if isinstance(dtype, DateType):

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebatewise.functions.ordering import epoch_micros
 from rebatewise.functions.keys import digit_key, non_blank, present, text_key
 from rebatewise.operators.dedupe import first_on_every_key
 from rebatewise.operators.events import distinct_by_id, flatten_attempts
@@ -263,7 +264,7 @@ def fetch_health(scrape: DataFrame) -> DataFrame:
     # Latest check: newest checked_at (NULL last), then status ascending (NULL last).
     latest_key = F.struct(
         F.col("checked_at").isNull(),
-        -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("checked_at")),
+        -epoch_micros(F.col("checked_at")),
         F.col("status").isNull(),
         F.col("status").alias("status"),
     )

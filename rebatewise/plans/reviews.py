@@ -242,7 +242,7 @@ def sample_corrections(review_events: DataFrame, fraction: float = 0.05, seed: i
     not depend on partitioning or row order, so reruns return the same sample.
     """
     rows = corrections(review_events, with_ids=True)
-    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return rows.where(u < F.lit(fraction)).select(*CORRECTION_COLUMNS)
 
 
