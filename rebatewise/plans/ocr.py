@@ -155,16 +155,21 @@ def purchase_capture_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capture_quality(read_table(spark, tables_dir, "purchase_line_items"))
 
 
-def gaps(match_events: DataFrame, purchase_lines: DataFrame, catalog: DataFrame, rebate_products: DataFrame) -> DataFrame:
-    """Auto-matched (latest attempt, score 100), rebate-eligible lines with a zero quantity or cost.
+def gaps_from_latest(
+    latest: DataFrame, purchase_lines: DataFrame, catalog: DataFrame, rebate_products: DataFrame
+) -> DataFrame:
+    """Gap rows for documents given their latest attempt (output of ``latest_attempts``).
 
     One row per (document, purchase line row, catalog row or none, rebate
     product, active term): repeats are kept.  The zero test is applied to the
     purchase lines before any join, and the optional catalog is joined last.
-    Carries ``ocr_vendor_name`` of the document for per-store summaries.
+    Carries ``document_id`` and ``ocr_vendor_name`` for alerting and summaries.
     """
-    docs = confident_matches(match_events).select(
-        F.col("origin_entity_id").alias("_guid"), F.col("global_product_catalog_id").alias("_cat"), "ocr_vendor_name"
+    docs = latest.where((F.col("match_type") == "Automatic") & (F.col("top_confidence_score") == 100)).select(
+        "document_id",
+        F.col("origin_entity_id").alias("_guid"),
+        F.col("global_product_catalog_id").alias("_cat"),
+        "ocr_vendor_name",
     )
     lines = zero_lines(purchase_lines).select(
         "line_item_guid", "line_item_title", "uploaded_at", "purchased_at", "customer_id"
@@ -178,6 +183,7 @@ def gaps(match_events: DataFrame, purchase_lines: DataFrame, catalog: DataFrame,
     # _cat is never NULL here (the rebate product join required it).
     out = eligible.join(cat, F.col("_cat") == F.col("_uuid"), "left")
     return out.select(
+        "document_id",
         "line_item_guid",
         line_item_url("line_item_guid").alias("line_item_url"),
         "line_item_title",
@@ -191,6 +197,11 @@ def gaps(match_events: DataFrame, purchase_lines: DataFrame, catalog: DataFrame,
     )
 
 
+def gaps(match_events: DataFrame, purchase_lines: DataFrame, catalog: DataFrame, rebate_products: DataFrame) -> DataFrame:
+    """Auto-matched (latest attempt, score 100), rebate-eligible lines with a zero quantity or cost."""
+    return gaps_from_latest(latest_attempts(match_events), purchase_lines, catalog, rebate_products)
+
+
 def _gap_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, tables_dir, "product_match_events"),
