@@ -14,20 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rebatewise.sources.files import list_names
+
 
 def write_changes(changes: DataFrame, log_path: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows (idempotent per batch id)."""
     changes.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    return os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))
-
-
 def read_latest(spark: SparkSession, log_path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Rows of the latest batch for every key; empty (with ``schema``) before any batch."""
-    if not _exists(log_path):
+    if not any(n.startswith("batch_id=") for n in list_names(spark, log_path)):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(log_path)
     latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
