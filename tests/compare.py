@@ -52,11 +52,11 @@ def canon(v):
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(canon(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, canon(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, canon(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
