@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.functions.ordering import epoch_micros
-from rebatewise.functions.keys import digit_key, non_blank, present, text_key
+from rebatewise.functions.keys import digit_key, digit_key_unpadded, non_blank, present, text_key
 from rebatewise.operators.dedupe import first_on_every_key
 from rebatewise.operators.events import distinct_by_id, flatten_attempts
+from rebatewise.operators.graph import connected_components
 from rebatewise.sources.tables import read_table
 
 DEFAULT_BRAND = "norvik"
@@ -384,3 +385,77 @@ def catalog_build_all_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "product_catalog"),
     )
     return built.select(*ALL_BRANDS_COLUMNS)
+
+
+# ---------------------------------------------------------------- identity clusters
+
+
+def identity_clusters(scrape: DataFrame, vendor: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Scrape, vendor and catalog products grouped by shared identifiers.
+
+    Nodes are 's<product_id>', 'v<vendor_product_id>' and 'c<product_uuid>'.
+    Two nodes are linked when they share a non-empty text key (model, SKU,
+    part or model number) or a non-empty digit key without leading zeros (GTIN,
+    UPC), or when a vendor row's external id is a scrape product id.  Each key
+    becomes one vertex ('~T:' or '~D:' prefix, which sorts after every node id),
+    so a key shared by n products adds n edges, not n^2.
+    """
+    s = distinct_scrape(scrape.select("product_id", "model", "store_sku", "gtin")).select(
+        F.concat(F.lit("s"), F.col("product_id").cast("string")).alias("node"),
+        "product_id",
+        "model",
+        "store_sku",
+        "gtin",
+    )
+    v = vendor.select(
+        F.concat(F.lit("v"), F.col("vendor_product_id").cast("string")).alias("node"), "external_product_id", "store_sku", "upc"
+    )
+    c = catalog.select(
+        F.concat(F.lit("c"), F.col("product_uuid")).alias("node"),
+        "manufacturer_part_number",
+        "manufacturer_sku",
+        "manufacturer_model_number",
+        "upc",
+    )
+    nodes = s.select("node").unionByName(v.select("node")).unionByName(c.select("node"))
+
+    def keyed(df: DataFrame, col: str, pool: str) -> DataFrame:
+        key = text_key(col) if pool == "T" else digit_key_unpadded(col)
+        return df.select(F.col("node").alias("src"), F.concat(F.lit(f"~{pool}:"), key).alias("dst")).where(
+            present(key)
+        )
+
+    key_edges = [
+        keyed(s, "model", "T"),
+        keyed(s, "store_sku", "T"),
+        keyed(v, "store_sku", "T"),
+        keyed(c, "manufacturer_part_number", "T"),
+        keyed(c, "manufacturer_sku", "T"),
+        keyed(c, "manufacturer_model_number", "T"),
+        keyed(s, "gtin", "D"),
+        keyed(v, "upc", "D"),
+        keyed(c, "upc", "D"),
+    ]
+    id_edges = v.join(
+        s.select(F.col("node").alias("_s"), F.col("product_id").cast("string").alias("_pid")),
+        F.col("external_product_id") == F.col("_pid"),
+    ).select(F.col("node").alias("src"), F.col("_s").alias("dst"))
+    edges = id_edges
+    for part in key_edges:
+        edges = edges.unionByName(part)
+    components = connected_components(edges)
+    labelled = nodes.join(components, nodes["node"] == components["vertex"], "left").select(
+        F.col("node").alias("node_id"), F.coalesce("component", "node").alias("cluster_id")
+    )
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("node_id", "cluster_id", "cluster_size")
+
+
+def product_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped, vendor and catalog products grouped into identity clusters through shared identifiers."""
+    return identity_clusters(
+        read_table(spark, tables_dir, "website_products_scrape"),
+        read_table(spark, tables_dir, "vendor_products"),
+        read_table(spark, tables_dir, "product_catalog"),
+    )
+
