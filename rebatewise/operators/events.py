@@ -32,7 +32,8 @@ def flatten_attempts(
     """
     arr = F.col(array_col)
     if fields is not None:
-        arr = F.transform(arr, lambda a: F.struct(*[a[f].alias(f) for f in fields]))
+        # Field arrays zipped back together: the scan can prune the other leaves.
+        arr = F.arrays_zip(*[F.col(f"{array_col}.{f}").alias(f) for f in fields])
     if position is None:
         gen = F.explode_outer(arr) if outer else F.explode(arr)
         out = df.select(*keep, gen.alias("_attempt"))
