@@ -8,14 +8,13 @@ components.
 
 Each key's winner is found with a combined ``min`` aggregate instead of a
 ranking window, so a key shared by a huge number of rows is reduced before the
-shuffle, and blank keys never form a group at all.  Winners are then counted
-per row id: a row survives when it won on as many keys as it has.
+shuffle, and blank keys never form a group at all.  All keys compete in the
+same aggregate (grouped by key name and value).  Winners are then counted per
+row id: a row survives when it won on as many keys as it has.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +32,18 @@ def first_on_every_key(
     """
     scope = scope or []
     rank_key = sort_struct(df, order)
-    ranked = df.select(*scope, *row_id, *keys, rank_key.alias("_rank"))
-    wins = []
-    for k in keys:
-        winners = (
-            ranked.where(present(k))
-            .groupBy(*scope, k)
-            .agg(F.min(F.struct(F.col("_rank"), F.struct(*row_id).alias("_id"))).alias("_w"))
-            .select(*scope, *[F.col(f"_w._id.{c}").alias(c) for c in row_id])
-        )
-        wins.append(winners)
-    won = reduce(DataFrame.unionByName, wins).groupBy(*scope, *row_id).agg(F.count(F.lit(1)).alias("_won"))
+    # One row per (row, non-empty key), so all keys compete in a single
+    # aggregate: the input is read once and shuffled once for every key.
+    key_items = F.array(*[F.struct(F.lit(i).alias("kid"), F.col(k).cast("string").alias("kv")) for i, k in enumerate(keys)])
+    items = df.select(*scope, *row_id, rank_key.alias("_rank"), F.explode(key_items).alias("_key")).where(
+        present(F.col("_key.kv"))
+    )
+    winners = items.groupBy(*scope, F.col("_key.kid").alias("_kid"), F.col("_key.kv").alias("_kv")).agg(
+        F.min(F.struct(F.col("_rank"), F.struct(*row_id).alias("_id"))).alias("_w")
+    )
+    won = winners.select(*scope, *[F.col(f"_w._id.{c}").alias(c) for c in row_id]).groupBy(*scope, *row_id).agg(
+        F.count(F.lit(1)).alias("_won")
+    )
     needed = sum((F.when(present(k), 1).otherwise(0) for k in keys), F.lit(0))
     with_need = df.withColumn("_need", needed)
     joined = with_need.join(won, [*scope, *row_id], "left")
