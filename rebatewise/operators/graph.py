@@ -41,6 +41,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(spokes.unionByName(hubs))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every vertex has at most one edge to a smaller vertex and that vertex has none.
+
+    Both steps keep the components unchanged, so a star forest already is the answer.
+    """
+    two_parents = e.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
+    if two_parents:
+        return False
+    parents_with_parents = e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count()
+    return parents_with_parents == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(vertex, component) for every vertex of ``edges`` (columns src, dst).
 
@@ -49,13 +61,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
-    # Converged: every non-root vertex has exactly one edge, to its root.
+    # Every non-root vertex has exactly one edge, to its root (the component's smallest vertex).
     roots = e.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return e.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(roots)
