@@ -45,3 +45,12 @@ def left_join_spread(
         r2 = r2.withColumn("_rk", F.col("_rk").cast("bigint"))
     cond = (F.col("_lk") == F.col("_rk")) & F.col("_lk_raw").isNotNull()
     return l2.join(r2, cond, how).drop("_lk", "_lk_raw", "_rk")
+
+
+def join_normalized(
+    left: DataFrame, right: DataFrame, left_col: str, right_col: str, salt: list[str], how: str = "left"
+) -> DataFrame:
+    """Join on text compared ignoring case and outer spaces (tabs kept), balanced for NULL keys."""
+    r = right.withColumn("_norm_key", F.lower(F.trim(F.col(right_col))))
+    return left_join_spread(left, r, F.lower(F.trim(F.col(left_col))), "_norm_key", salt, how).drop("_norm_key")
+

@@ -335,14 +335,36 @@ def build_catalog(
         BEST_RECORD,
         scope=["brand_key"],
     )
-    # Screening: a known UPC drops the product (empty keys never match);
-    # a known model only flags it.  Both are hash joins on distinct keys.
+    return catalog_export(screen_catalog(survivors, catalog), random_ids)
+
+
+def flag_existing(df: DataFrame, key: str, existing_keys: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` = the non-empty ``key`` appears among ``existing_keys`` (one column of keys).
+
+    The existing keys are deduplicated first, so the check is a hash join that
+    never multiplies rows.
+    """
+    known = existing_keys.select(F.col(existing_keys.columns[0]).alias("_known")).where(present("_known")).distinct()
+    flagged = df.join(known.withColumn("_hit", F.lit(True)), F.col(key) == F.col("_known"), "left")
+    return flagged.withColumn(name, F.coalesce(F.col("_hit") & present(key), F.lit(False))).drop("_known", "_hit")
+
+
+def screen_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Drop rows whose UPC key is already a catalog UPC; flag models already used as catalog identifiers.
+
+    Empty keys never match.  Both checks are hash joins against distinct keys.
+    """
     catalog_upcs = catalog.select(digit_key("upc").alias("_cu")).where(present("_cu")).distinct()
-    kept = survivors.join(catalog_upcs, F.col("upc_key") == F.col("_cu"), "left_anti")
-    models = catalog_model_keys(catalog).select(F.col("key").alias("_cm")).distinct().withColumn("_hit", F.lit(True))
-    flagged = kept.join(models, F.col("model_key") == F.col("_cm"), "left")
+    kept = df.join(catalog_upcs, F.col("upc_key") == F.col("_cu"), "left_anti")
+    models = catalog_model_keys(catalog).select("key")
+    return flag_existing(kept, "model_key", models, "model_matches_identifier_in_catalog")
+
+
+def catalog_export(df: DataFrame, random_ids: bool = False) -> DataFrame:
+    """Shape screened products into the upload table: model as the three manufacturer ids,
+    scrape brand as both brand columns, constants, flags and lineage."""
     uuid = F.expr("uuid()") if random_ids else stable_uuid("brand_key", "product_id", "vendor_product_id")
-    return flagged.select(
+    return df.select(
         "brand_key",
         uuid.alias("uuid"),
         F.lit("GenericProduct").alias("family"),
@@ -357,7 +379,7 @@ def build_catalog(
         F.col("scrape_brand").alias("brand"),
         F.col("scrape_brand").alias("brand_name"),
         F.lit("disabled").alias("publish_status"),
-        F.coalesce(F.col("_hit") & present("model_key"), F.lit(False)).alias("model_matches_identifier_in_catalog"),
+        "model_matches_identifier_in_catalog",
         F.lit(False).alias("duplicate_upc_in_catalog"),
         F.col("product_id").cast("string").alias("scraped_product_id"),
         F.col("external_product_id").alias("vendor_external_id"),

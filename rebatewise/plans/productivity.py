@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.operators.calendars import month_business_days as business_days_in_month
 from rebatewise.operators.calendars import month_days
+from rebatewise.operators.goals import goal_attainment, percent_of_goal, period_throughput
 from rebatewise.plans.reviews import pair_review_days
 from rebatewise.sources.tables import read_table
 
@@ -37,17 +38,6 @@ TEAM_ROSTER = [
 DAILY_GOAL = 772
 
 
-def percent_of_goal(items: Column, goal: Column) -> Column:
-    """100 * items / goal rounded half up to 2 decimals as decimal(27,2); NULL for a zero goal.
-
-    Integer arithmetic keeps the rounding exact: floor((20000 n + g) / 2g) is
-    100 n / g in hundredths, rounded half up, for non-negative n and g.
-    """
-    hundredths = F.floor((F.lit(20000) * items + goal) / (F.lit(2) * goal))
-    scaled = hundredths.cast("decimal(27,0)") / F.lit(100)
-    return F.when(goal != 0, scaled.cast("decimal(27,2)")).otherwise(F.lit(None).cast("decimal(27,2)"))
-
-
 def resolve_roster(accounts: DataFrame, roster: DataFrame) -> DataFrame:
     """Accounts whose first and last names equal a roster pair ignoring case (not trimmed).
 
@@ -93,16 +83,14 @@ def productivity(
     member_ids = F.broadcast(members.select(F.col("user_id").alias("reviewer_id")).distinct())
     flat = review_events.select("line_item_id", "review_attempts")
     pairs = pair_review_days(flat, reviewers=member_ids)
-    in_month = pairs.where(F.col("review_day").between(F.lit(month_start), F.lit(as_of)))
-    counts = in_month.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("_n"))
-    goal = (F.lit(daily_goal) * business_days_in_month(F.lit(month_start))).cast("bigint")
-    out = members.join(counts, members["user_id"] == counts["reviewer_id"], "left")
-    total = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    counts = period_throughput(pairs, "reviewer_id", "review_day", month_start, as_of, "_n")
+    goal = F.lit(daily_goal) * business_days_in_month(F.lit(month_start))
+    out = goal_attainment(members, counts, "user_id", "reviewer_id", "_n", goal)
     return out.select(
         F.col("display_name").alias("analyst"),
-        total.alias("mtd_total"),
-        goal.alias("monthly_goal"),
-        percent_of_goal(total, goal).alias("percent_to_goal"),
+        F.col("total").alias("mtd_total"),
+        F.col("goal").alias("monthly_goal"),
+        F.col("percent").alias("percent_to_goal"),
     ).orderBy("analyst")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.keys import guid_key
 from rebatewise.functions.labels import SUPPLIER_COLUMNS, status_label, supplier_label
 from rebatewise.functions.links import line_item_url, rebate_url
-from rebatewise.operators.joins import left_join_spread
+from rebatewise.operators.joins import join_normalized, left_join_spread
 from rebatewise.operators.pivots import count_matrix
 from rebatewise.operators.versions import latest_per_key, newest_first
 from rebatewise.sources.tables import read_table
@@ -217,9 +217,9 @@ def line_match_links(items_current: DataFrame, matches: DataFrame) -> DataFrame:
     """Every current line item with each product match of its guid (case and outer spaces ignored)."""
     items = items_current.select("supplier_line_item_id", "external_line_item_guid")
     m = matches.select(
-        guid_key("line_item_guid").alias("_g"), "global_product_catalog_id", "source_system", "product_match_confidence_score"
+        F.col("line_item_guid").alias("_g"), "global_product_catalog_id", "source_system", "product_match_confidence_score"
     )
-    joined = left_join_spread(items, m, guid_key("external_line_item_guid"), "_g", salt=["supplier_line_item_id"])
+    joined = join_normalized(items, m, "external_line_item_guid", "_g", salt=["supplier_line_item_id"])
     return joined.select(
         "supplier_line_item_id",
         "external_line_item_guid",
@@ -348,7 +348,7 @@ def enrich(rebates: DataFrame, items_current: DataFrame, matches: DataFrame, sup
     salt = ["rebate_id", "synced_at", "_pos"]
     with_items = left_join_spread(links, items, "supplier_line_item_id", "_item_id", salt=salt)
     m = matches.select(
-        guid_key("line_item_guid").alias("_g"),
+        F.col("line_item_guid").alias("_g"),
         "global_product_catalog_id",
         F.col("source_system").alias("receipt_source"),
         "customer_id",
@@ -357,7 +357,7 @@ def enrich(rebates: DataFrame, items_current: DataFrame, matches: DataFrame, sup
         "sku",
         "ocr_vendor_name",
     )
-    with_matches = left_join_spread(with_items, m, guid_key("external_line_item_guid"), "_g", salt=salt)
+    with_matches = join_normalized(with_items, m, "external_line_item_guid", "_g", salt=salt).drop("_g")
     s = suppliers.select(F.col("supplier_id").alias("_sid"), "supplier_name")
     with_supplier = left_join_spread(with_matches, s, "supplier_id", "_sid", salt=salt)
     return with_supplier.select(

@@ -84,7 +84,16 @@ def forecast(review_events: DataFrame, as_of: dt.date, lookback: int = LOOKBACK_
         raise ValueError("lookback and horizon must be at least one day")
     spark = review_events.sparkSession
     profile = weekday_means(review_events, as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1))
-    future = date_spine(spark, as_of, as_of + dt.timedelta(days=horizon - 1), "date").withColumn(
+    return project_profile(spark, profile, as_of, horizon)
+
+
+def project_profile(spark: SparkSession, profile: DataFrame, start: dt.date, horizon: int) -> DataFrame:
+    """Repeat a weekday profile (iso_dow, mean_incoming) over ``horizon`` days from ``start``.
+
+    Each day gets its weekday's mean rounded half up, or 0 when the profile
+    has no value for that weekday.  The profile has at most seven rows.
+    """
+    future = date_spine(spark, start, start + dt.timedelta(days=horizon - 1), "date").withColumn(
         "iso_dow", iso_weekday("date")
     )
     joined = future.join(F.broadcast(profile.select("iso_dow", "mean_incoming")), "iso_dow", "left")

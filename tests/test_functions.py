@@ -10,7 +10,7 @@ from rebatewise.functions.keys import digit_key, digit_key_unpadded, guid_key, t
 from rebatewise.functions.labels import status_label, supplier_label, weekday_name
 from rebatewise.functions.numbers import is_number, is_zero_number
 from rebatewise.operators.calendars import date_spine, month_business_days
-from rebatewise.plans.productivity import percent_of_goal
+from rebatewise.operators.goals import percent_of_goal
 
 # Captured quantity/cost texts as a receipt reader might produce them (made up for the test).
 CAPTURED = [
