@@ -391,3 +391,39 @@ def rebate_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "product_match_line_items"),
         read_table(spark, tables_dir, "rebate_suppliers"),
     )
+
+
+# ---------------------------------------------------------------- payment cycle
+
+APPROVED_CODES = (6, 7, 8)
+PAID_CODE = 10
+
+
+def payment_cycle(rebates: DataFrame) -> DataFrame:
+    """Days from a rebate's first approved version to its first paid version, per current supplier.
+
+    Approved means Supplier Approved, Platform Approved or Auto Approved; the
+    first version of a state is the one synced first.  Rebates never paid, or
+    paid before any approval, are left out.  One combined aggregate per rebate
+    reads every version; the supplier comes from the current version.
+    """
+    per_rebate = rebates.groupBy("rebate_id").agg(
+        F.min(F.when(F.col("status_enum").isin(*APPROVED_CODES), F.col("synced_at"))).alias("_approved"),
+        F.min(F.when(F.col("status_enum") == PAID_CODE, F.col("synced_at"))).alias("_paid"),
+    )
+    cycle = per_rebate.where(F.col("_paid") >= F.col("_approved")).select(
+        "rebate_id", F.datediff(F.to_date("_paid"), F.to_date("_approved")).alias("_days")
+    )
+    supplier = current_rebates(rebates).select("rebate_id", "supplier_id")
+    return cycle.join(supplier, "rebate_id").groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("paid_rebates"),
+        F.avg("_days").alias("mean_days"),
+        F.min("_days").alias("min_days"),
+        F.max("_days").alias("max_days"),
+    )
+
+
+def supplier_payment_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, how many days rebates take from approval to payment."""
+    return payment_cycle(read_table(spark, tables_dir, "rebates"))
+

@@ -129,6 +129,32 @@ def manual_sequence(review_events: DataFrame) -> DataFrame:
     )
 
 
+def review_waits(review_events: DataFrame) -> DataFrame:
+    """Per line item: its manual attempts and the hours between consecutive ones.
+
+    Consecutive attempts are paired by joining sequence number k to k + 1 of
+    the same item; (item, seq) is unique, so even the busiest item spreads
+    over many tasks.  Pairs where either time is NULL have no wait.
+    """
+    seqs = manual_sequence(review_events).select("line_item_id", "seq", "reviewed_at")
+    nxt = seqs.select(
+        F.col("line_item_id").alias("_li"), (F.col("seq") - 1).alias("_prev"), F.col("reviewed_at").alias("_next_at")
+    )
+    pairs = seqs.join(nxt, (F.col("line_item_id") == F.col("_li")) & (F.col("seq") == F.col("_prev")), "left")
+    hours = F.timestamp_diff("MICROSECOND", F.col("reviewed_at"), F.col("_next_at")) / F.lit(3.6e9)
+    return pairs.groupBy("line_item_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(hours).alias("waits"),
+        F.max(hours).alias("max_wait_hours"),
+        F.avg(hours).alias("mean_wait_hours"),
+    )
+
+
+def manual_review_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours between consecutive manual review attempts of each line item."""
+    return review_waits(events(spark, tables_dir))
+
+
 def manual_attempt_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line item's non-automatic attempts numbered oldest first, the first marked."""
     return manual_sequence(events(spark, tables_dir))
