@@ -18,21 +18,28 @@ def approx_distinct(
 ) -> DataFrame:
     """Per ``keys``: estimated distinct non-NULL ``value`` count, exact under ``exact_below``.
 
-    At rsd 1% an estimate is within 5% of the truth with a margin of five
-    standard errors; no true count under 100 is estimated at 1000 or more.
-    NULL keys form their own group.
+    Groups are split by size first.  A group with fewer non-NULL values than
+    ``exact_below`` cannot have more distinct ones, so it is counted exactly;
+    only larger groups get a sketch, and any whose estimate still falls under
+    ``exact_below`` is recounted exactly.  At rsd 1% an estimate is within 5% of
+    the truth with a margin of five standard errors.  NULL keys form their own
+    group.
     """
-    approx = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(*keys)
+    sizes = df.groupBy(*keys).agg(F.count(value).alias("_rows"))
+    big_keys = sizes.where(F.col("_rows") >= exact_below).select(*[F.col(k).alias(f"_b_{k}") for k in keys])
+    on_big = [df[k].eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    big = df.join(big_keys, on_big, "left_semi")
+    approx = big.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
+    exact_keys = (
+        sizes.where(F.col("_rows") < exact_below)
+        .select(*keys)
+        .unionByName(approx.where(F.col("_approx") < exact_below).select(*keys))
+        .select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    )
     exact = (
-        df.join(small.select(*[F.col(k).alias(f"_s_{k}") for k in keys]),
-                [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys], "left_semi")
+        df.join(exact_keys, [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys], "left_semi")
         .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = approx.join(
-        exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact"),
-        [approx[k].eqNullSafe(F.col(f"_e_{k}")) for k in keys],
-        "left",
+        .agg(F.count_distinct(value).alias("_n"))
     )
-    return joined.select(*keys, F.coalesce("_exact", "_approx").alias(name))
+    sketched = approx.where(F.col("_approx") >= exact_below).select(*keys, F.col("_approx").alias("_n"))
+    return exact.unionByName(sketched).select(*keys, F.col("_n").alias(name))

@@ -49,8 +49,11 @@ def ingest(raw: DataFrame, target_root: str) -> DataFrame:
     events_path = os.path.join(target_root, "events")
     # A greater() keeps attempt_count at 0 also where size() of NULL is -1.
     clean = clean.withColumn("attempt_count", F.greatest("attempt_count", F.lit(0)))
+    # Rebalance by date: adaptive execution merges small date partitions into
+    # fewer files and splits a very busy date over several tasks.
     (
-        clean.write.mode("overwrite")
+        clean.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(events_path)
