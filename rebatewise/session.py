@@ -21,6 +21,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for large clusters: partitions sized by bytes, skew splitting, RocksDB streaming state.
+
+    Shuffles start with three partitions per core and adaptive execution
+    coalesces them towards 256 MB; file scans split at 256 MB; a shuffle
+    partition five times the median and over 512 MB is split when joined.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def configure(spark: SparkSession, conf: dict[str, str] | None = None) -> SparkSession:
     """Apply the recommended SQL settings (plus ``conf``) to an existing session."""
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
