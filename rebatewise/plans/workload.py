@@ -23,6 +23,11 @@ LOOKBACK_DAYS = 21
 HORIZON_DAYS = 30
 
 
+def _midnight(day: dt.date):
+    """Start of ``day`` as a wall-clock timestamp (a date cast, independent of any time zone)."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def incoming_events(review_events: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """(event_id, day) of incoming human-review events, optionally created in [start, end].
 
@@ -32,10 +37,9 @@ def incoming_events(review_events: DataFrame, start: dt.date | None = None, end:
     ev = review_events.select("event_id", "created_at", "bucket_placement_method", "bucket_name")
     ev = ev.where(F.col("created_at").isNotNull())
     if start is not None:
-        ev = ev.where(F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        ev = ev.where(F.col("created_at") >= _midnight(start))
     if end is not None:
-        upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-        ev = ev.where(F.col("created_at") < F.lit(upper).cast("timestamp_ntz"))
+        ev = ev.where(F.col("created_at") < _midnight(end + dt.timedelta(days=1)))
     ev = ev.where((F.col("bucket_placement_method") == "Manual") | (F.col("bucket_name") == "Review"))
     return distinct_by_id(ev.select("event_id", "created_at"), "event_id").select(
         "event_id", F.to_date("created_at").alias("day")
@@ -176,11 +180,11 @@ def backlog_projection(
     evaluated in closed form with running sums over the horizon rows.
     """
     start = as_of - dt.timedelta(days=lookback)
-    cutoff = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    cutoff = _midnight(as_of)
     spark = review_events.sparkSession
     window_events = review_events.where(
         F.col("created_at").isNotNull()
-        & (F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        & (F.col("created_at") >= _midnight(start))
         & (F.col("created_at") < cutoff)
         & ((F.col("bucket_placement_method") == "Manual") | (F.col("bucket_name") == "Review"))
     )
@@ -190,7 +194,7 @@ def backlog_projection(
 
     times = review_events.select(
         "line_item_id", F.explode(F.transform("review_attempts", lambda a: a["reviewed_at"])).alias("t")
-    ).where((F.col("t") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")) & (F.col("t") < cutoff))
+    ).where((F.col("t") >= _midnight(start)) & (F.col("t") < cutoff))
     done_daily = times.select("line_item_id", F.to_date("t").alias("day")).distinct().groupBy("day").agg(
         F.count(F.lit(1)).alias("done")
     )

@@ -109,3 +109,18 @@ def test_status_matrix_rules(spark):
         ("Paid", 1, None, None, 1),
         ("Unknown", None, None, None, 0),
     ]
+
+
+def test_day_boundaries_do_not_depend_on_the_session_zone(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.01")
+    utc = [tuple(r) for r in workload.weekday_workload_forecast(spark, tables).collect()]
+    backlog_utc = [tuple(r) for r in workload.review_backlog_forecast(spark, tables).collect()]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [tuple(r) for r in workload.weekday_workload_forecast(spark, tables).collect()] == utc
+        assert [tuple(r) for r in workload.review_backlog_forecast(spark, tables).collect()] == backlog_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
