@@ -48,6 +48,29 @@ def _run(changes: DataFrame, state_dir: str, sink) -> None:
     query.awaitTermination()
 
 
+def start_stream(changes: DataFrame, state_dir: str, sink, processing_time: str = "1 minute"):
+    """Start a long-running stream that processes new files every ``processing_time``."""
+    return (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        .trigger(processingTime=processing_time)
+        .start()
+    )
+
+
+def start_daily_incoming_counts(spark: SparkSession, tables_dir: str, state_dir: str, processing_time: str = "1 minute"):
+    """Keep the daily incoming counts change log up to date; read it with ``run_daily_incoming_counts``."""
+    stream = read_stream(spark, tables_dir, "review_events")
+    return start_stream(incoming_counts_changes(stream), state_dir, _log_sink(os.path.join(state_dir, "daily_counts")), processing_time)
+
+
+def start_reviewer_daily_throughput(spark: SparkSession, tables_dir: str, state_dir: str, processing_time: str = "1 minute"):
+    """Keep each (item, reviewer) pair's latest review time up to date from the event stream."""
+    stream = read_stream(spark, tables_dir, "review_events")
+    return start_stream(pair_latest_changes(stream), state_dir, _log_sink(os.path.join(state_dir, "pair_latest")), processing_time)
+
+
 def _log_sink(log_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, log_path, batch_id)
