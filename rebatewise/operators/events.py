@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_by_id(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one row per id, for tables where rows sharing an id are exact replays.
-
-    Deduplicating on the id alone hashes one column instead of whole rows with
-    nested arrays; the shuffle is on a near-unique key, so it cannot skew.
+def drop_replays(df: DataFrame, id_col: str) -> DataFrame:
+    """Keep one copy of rows that were delivered more than once.
+
+    A replay repeats its event id and is identical in every column, so the
+    exact duplicates are dropped with ``distinct()``.  Grouping on whole rows
+    (the id included, so rows of different ids never merge) runs as a hash
+    aggregate, where deduplicating on the id alone would need a sort-based
+    ``first()`` over the nested columns.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} must be among the columns that are deduplicated")
+    return df.distinct()
 
 
 def flatten_attempts(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.ordering import epoch_micros
 from rebatewise.functions.keys import digit_key, digit_key_unpadded, non_blank, present, text_key
 from rebatewise.operators.dedupe import first_on_every_key
-from rebatewise.operators.events import distinct_by_id, flatten_attempts
+from rebatewise.operators.events import drop_replays, flatten_attempts
 from rebatewise.operators.graph import connected_components
 from rebatewise.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def catalog_duplicate_upcs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_scrape(scrape: DataFrame) -> DataFrame:
     """Scrape rows with exact copies removed (copies share their product_id)."""
-    return distinct_by_id(scrape, "product_id")
+    return drop_replays(scrape, "product_id")
 
 
 def fetched_ok(status: str = "Success") -> Column:

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.operators.events import distinct_by_id
+from rebatewise.operators.events import drop_replays
 from rebatewise.sources.storage import work_dir
 from rebatewise.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = raw.withColumn("reason", quarantine_reason())
     quarantined = flagged.where(F.col("reason").isNotNull())
     usable = flagged.where(F.col("reason").isNull()).drop("reason")
-    clean = distinct_by_id(usable, "event_id").select(
+    clean = drop_replays(usable, "event_id").select(
         *EVENT_COLUMNS,
         F.to_date("created_at").alias("event_date"),
         F.coalesce(F.size("review_attempts"), F.lit(0)).cast("int").alias("attempt_count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.keys import guid_key
 from rebatewise.functions.links import line_item_url
 from rebatewise.functions.numbers import is_number, is_zero_number
-from rebatewise.operators.events import distinct_by_id, flatten_attempts
+from rebatewise.operators.events import drop_replays, flatten_attempts
 from rebatewise.operators.ranking import first_within
 from rebatewise.operators.sketches import approx_distinct
 from rebatewise.sources.tables import read_table
@@ -74,7 +74,7 @@ def confident_latest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confidence_histogram(match_events: DataFrame) -> DataFrame:
-    docs = distinct_by_id(match_events.select("document_id", "match_attempts"), "document_id")
+    docs = drop_replays(match_events.select("document_id", "match_attempts"), "document_id")
     flat = flatten_attempts(docs, "match_attempts", ["document_id"], fields=["match_type", "top_confidence_score"])
     band = (F.floor(F.col("top_confidence_score") / 10) * 10).cast("int")
     return flat.groupBy("match_type", band.alias("band")).agg(F.count(F.lit(1)).alias("attempts"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.operators.events import distinct_by_id, flatten_attempts
+from rebatewise.operators.events import drop_replays, flatten_attempts
 from rebatewise.operators.ranking import first_within, number_within
 from rebatewise.operators.sketches import approx_distinct
 from rebatewise.sources.tables import read_table
@@ -52,7 +52,7 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attempts(review_events: DataFrame, dedupe: bool = True, keep: list[str] | None = None) -> DataFrame:
     """One row per attempt with its event's columns and 1-based ``attempt_index``."""
     keep = keep or ["event_id", "line_item_id", "created_at"]
-    source = distinct_by_id(review_events.select(*keep, "review_attempts"), "event_id") if dedupe else review_events
+    source = drop_replays(review_events.select(*keep, "review_attempts"), "event_id") if dedupe else review_events
     return flatten_attempts(source, "review_attempts", keep, position="attempt_index", fields=ATTEMPT_FIELDS)
 
 
@@ -285,7 +285,7 @@ def first_review_times(review_events: DataFrame) -> DataFrame:
     first = F.array_min(F.transform("review_attempts", lambda a: a["reviewed_at"]))
     rows = review_events.select("event_id", "created_at", first.alias("first_reviewed_at"))
     rows = rows.where(F.col("created_at").isNotNull() & F.col("first_reviewed_at").isNotNull())
-    return distinct_by_id(rows, "event_id")
+    return drop_replays(rows, "event_id")
 
 
 def latencies(review_events: DataFrame) -> DataFrame:
@@ -326,7 +326,7 @@ def approx_review_latency_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def review_load(review_events: DataFrame) -> DataFrame:
-    distinct = distinct_by_id(review_events, "event_id")
+    distinct = drop_replays(review_events, "event_id")
     per_item = distinct.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.coalesce(F.size("review_attempts"), F.lit(0)).cast("bigint")).alias("_attempts"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.functions.labels import iso_weekday, weekday_name
 from rebatewise.operators.calendars import date_spine, spine_between, zero_filled_counts
-from rebatewise.operators.events import distinct_by_id
+from rebatewise.operators.events import drop_replays
 from rebatewise.plans.reviews import pair_review_days
 from rebatewise.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def incoming_events(review_events: DataFrame, start: dt.date | None = None, end:
     if end is not None:
         ev = ev.where(F.col("created_at") < _midnight(end + dt.timedelta(days=1)))
     ev = ev.where((F.col("bucket_placement_method") == "Manual") | (F.col("bucket_name") == "Review"))
-    return distinct_by_id(ev.select("event_id", "created_at"), "event_id").select(
+    return drop_replays(ev.select("event_id", "created_at"), "event_id").select(
         "event_id", F.to_date("created_at").alias("day")
     )
 
