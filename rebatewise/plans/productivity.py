@@ -115,10 +115,10 @@ def monthly_attainment(review_events: DataFrame, accounts: DataFrame, daily_goal
     """Items against goal for every account and every month with dated review pairs."""
     pairs = pair_review_days(review_events).withColumn("month", F.trunc("review_day", "month"))
     per_user = pairs.groupBy("reviewer_id", "month").agg(F.count(F.lit(1)).alias("_n"))
-    # Months with activity: one row per calendar month of the data, a small
-    # bounded set, crossed with the account list to list idle accounts too.
-    months = pairs.select("month").distinct()
-    grid = accounts.select("user_id").crossJoin(F.broadcast(months))
+    # Months with activity: one per calendar month the data spans, so the list
+    # is small; every account gets a row per month, idle accounts included.
+    months = sorted(r["month"] for r in pairs.select("month").distinct().collect())
+    grid = accounts.select("user_id", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>")).alias("month"))
     out = grid.join(per_user, (grid["user_id"] == per_user["reviewer_id"]) & (grid["month"] == per_user["month"]), "left")
     items = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     goal = (F.lit(daily_goal) * business_days_in_month(grid["month"])).cast("bigint")

@@ -134,9 +134,10 @@ def staffing_need(
         "line_item_id",
         F.filter("review_attempts", lambda a: a["reviewer_id"].isNotNull()).alias("review_attempts"),
     )
-    rate = analyst_day_rate_for(humans, people, as_of, lookback)
+    # The rate is one number: bring it back as a literal instead of joining a one-row table.
+    rate = analyst_day_rate_for(humans, people, as_of, lookback).first()["items_per_analyst_day"]
     fc = forecast(review_events, as_of, lookback, horizon)
-    joined = fc.crossJoin(F.broadcast(rate))
+    joined = fc.withColumn("items_per_analyst_day", F.lit(rate).cast("double"))
     need = F.when(
         F.col("items_per_analyst_day") > 0, F.ceil(F.col("forecast_value") / F.col("items_per_analyst_day"))
     ).cast("int")
@@ -190,7 +191,7 @@ def backlog_projection(
     )
     reviewed = F.exists("review_attempts", lambda a: a["reviewed_at"] < cutoff)
     per_item = window_events.groupBy("line_item_id").agg(F.max(F.coalesce(reviewed, F.lit(False))).alias("_done"))
-    opening = per_item.agg(F.count_if(~F.col("_done")).alias("opening_backlog"))
+    opening = per_item.agg(F.count_if(~F.col("_done")).alias("opening_backlog")).first()["opening_backlog"]
 
     times = review_events.select(
         "line_item_id", F.explode(F.transform("review_attempts", lambda a: a["reviewed_at"])).alias("t")
@@ -205,7 +206,7 @@ def backlog_projection(
     completions = filled.groupBy("iso_dow").agg(F.avg("done").alias("completions"))
 
     fc = forecast(review_events, as_of, lookback, horizon)
-    rows = fc.join(F.broadcast(completions), "iso_dow", "left").crossJoin(F.broadcast(opening))
+    rows = fc.join(F.broadcast(completions), "iso_dow", "left").withColumn("opening_backlog", F.lit(opening).cast("bigint"))
     rows = rows.withColumn("completions", F.coalesce("completions", F.lit(0.0)))
     # The horizon has a fixed, small number of rows; a single ordered window
     # over them is bounded by ``horizon``.
