@@ -146,7 +146,8 @@ def review_waits(review_events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count(hours).alias("waits"),
         F.max(hours).alias("max_wait_hours"),
-        F.avg(hours).alias("mean_wait_hours"),
+        # Rounded so the mean does not depend on the order the waits are summed in.
+        F.round(F.avg(hours), 6).alias("mean_wait_hours"),
     )
 
 
