@@ -290,10 +290,12 @@ def first_review_times(review_events: DataFrame) -> DataFrame:
 
 
 def latencies(review_events: DataFrame) -> DataFrame:
+    """Whole seconds from creation to first review per event, truncated toward zero."""
     times = first_review_times(review_events)
     micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("first_reviewed_at"))
-    seconds = (micros - micros % F.lit(1000000)).cast("bigint") / F.lit(1000000)
-    return times.select(
+    # Integer division truncates toward zero, so a review before creation gives a negative latency.
+    seconds = F.expr("micros div 1000000")
+    return times.withColumn("micros", micros).select(
         "event_id",
         F.to_date("created_at").alias("created_day"),
         "first_reviewed_at",
