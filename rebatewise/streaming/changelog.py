@@ -1,9 +1,16 @@
-"""A change log table written once per micro-batch.
+"""A change log table written once per micro-batch, with periodic snapshots.
 
 Each micro-batch writes the rows it changed into its own partition
 ``batch_id=N`` with overwrite, so a batch that is replayed after a failure
 replaces its own output instead of adding to it.  The current table is, for
 every key, the rows of the latest batch that touched that key.
+
+Every ``snapshot_every`` batches the current table is also written as a
+snapshot.  Readers start from the newest snapshot and read only the batches
+after it (the batch id filter prunes older partitions), so reading stays
+proportional to the recent changes plus the current table, not to the whole
+history.  A snapshot is written after its batch, with overwrite, so a replay
+rewrites it too.
 """
 
 from __future__ import annotations
@@ -16,16 +23,41 @@ from pyspark.sql.types import StructType
 
 from rebatewise.sources.files import list_names
 
+SNAPSHOT_EVERY = 50
+
+
+def _snapshot_root(log_path: str) -> str:
+    return log_path.rstrip("/") + "_snapshots"
+
 
 def write_changes(changes: DataFrame, log_path: str, batch_id: int) -> None:
     """Write one micro-batch's changed rows (idempotent per batch id)."""
     changes.write.mode("overwrite").parquet(os.path.join(log_path, f"batch_id={batch_id}"))
 
 
+def _latest_snapshot(spark: SparkSession, log_path: str) -> int:
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, _snapshot_root(log_path)) if n.startswith("snapshot=")]
+    return max(ids) if ids else -1
+
+
 def read_latest(spark: SparkSession, log_path: str, keys: list[str], schema: StructType) -> DataFrame:
     """Rows of the latest batch for every key; empty (with ``schema``) before any batch."""
     if not any(n.startswith("batch_id=") for n in list_names(spark, log_path)):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_path)
+    snap = _latest_snapshot(spark, log_path)
+    log = spark.read.parquet(log_path).where(F.col("batch_id") > snap)
+    if snap >= 0:
+        base = spark.read.parquet(os.path.join(_snapshot_root(log_path), f"snapshot={snap}"))
+        log = base.withColumn("batch_id", F.lit(snap)).unionByName(log)
     latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return log.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+
+
+def log_changes(
+    spark: SparkSession, changes: DataFrame, log_path: str, batch_id: int, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
+    """Write a micro-batch's changes and, every ``snapshot_every`` batches, a snapshot of the current table."""
+    write_changes(changes, log_path, batch_id)
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        current = read_latest(spark, log_path, keys, changes.schema)
+        current.write.mode("overwrite").parquet(os.path.join(_snapshot_root(log_path), f"snapshot={batch_id}"))

@@ -33,7 +33,7 @@ from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS
 from rebatewise.sources.storage import work_dir
 from rebatewise.sources.streams import read_stream
 from rebatewise.sources.tables import read_table
-from rebatewise.streaming.changelog import read_latest, write_changes
+from rebatewise.streaming.changelog import SNAPSHOT_EVERY, log_changes, read_latest
 
 
 def _run(changes: DataFrame, state_dir: str, sink) -> None:
@@ -62,18 +62,20 @@ def start_stream(changes: DataFrame, state_dir: str, sink, processing_time: str
 def start_daily_incoming_counts(spark: SparkSession, tables_dir: str, state_dir: str, processing_time: str = "1 minute"):
     """Keep the daily incoming counts change log up to date; read it with ``run_daily_incoming_counts``."""
     stream = read_stream(spark, tables_dir, "review_events")
-    return start_stream(incoming_counts_changes(stream), state_dir, _log_sink(os.path.join(state_dir, "daily_counts")), processing_time)
+    sink = _log_sink(os.path.join(state_dir, "daily_counts"), ["day"])
+    return start_stream(incoming_counts_changes(stream), state_dir, sink, processing_time)
 
 
 def start_reviewer_daily_throughput(spark: SparkSession, tables_dir: str, state_dir: str, processing_time: str = "1 minute"):
     """Keep each (item, reviewer) pair's latest review time up to date from the event stream."""
     stream = read_stream(spark, tables_dir, "review_events")
-    return start_stream(pair_latest_changes(stream), state_dir, _log_sink(os.path.join(state_dir, "pair_latest")), processing_time)
+    sink = _log_sink(os.path.join(state_dir, "pair_latest"), ["line_item_id", "reviewer_id"])
+    return start_stream(pair_latest_changes(stream), state_dir, sink, processing_time)
 
 
-def _log_sink(log_path: str):
+def _log_sink(log_path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, log_path, batch_id)
+        log_changes(batch.sparkSession, batch, log_path, batch_id, keys, snapshot_every)
 
     return sink
 
@@ -92,12 +94,16 @@ def incoming_counts_changes(events: DataFrame) -> DataFrame:
 
 
 def run_daily_incoming_counts(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Process new review event files and return the running daily incoming counts."""
     log = os.path.join(state_dir, "daily_counts")
     stream = read_stream(spark, tables_dir, "review_events", max_files_per_trigger)
-    _run(incoming_counts_changes(stream), state_dir, _log_sink(log))
+    _run(incoming_counts_changes(stream), state_dir, _log_sink(log, ["day"], snapshot_every))
     schema = StructType.fromDDL("day DATE, incoming BIGINT")
     return read_latest(spark, log, ["day"], schema).select("day", "incoming")
 
@@ -119,7 +125,11 @@ def pair_latest_changes(events: DataFrame) -> DataFrame:
 
 
 def run_reviewer_daily_throughput(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Process new review event files; return items per reviewer per day of each pair's latest review.
 
@@ -128,7 +138,7 @@ def run_reviewer_daily_throughput(
     """
     log = os.path.join(state_dir, "pair_latest")
     stream = read_stream(spark, tables_dir, "review_events", max_files_per_trigger)
-    _run(pair_latest_changes(stream), state_dir, _log_sink(log))
+    _run(pair_latest_changes(stream), state_dir, _log_sink(log, ["line_item_id", "reviewer_id"], snapshot_every))
     schema = StructType.fromDDL("line_item_id BIGINT, reviewer_id BIGINT, last_reviewed_at TIMESTAMP_NTZ")
     pairs = read_latest(spark, log, ["line_item_id", "reviewer_id"], schema).where(F.col("last_reviewed_at").isNotNull())
     return pairs.groupBy("reviewer_id", F.to_date("last_reviewed_at").alias("review_day")).agg(
@@ -152,22 +162,27 @@ def run_current_versions(
     keys: list[str],
     columns: list[str],
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep the newest version of every key of table ``name`` (latest synced_at, then other columns)."""
     log = os.path.join(state_dir, "current")
     stream = read_stream(spark, tables_dir, name, max_files_per_trigger).select(*columns)
     current = latest_per_key(stream, keys, newest_first("synced_at", columns, keys))
-    _run(current, state_dir, _log_sink(log))
+    _run(current, state_dir, _log_sink(log, keys, snapshot_every))
     schema = stream.schema
     return read_latest(spark, log, keys, schema).select(*columns)
 
 
 def run_supplier_line_items_current(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     return run_current_versions(
         spark, tables_dir, state_dir, "rebate_supplier_line_items", ["supplier_line_item_id"], LINE_ITEM_COLUMNS,
-        max_files_per_trigger,
+        max_files_per_trigger, snapshot_every,
     )
 
 
@@ -197,7 +212,11 @@ def stream_rebate_status_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_ocr_gap_alerts(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Raise gap alerts as match events arrive; withdraw them when a document's latest attempt changes.
 
@@ -220,7 +239,7 @@ def run_ocr_gap_alerts(
             *[F.lit(None).cast(alerts.schema[c].dataType).alias(c) for c in alerts.columns if c not in ("document_id", "active")],
             F.lit(False).alias("active"),
         )
-        write_changes(alerts.unionByName(markers), log, batch_id)
+        log_changes(spark, alerts.unionByName(markers), log, batch_id, ["document_id"], snapshot_every)
 
     _run(latest_attempts(stream), state_dir, sink)
     schema = StructType.fromDDL(

@@ -36,12 +36,13 @@ def test_throughput_and_counts_survive_restart(spark, data_root, tmp_path):
     files = _split_into_files(spark, src, "review_events", tables, 4)
     for f in files[:2]:
         _land(f, tables, "review_events")
-    jobs.run_reviewer_daily_throughput(spark, tables, state_a, max_files_per_trigger=1)
+    # Snapshots after every batch for one job, the default interval for the other.
+    jobs.run_reviewer_daily_throughput(spark, tables, state_a, max_files_per_trigger=1, snapshot_every=1)
     jobs.run_daily_incoming_counts(spark, tables, state_b, max_files_per_trigger=1)
     for f in files[2:]:
         _land(f, tables, "review_events")
     # Restart from the checkpoints: only the new files are read.
-    throughput = jobs.run_reviewer_daily_throughput(spark, tables, state_a, max_files_per_trigger=1)
+    throughput = jobs.run_reviewer_daily_throughput(spark, tables, state_a, max_files_per_trigger=1, snapshot_every=1)
     counts = jobs.run_daily_incoming_counts(spark, tables, state_b, max_files_per_trigger=1)
     assert rows(throughput) == rows(reviews.reviewer_daily_throughput(spark, src))
     events = read_table(spark, src, "review_events")
@@ -86,10 +87,10 @@ def test_gap_alert_is_withdrawn_when_a_replay_changes_the_latest_attempt(spark,
     second = spark.createDataFrame([doc(1, "g1", [auto, manual_later]), doc(2, "g2", [auto])], SCHEMAS["product_match_events"])
     state = str(tmp_path / "state")
     _land(first, tables, "product_match_events")
-    raised = jobs.run_ocr_gap_alerts(spark, tables, state)
+    raised = jobs.run_ocr_gap_alerts(spark, tables, state, snapshot_every=1)
     assert [r.line_item_guid for r in raised.collect()] == ["g1"]
     _land(second, tables, "product_match_events")
-    after = jobs.run_ocr_gap_alerts(spark, tables, state)
+    after = jobs.run_ocr_gap_alerts(spark, tables, state, snapshot_every=1)
     assert [r.line_item_guid for r in after.collect()] == ["g2"]
     # The final alerts equal the batch report over all rows seen.
     assert rows(after) == rows(ocr.ocr_quantity_cost_gaps(spark, tables))
