@@ -82,6 +82,7 @@ JOBS: dict[str, Job] = {
     "product_catalog_upload": catalog.product_catalog_upload,
     "catalog_build_all_brands": catalog.catalog_build_all_brands,
     "product_identity_clusters": catalog.product_identity_clusters,
+    "catalog_upload_changes": maintained.catalog_upload_changes,
     # streams, run over everything available now
     "stream_daily_incoming_counts": streaming.stream_daily_incoming_counts,
     "stream_reviewer_daily_throughput": streaming.stream_reviewer_daily_throughput,

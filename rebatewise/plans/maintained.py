@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rebatewise.operators.versions import merge_current, newest_first
+from rebatewise.plans.catalog import DEFAULT_BRAND, UPLOAD_COLUMNS, build_catalog
 from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich
 from rebatewise.sources.files import list_names
 from rebatewise.sources.storage import work_dir
@@ -227,3 +228,60 @@ def rebate_enrichment_incremental(
         read_table(spark, tables_dir, "product_match_line_items"),
         read_table(spark, tables_dir, "rebate_suppliers"),
     )
+
+
+# ---------------------------------------------------------------- catalog upload changes
+
+_UPLOAD = "upload"
+_COMPARED = [c for c in UPLOAD_COLUMNS if c != "uuid"]
+
+
+def upload_changes(current: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Products that are new, gone or changed between two upload builds, matched on uuid.
+
+    Upload ids are derived from each record's lineage, so the same product gets
+    the same id in every build.  ``changed_fields`` names the columns that
+    differ (NULL-safe comparison); unchanged products are not listed.
+    """
+    cur = current.select(*UPLOAD_COLUMNS)
+    if previous is None:
+        previous = cur.limit(0)
+    prev = previous.select(F.col("uuid").alias("_puuid"), *[F.col(c).alias(f"_p_{c}") for c in _COMPARED])
+    joined = cur.join(prev, F.col("uuid") == F.col("_puuid"), "full")
+    diffs = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in _COMPARED]), lambda x: x.isNotNull()
+    )
+    change = (
+        F.when(F.col("_puuid").isNull(), "new")
+        .when(F.col("uuid").isNull(), "gone")
+        .when(F.size(diffs) > 0, "changed")
+    )
+    out = joined.select(
+        F.coalesce("uuid", "_puuid").alias("uuid"),
+        change.alias("change"),
+        F.coalesce("scraped_product_id", "_p_scraped_product_id").alias("scraped_product_id"),
+        F.coalesce("vendor_external_id", "_p_vendor_external_id").alias("vendor_external_id"),
+        F.coalesce("manufacturer_part_number", "_p_manufacturer_part_number").alias("manufacturer_part_number"),
+        F.when(F.col("_puuid").isNotNull() & F.col("uuid").isNotNull(), diffs).alias("changed_fields"),
+    )
+    return out.where(F.col("change").isNotNull())
+
+
+def catalog_upload_changes(
+    spark: SparkSession, tables_dir: str, brand: str = DEFAULT_BRAND, root: str | None = None
+) -> DataFrame:
+    """Build the brand's upload, keep it as the next version under ``root`` and list changes since the last one."""
+    root = root or work_dir(spark, "catalog_upload_changes")
+    store = VersionStore(spark, root)
+    version, applied = store.latest()
+    previous = spark.read.parquet(store.path(_UPLOAD, version)) if version else None
+    build = build_catalog(
+        read_table(spark, tables_dir, "website_products_scrape"),
+        read_table(spark, tables_dir, "vendor_products"),
+        read_table(spark, tables_dir, "product_catalog"),
+        brand,
+    ).select(*UPLOAD_COLUMNS)
+    store.write(_UPLOAD, version + 1, build)
+    store.commit(version + 1, applied + [f"build-{version + 1}"])
+    return upload_changes(spark.read.parquet(store.path(_UPLOAD, version + 1)), previous)
+

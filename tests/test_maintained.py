@@ -55,3 +55,34 @@ def test_ingest_quarantines_and_is_idempotent(spark, data_root, tmp_path):
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     assert quarantine.count() == raw.count() - usable.count()
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"missing line_item_id", "missing created_at"}
+
+
+def test_upload_changes_between_builds(spark, data_root, tmp_path):
+    from rebatewise.plans import catalog
+
+    d = os.path.join(data_root, "sf0.01")
+    scrape = read_table(spark, d, "website_products_scrape")
+    vendor = read_table(spark, d, "vendor_products")
+    products = read_table(spark, d, "product_catalog")
+    first = catalog.build_catalog(scrape, vendor, products, "norvik").select(*catalog.UPLOAD_COLUMNS)
+    ids = sorted(r.vendor_product_id for r in vendor.join(
+        first.select(F.col("vendor_external_id").alias("external_product_id")), "external_product_id", "left_semi"
+    ).select("vendor_product_id").collect())
+    assert len(ids) >= 2
+    dropped, edited = ids[0], ids[1]
+    # Second build: one linked vendor row disappears and another changes its title and image list.
+    vendor2 = vendor.where(F.col("vendor_product_id") != dropped).withColumn(
+        "image_urls", F.when(F.col("vendor_product_id") == edited, F.lit("changed.jpg")).otherwise(F.col("image_urls"))
+    )
+    second = catalog.build_catalog(scrape, vendor2, products, "norvik").select(*catalog.UPLOAD_COLUMNS)
+    changes = maintained.upload_changes(second, first).collect()
+    by_kind = Counter(r.change for r in changes)
+    assert by_kind["gone"] >= 1
+    assert any(r.change == "changed" and r.changed_fields == ["image_urls"] for r in changes)
+    new_first = maintained.upload_changes(first, None).collect()
+    assert len(new_first) == first.count() and all(r.change == "new" for r in new_first)
+    assert maintained.upload_changes(first, first).count() == 0
+    # The maintained job: a second run over the same tables reports nothing.
+    root = str(tmp_path / "u")
+    assert maintained.catalog_upload_changes(spark, d, root=root).count() == first.count()
+    assert maintained.catalog_upload_changes(spark, d, root=root).count() == 0
