@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "labeling_accuracy_audit": reviews.labeling_accuracy_audit,
     "reviewer_first_pass_outcomes": reviews.reviewer_first_pass_outcomes,
     "reviewer_accuracy_kpi": reviews.reviewer_accuracy_kpi,
+    "reviewer_quality_trend": reviews.reviewer_quality_trend,
     "sample_audit_corrections": reviews.sample_audit_corrections,
     "reviewer_daily_throughput": reviews.reviewer_daily_throughput,
     "first_review_latency": reviews.first_review_latency,

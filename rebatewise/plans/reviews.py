@@ -227,6 +227,32 @@ def first_pass_outcomes(review_events: DataFrame) -> DataFrame:
     )
 
 
+def quality_trend(review_events: DataFrame) -> DataFrame:
+    """Per reviewer and week of the original review: originals, those left unmatched, and missed matches.
+
+    The week is the Monday of the original review's date; originals without a
+    review time have no week and are left out.  missed_rate = missed / originals.
+    """
+    kept = manual_attempts(review_events)
+    originals = original_reviews(kept).where(F.col("reviewer_id").isNotNull() & F.col("reviewed_at").isNotNull())
+    corrected_items = (
+        corrections(review_events).select(F.col("line_item_id").alias("_li")).distinct().withColumn("_corrected", F.lit(1))
+    )
+    flagged = originals.join(corrected_items, F.col("line_item_id") == F.col("_li"), "left")
+    week = F.date_trunc("week", F.to_date("reviewed_at")).cast("date")
+    out = flagged.groupBy("reviewer_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("originals"),
+        F.count_if(F.col("matched_product_id").isNull()).alias("unmatched"),
+        F.count_if(F.col("matched_product_id").isNull() & F.col("_corrected").isNotNull()).alias("missed"),
+    )
+    return out.withColumn("missed_rate", F.col("missed") / F.col("originals"))
+
+
+def reviewer_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly missed-match rate per reviewer, to see whether coaching changes accuracy."""
+    return quality_trend(events(spark, tables_dir))
+
+
 def reviewer_first_pass_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewer: original manual reviews, how many left the item unmatched, how many of those were corrected."""
     return first_pass_outcomes(events(spark, tables_dir))
