@@ -166,18 +166,14 @@ def original_reviews(kept: DataFrame) -> DataFrame:
     return first_within(kept, ["line_item_id"], REVIEW_ORDER, ["reviewer_id", "reviewed_at", "matched_product_id"])
 
 
-def corrections(review_events: DataFrame, original_reviewer: int | None = None, with_ids: bool = False) -> DataFrame:
-    """Later attempts that chose a product where the original reviewer chose none.
-
-    One row per qualifying later attempt; identical attempts from different
-    events stay separate.  ``with_ids`` keeps the later attempt's event_id and
-    attempt_index, which identify each row.
-    """
-    kept = manual_attempts(review_events)
-    originals = original_reviews(kept).where(F.col("matched_product_id").isNull() & F.col("reviewer_id").isNotNull())
+def corrections_from(
+    kept: DataFrame, originals: DataFrame, original_reviewer: int | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Corrections given the kept attempts and their originals (see ``corrections``)."""
+    unmatched = originals.where(F.col("matched_product_id").isNull() & F.col("reviewer_id").isNotNull())
     if original_reviewer is not None:
-        originals = originals.where(F.col("reviewer_id") == F.lit(original_reviewer))
-    originals = originals.select(
+        unmatched = unmatched.where(F.col("reviewer_id") == F.lit(original_reviewer))
+    unmatched = unmatched.select(
         F.col("line_item_id").alias("_li"),
         F.col("reviewer_id").alias("original_reviewer_id"),
         F.col("reviewed_at").alias("original_reviewed_at"),
@@ -186,7 +182,7 @@ def corrections(review_events: DataFrame, original_reviewer: int | None = None,
     # can never be the original itself.
     later = kept.where(F.col("matched_product_id").isNotNull() & F.col("reviewer_id").isNotNull())
     joined = later.join(
-        originals,
+        unmatched,
         (F.col("line_item_id") == F.col("_li")) & (F.col("reviewer_id") != F.col("original_reviewer_id")),
     )
     cols = [
@@ -202,6 +198,17 @@ def corrections(review_events: DataFrame, original_reviewer: int | None = None,
     return joined.select(*cols)
 
 
+def corrections(review_events: DataFrame, original_reviewer: int | None = None, with_ids: bool = False) -> DataFrame:
+    """Later attempts that chose a product where the original reviewer chose none.
+
+    One row per qualifying later attempt; identical attempts from different
+    events stay separate.  ``with_ids`` keeps the later attempt's event_id and
+    attempt_index, which identify each row.
+    """
+    kept = manual_attempts(review_events)
+    return corrections_from(kept, original_reviews(kept), original_reviewer, with_ids)
+
+
 def review_corrections_all_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every missed match: an original manual review without a product later matched by someone else."""
     return corrections(events(spark, tables_dir))
@@ -213,13 +220,11 @@ def labeling_accuracy_audit(spark: SparkSession, tables_dir: str, reviewer_id: i
     return corrections(events(spark, tables_dir), original_reviewer=reviewer_id).orderBy(F.col("corrected_at").desc())
 
 
-def first_pass_outcomes(review_events: DataFrame) -> DataFrame:
-    kept = manual_attempts(review_events)
-    originals = original_reviews(kept).where(F.col("reviewer_id").isNotNull())
-    corrected_items = (
-        corrections(review_events).select(F.col("line_item_id").alias("_li")).distinct().withColumn("_corrected", F.lit(1))
+def _outcomes(originals: DataFrame, corr: DataFrame) -> DataFrame:
+    corrected_items = corr.select(F.col("line_item_id").alias("_li")).distinct().withColumn("_corrected", F.lit(1))
+    flagged = originals.where(F.col("reviewer_id").isNotNull()).join(
+        corrected_items, F.col("line_item_id") == F.col("_li"), "left"
     )
-    flagged = originals.join(corrected_items, F.col("line_item_id") == F.col("_li"), "left")
     return flagged.groupBy("reviewer_id").agg(
         F.count(F.lit(1)).alias("originals"),
         F.count_if(F.col("matched_product_id").isNull()).alias("unmatched"),
@@ -227,6 +232,12 @@ def first_pass_outcomes(review_events: DataFrame) -> DataFrame:
     )
 
 
+def first_pass_outcomes(review_events: DataFrame) -> DataFrame:
+    kept = manual_attempts(review_events)
+    originals = original_reviews(kept)
+    return _outcomes(originals, corrections_from(kept, originals))
+
+
 def quality_trend(review_events: DataFrame) -> DataFrame:
     """Per reviewer and week of the original review: originals, those left unmatched, and missed matches.
 
@@ -234,9 +245,13 @@ def quality_trend(review_events: DataFrame) -> DataFrame:
     review time have no week and are left out.  missed_rate = missed / originals.
     """
     kept = manual_attempts(review_events)
-    originals = original_reviews(kept).where(F.col("reviewer_id").isNotNull() & F.col("reviewed_at").isNotNull())
+    all_originals = original_reviews(kept)
+    originals = all_originals.where(F.col("reviewer_id").isNotNull() & F.col("reviewed_at").isNotNull())
     corrected_items = (
-        corrections(review_events).select(F.col("line_item_id").alias("_li")).distinct().withColumn("_corrected", F.lit(1))
+        corrections_from(kept, all_originals)
+        .select(F.col("line_item_id").alias("_li"))
+        .distinct()
+        .withColumn("_corrected", F.lit(1))
     )
     flagged = originals.join(corrected_items, F.col("line_item_id") == F.col("_li"), "left")
     week = F.date_trunc("week", F.to_date("reviewed_at")).cast("date")
@@ -265,8 +280,11 @@ def accuracy_kpi(review_events: DataFrame) -> DataFrame:
     original review left without a product that another reviewer later matched.
     corrections_made counts the reviewer's own corrections of others' misses.
     """
-    outcomes = first_pass_outcomes(review_events)
-    made = corrections(review_events).groupBy(F.col("correcting_reviewer_id").alias("reviewer_id")).agg(
+    kept = manual_attempts(review_events)
+    originals = original_reviews(kept)
+    corr = corrections_from(kept, originals)
+    outcomes = _outcomes(originals, corr)
+    made = corr.groupBy(F.col("correcting_reviewer_id").alias("reviewer_id")).agg(
         F.count(F.lit(1)).alias("corrections_made")
     )
     joined = outcomes.join(made, "reviewer_id", "full")
