@@ -21,15 +21,14 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
-    run.add_argument("--out", required=True, help="where to write the result (Parquet)")
-    run.add_argument("--mode", default="errorifexists", help="save mode: errorifexists, overwrite, append")
+    run.add_argument("--out", required=True, help="a new folder for the result (Parquet); existing paths are refused")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return
     spark = configure(SparkSession.builder.appName(f"rebatewise-{args.job}").getOrCreate())
-    JOBS[args.job](spark, args.tables).write.mode(args.mode).parquet(args.out)
+    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -1,11 +1,12 @@
 """Tables maintained by merging batches: current versions and the enriched rebate table.
 
-State lives under one root folder as numbered versions.  A version's data is
-written first; its commit marker (listing every batch id applied so far) is
-written last, and readers only see committed versions.  So:
+State lives under one root folder as numbered versions.  Every write goes to a
+new folder; a version's commit marker, written last and never replaced, lists
+the batch ids applied so far and the folder of each table.  Readers only follow
+committed markers, and nothing is overwritten or deleted.  So:
 
-* a run stopped before its commit leaves no visible trace, and re-running the
-  batch overwrites the half-written version;
+* a run stopped before its commit leaves only an unused folder behind, and
+  re-running the batch writes the version again;
 * re-applying a batch id that is already committed changes nothing;
 * the current-version merge is a pure function of all rows seen, so the result
   does not depend on how the input was split into batches or their order.
@@ -22,15 +23,12 @@ from pyspark.sql.types import StructType
 from rebatewise.operators.versions import merge_current, newest_first
 from rebatewise.plans.catalog import DEFAULT_BRAND, UPLOAD_COLUMNS, build_catalog
 from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich
-from rebatewise.sources.files import list_names
+from rebatewise.sources.files import fresh, list_names
 from rebatewise.sources.storage import work_dir
 from rebatewise.sources.tables import SCHEMAS, read_table
 
 COMMITS = "_commits"
-
-
-def _version_name(version: int) -> str:
-    return f"v={version:08d}"
+COMMIT_SCHEMA = "version INT, batches ARRAY<STRING>, tables MAP<STRING, STRING>, rows ARRAY<STRING>"
 
 
 class VersionStore:
@@ -40,29 +38,36 @@ class VersionStore:
         self.spark = spark
         self.root = root
 
-    def latest(self) -> tuple[int, list[str]]:
-        """(latest committed version, batch ids applied up to it); (0, []) when empty."""
+    def latest(self) -> tuple[int, dict]:
+        """(latest committed version, its record); (0, empty record) when nothing is committed."""
         versions = sorted(n for n in list_names(self.spark, os.path.join(self.root, COMMITS)) if n.startswith("v="))
         if not versions:
-            return 0, []
-        name = versions[-1]
-        row = self.spark.read.json(os.path.join(self.root, COMMITS, name)).first()
-        return int(name[2:]), list(row["batches"])
-
-    def path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, _version_name(version))
-
-    def read(self, table: str, version: int, schema: StructType) -> DataFrame | None:
-        if version == 0:
+            return 0, {"batches": [], "tables": {}, "rows": []}
+        row = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self.root, COMMITS, versions[-1])).first()
+        return int(versions[-1][2:]), {
+            "batches": list(row["batches"] or []),
+            "tables": dict(row["tables"] or {}),
+            "rows": list(row["rows"] or []),
+        }
+
+    def read(self, record: dict, table: str, schema: StructType | None = None) -> DataFrame | None:
+        path = record["tables"].get(table)
+        if path is None:
             return None
-        return self.spark.read.schema(schema).parquet(self.path(table, version))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
-    def write(self, table: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, version))
+    def write(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``table`` and return the folder."""
+        path = os.path.join(self.root, table, fresh("v"))
+        df.write.parquet(path)
+        return path
 
-    def commit(self, version: int, batches: list[str]) -> None:
-        marker = self.spark.createDataFrame([(version, batches)], "version INT, batches ARRAY<STRING>")
-        marker.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, COMMITS, _version_name(version)))
+    def commit(self, version: int, batches: list[str], tables: dict[str, str], rows: list[str] | None = None) -> dict:
+        record = {"batches": batches, "tables": tables, "rows": rows or []}
+        marker = self.spark.createDataFrame([(version, batches, tables, record["rows"])], COMMIT_SCHEMA)
+        marker.coalesce(1).write.json(os.path.join(self.root, COMMITS, f"v={version:08d}"))
+        return record
 
 
 # ---------------------------------------------------------------- current versions
@@ -79,15 +84,14 @@ def upsert_current(
 ) -> DataFrame:
     """Merge ``batch`` into the current-version table at ``root``; returns the current table."""
     store = VersionStore(spark, root)
-    version, applied = store.latest()
+    version, record = store.latest()
     schema = batch.schema
-    if batch_id in applied:
-        return store.read(table, version, schema)
-    current = store.read(table, version, schema)
-    merged = merge_current(current, batch, keys, order)
-    store.write(table, version + 1, merged)
-    store.commit(version + 1, applied + [batch_id])
-    return store.read(table, version + 1, schema)
+    if batch_id in record["batches"]:
+        return store.read(record, table, schema)
+    merged = merge_current(store.read(record, table, schema), batch, keys, order)
+    path = store.write(table, merged)
+    new = store.commit(version + 1, record["batches"] + [batch_id], {**record["tables"], table: path})
+    return store.read(new, table, schema)
 
 
 def upsert_rebates(spark: SparkSession, root: str, batch_id: str, batch: DataFrame) -> DataFrame:
@@ -153,25 +157,23 @@ def apply_enrichment_batch(
     stored rebate row is kept (versions and copies), as in ``rebates.enrich``.
     """
     store = VersionStore(spark, root)
-    version, applied = store.latest()
+    version, record = store.latest()
     items_schema = StructType.fromDDL(SCHEMAS["rebate_supplier_line_items"])
-    if batch_id in applied:
-        return read_enriched(spark, root)
-    new_version = version + 1
+    if batch_id in record["batches"]:
+        return store.read(record, _ENRICHED).select(*INCREMENTAL_COLUMNS)
 
     # Rebate rows are stored once per batch and never rewritten.
     rows = rebates_batch.select(*REBATE_COLUMNS).withColumn(
         "_rid", F.concat_ws(":", F.lit(batch_id), F.monotonically_increasing_id().cast("string"))
     )
-    rows_path = os.path.join(root, _REBATE_ROWS, f"batch_id={batch_id}")
-    rows.write.mode("overwrite").parquet(rows_path)
+    rows_path = store.write(_REBATE_ROWS, rows)
     batch_rows = spark.read.parquet(rows_path)
 
-    old_items = store.read(_ITEMS, version, items_schema)
+    old_items = store.read(record, _ITEMS, items_schema)
     keys = ["supplier_line_item_id"]
-    new_items = merge_current(old_items, items_batch.select(*LINE_ITEM_COLUMNS), keys, newest_first("synced_at", LINE_ITEM_COLUMNS, keys))
-    store.write(_ITEMS, new_version, new_items)
-    new_items = store.read(_ITEMS, new_version, items_schema)
+    order = newest_first("synced_at", LINE_ITEM_COLUMNS, keys)
+    items_path = store.write(_ITEMS, merge_current(old_items, items_batch.select(*LINE_ITEM_COLUMNS), keys, order))
+    new_items = spark.read.schema(items_schema).parquet(items_path)
     if old_items is None:
         changed = new_items.select("supplier_line_item_id")
     else:
@@ -179,12 +181,10 @@ def apply_enrichment_batch(
         changed = changed.select("supplier_line_item_id")
 
     enriched_rows = []
-    if version:
-        old_target = spark.read.parquet(store.path(_ENRICHED, version))
-        kept = old_target.join(changed, "supplier_line_item_id", "left_anti")
-        enriched_rows.append(kept)
-        prior_paths = [os.path.join(root, _REBATE_ROWS, f"batch_id={b}") for b in applied]
-        prior = spark.read.parquet(*prior_paths).select(*REBATE_COLUMNS, "_rid")
+    old_target = store.read(record, _ENRICHED)
+    if old_target is not None:
+        enriched_rows.append(old_target.join(changed, "supplier_line_item_id", "left_anti"))
+        prior = spark.read.parquet(*record["rows"]).select(*REBATE_COLUMNS, "_rid")
         touched_ids = (
             prior.select("_rid", F.explode("supplier_line_item_ids").alias("supplier_line_item_id"))
             .join(changed, "supplier_line_item_id", "left_semi")
@@ -198,9 +198,14 @@ def apply_enrichment_batch(
     target = enriched_rows[0]
     for part in enriched_rows[1:]:
         target = target.unionByName(part)
-    store.write(_ENRICHED, new_version, target)
-    store.commit(new_version, applied + [batch_id])
-    return read_enriched(spark, root)
+    target_path = store.write(_ENRICHED, target)
+    new = store.commit(
+        version + 1,
+        record["batches"] + [batch_id],
+        {**record["tables"], _ITEMS: items_path, _ENRICHED: target_path},
+        record["rows"] + [rows_path],
+    )
+    return store.read(new, _ENRICHED).select(*INCREMENTAL_COLUMNS)
 
 
 def _enrich_rows(rows: DataFrame, items: DataFrame, matches: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -210,8 +215,8 @@ def _enrich_rows(rows: DataFrame, items: DataFrame, matches: DataFrame, supplier
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     store = VersionStore(spark, root)
-    version, _ = store.latest()
-    return spark.read.parquet(store.path(_ENRICHED, version)).select(*INCREMENTAL_COLUMNS)
+    _, record = store.latest()
+    return store.read(record, _ENRICHED).select(*INCREMENTAL_COLUMNS)
 
 
 def rebate_enrichment_incremental(
@@ -273,15 +278,15 @@ def catalog_upload_changes(
     """Build the brand's upload, keep it as the next version under ``root`` and list changes since the last one."""
     root = root or work_dir(spark, "catalog_upload_changes")
     store = VersionStore(spark, root)
-    version, applied = store.latest()
-    previous = spark.read.parquet(store.path(_UPLOAD, version)) if version else None
+    version, record = store.latest()
+    previous = store.read(record, _UPLOAD)
     build = build_catalog(
         read_table(spark, tables_dir, "website_products_scrape"),
         read_table(spark, tables_dir, "vendor_products"),
         read_table(spark, tables_dir, "product_catalog"),
         brand,
     ).select(*UPLOAD_COLUMNS)
-    store.write(_UPLOAD, version + 1, build)
-    store.commit(version + 1, applied + [f"build-{version + 1}"])
-    return upload_changes(spark.read.parquet(store.path(_UPLOAD, version + 1)), previous)
+    path = store.write(_UPLOAD, build)
+    store.commit(version + 1, record["batches"] + [f"build-{version + 1}"], {**record["tables"], _UPLOAD: path})
+    return upload_changes(spark.read.parquet(path), previous)
 

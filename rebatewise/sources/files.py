@@ -22,3 +22,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty folder that marks a finished step (atomic on HDFS, one object on object stores)."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def fresh(name: str) -> str:
+    """A folder name no earlier run has used: writes never replace existing output."""
+    import uuid
+
+    return f"{name}-{uuid.uuid4().hex}"
+

@@ -52,7 +52,7 @@ def test_ingest_quarantines_and_is_idempotent(spark, data_root, tmp_path):
     assert first == again
     usable = raw.where(F.col("line_item_id").isNotNull() & F.col("created_at").isNotNull())
     assert sum(first.values()) == usable.select("event_id").distinct().count()
-    quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
+    quarantine = ingest.current_quarantine(spark, target)
     assert quarantine.count() == raw.count() - usable.count()
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"missing line_item_id", "missing created_at"}
 
