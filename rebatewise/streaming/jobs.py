@@ -167,10 +167,28 @@ def run_current_versions(
     """Keep the newest version of every key of table ``name`` (latest synced_at, then other columns)."""
     log = os.path.join(state_dir, "current")
     stream = read_stream(spark, tables_dir, name, max_files_per_trigger).select(*columns)
-    current = latest_per_key(stream, keys, newest_first("synced_at", columns, keys))
-    _run(current, state_dir, _log_sink(log, keys, snapshot_every))
-    schema = stream.schema
-    return read_latest(spark, log, keys, schema).select(*columns)
+    _run(current_version_changes(stream, keys, columns), state_dir, _log_sink(log, keys, snapshot_every))
+    return read_latest(spark, log, keys, stream.schema).select(*columns)
+
+
+def current_version_changes(stream: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Streaming newest version per key (latest synced_at, then the other columns ascending)."""
+    return latest_per_key(stream, keys, newest_first("synced_at", columns, keys))
+
+
+def start_current_versions(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str,
+    name: str,
+    keys: list[str],
+    columns: list[str],
+    processing_time: str = "1 minute",
+):
+    """Keep the newest versions of table ``name`` up to date; read them with ``run_current_versions``."""
+    stream = read_stream(spark, tables_dir, name).select(*columns)
+    sink = _log_sink(os.path.join(state_dir, "current"), keys)
+    return start_stream(current_version_changes(stream, keys, columns), state_dir, sink, processing_time)
 
 
 def run_supplier_line_items_current(
@@ -226,10 +244,21 @@ def run_ocr_gap_alerts(
     is the latest batch's rows per document, markers excluded.
     """
     log = os.path.join(state_dir, "alerts")
+    stream = read_stream(spark, tables_dir, "product_match_events", max_files_per_trigger)
+    _run(latest_attempts(stream), state_dir, _alert_sink(spark, tables_dir, log, snapshot_every))
+    schema = StructType.fromDDL(
+        "document_id BIGINT, line_item_guid STRING, line_item_url STRING, line_item_title STRING, "
+        "uploaded_at TIMESTAMP_NTZ, purchased_at TIMESTAMP_NTZ, customer_id BIGINT, manufacturer_part_number STRING, "
+        "manufacturer_product_name STRING, upc STRING, ocr_vendor_name STRING, active BOOLEAN"
+    )
+    return read_latest(spark, log, ["document_id"], schema).where("active").select(*GAP_COLUMNS)
+
+
+def _alert_sink(spark: SparkSession, tables_dir: str, log: str, snapshot_every: int = SNAPSHOT_EVERY):
+    """Per micro-batch: current alerts of the documents it changed, or a withdrawal marker."""
     lines = read_table(spark, tables_dir, "purchase_line_items")
     catalog = read_table(spark, tables_dir, "product_catalog")
     products = read_table(spark, tables_dir, "rebate_products")
-    stream = read_stream(spark, tables_dir, "product_match_events", max_files_per_trigger)
 
     def sink(latest: DataFrame, batch_id: int) -> None:
         alerts = gaps_from_latest(latest, lines, catalog, products).withColumn("active", F.lit(True))
@@ -241,13 +270,14 @@ def run_ocr_gap_alerts(
         )
         log_changes(spark, alerts.unionByName(markers), log, batch_id, ["document_id"], snapshot_every)
 
-    _run(latest_attempts(stream), state_dir, sink)
-    schema = StructType.fromDDL(
-        "document_id BIGINT, line_item_guid STRING, line_item_url STRING, line_item_title STRING, "
-        "uploaded_at TIMESTAMP_NTZ, purchased_at TIMESTAMP_NTZ, customer_id BIGINT, manufacturer_part_number STRING, "
-        "manufacturer_product_name STRING, upc STRING, ocr_vendor_name STRING, active BOOLEAN"
-    )
-    return read_latest(spark, log, ["document_id"], schema).where("active").select(*GAP_COLUMNS)
+    return sink
+
+
+def start_ocr_gap_alerts(spark: SparkSession, tables_dir: str, state_dir: str, processing_time: str = "1 minute"):
+    """Raise and withdraw gap alerts continuously; read them with ``run_ocr_gap_alerts``."""
+    stream = read_stream(spark, tables_dir, "product_match_events")
+    sink = _alert_sink(spark, tables_dir, os.path.join(state_dir, "alerts"))
+    return start_stream(latest_attempts(stream), state_dir, sink, processing_time)
 
 
 def stream_ocr_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

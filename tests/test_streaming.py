@@ -94,3 +94,22 @@ def test_gap_alert_is_withdrawn_when_a_replay_changes_the_latest_attempt(spark,
     assert [r.line_item_guid for r in after.collect()] == ["g2"]
     # The final alerts equal the batch report over all rows seen.
     assert rows(after) == rows(ocr.ocr_quantity_cost_gaps(spark, tables))
+
+
+def test_long_running_stream_then_read_back(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    state = str(tmp_path / "live")
+    query = jobs.start_daily_incoming_counts(spark, src, state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # Reading through the same state resumes from the checkpoint: nothing is counted again.
+    counts = jobs.run_daily_incoming_counts(spark, src, state)
+    events = read_table(spark, src, "review_events")
+    expected = (
+        events.where(F.col("created_at").isNotNull() & ((F.col("bucket_placement_method") == "Manual") | (F.col("bucket_name") == "Review")))
+        .groupBy(F.to_date("created_at").alias("day"))
+        .agg(F.count_distinct("event_id").alias("incoming"))
+    )
+    assert rows(counts) == rows(expected)
