@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "supplier_rebate_summary": rebates.supplier_rebate_summary,
     "rebate_submission_lag": rebates.rebate_submission_lag,
     "supplier_payment_cycle": rebates.supplier_payment_cycle,
+    "rebate_approval_backlog": rebates.rebate_approval_backlog,
     "orphan_rebate_links": rebates.orphan_rebate_links,
     "rebate_deep_links": rebates.rebate_deep_links,
     "rebate_match_coverage": rebates.rebate_match_coverage,

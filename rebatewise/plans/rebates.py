@@ -427,3 +427,49 @@ def supplier_payment_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supplier, how many days rebates take from approval to payment."""
     return payment_cycle(read_table(spark, tables_dir, "rebates"))
 
+
+# ---------------------------------------------------------------- approval backlog
+
+WAITING_CODES = (2, 3)
+
+
+def approval_backlog(rebates: DataFrame) -> DataFrame:
+    """Current rebates waiting on approval (Pending or Supplier Disputed), per current supplier.
+
+    A rebate's wait starts at the first synced version of its current status
+    after the last version with another status.  Waits are counted in days up
+    to the date of the latest sync in the table, so the report is repeatable.
+    Two aggregates per rebate find the start; every version is read once.
+    """
+    current = current_rebates(rebates).select(
+        "rebate_id", "supplier_id", F.col("status_enum").alias("_status"), F.col("synced_at").alias("_synced")
+    )
+    waiting = current.where(F.col("_status").isin(*WAITING_CODES))
+    versions = rebates.select("rebate_id", "status_enum", "synced_at").join(
+        waiting.select("rebate_id", "_status"), "rebate_id"
+    )
+    last_other = versions.groupBy("rebate_id").agg(
+        F.max(F.when(~F.col("status_enum").eqNullSafe(F.col("_status")), F.col("synced_at"))).alias("_other")
+    )
+    starts = (
+        versions.join(last_other, "rebate_id")
+        .where(F.col("status_enum") == F.col("_status"))
+        .where(F.col("_other").isNull() | (F.col("synced_at") > F.col("_other")))
+        .groupBy("rebate_id")
+        .agg(F.min("synced_at").alias("_since"))
+    )
+    # The reference date is one value: bring it back as a literal.
+    as_of = rebates.agg(F.max(F.to_date("synced_at"))).first()[0]
+    days = F.datediff(F.lit(as_of), F.to_date("_since"))
+    per = waiting.join(starts, "rebate_id").select(
+        "supplier_id", status_label("_status").alias("rebate_status"), days.alias("_days")
+    )
+    return per.groupBy("supplier_id", "rebate_status").agg(
+        F.count(F.lit(1)).alias("waiting"), F.avg("_days").alias("mean_days_waiting"), F.max("_days").alias("max_days_waiting")
+    )
+
+
+def rebate_approval_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebates waiting in Pending or Supplier Disputed per supplier, and how long their status has lasted."""
+    return approval_backlog(read_table(spark, tables_dir, "rebates"))
+
