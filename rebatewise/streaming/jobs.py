@@ -6,9 +6,9 @@ Every job follows one pattern:
 2. keep per-key state in a streaming aggregate (``update`` output mode), so a
    late or replayed row only changes the keys it touches and no row is ever
    dropped for lateness;
-3. write each micro-batch's changed keys with ``foreachBatch`` into a change
-   log partition named after the batch id (overwrite, so a replayed batch
-   replaces its own output);
+3. write each micro-batch's changed keys with ``foreachBatch`` into a new
+   change-log folder and mark the batch done, so a batch replayed after a
+   failure finds its marker and writes nothing twice (``streaming.changelog``);
 4. read the current table as the latest change per key.
 
 State and progress live in the checkpoint folder, so a stopped job restarts
