@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "match_confidence_histogram": ocr.match_confidence_histogram,
     "ocr_quantity_cost_gaps": ocr.ocr_quantity_cost_gaps,
     "ocr_gaps_by_store": ocr.ocr_gaps_by_store,
+    "store_gap_rate": ocr.store_gap_rate,
     "zero_value_purchase_lines": ocr.zero_value_purchase_lines,
     "purchase_capture_quality": ocr.purchase_capture_quality,
     "active_rebate_terms": ocr.active_rebate_terms,

@@ -229,6 +229,38 @@ def ocr_gaps_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps_by_store(gaps(*_gap_inputs(spark, tables_dir)))
 
 
+def gap_rate(match_events: DataFrame, purchase_lines: DataFrame, rebate_products: DataFrame) -> DataFrame:
+    """Per store name: eligible auto-matched lines, those with a zero quantity or cost, and the share.
+
+    A line is eligible when its document's latest attempt is Automatic at 100
+    and its catalog id reaches an active rebate term (existence only, so the
+    term list never multiplies rows).  A line counts as a gap line when any of
+    its captured rows has a zero quantity or cost.  Lines are distinct guids.
+    """
+    docs = confident_matches(match_events).select(
+        F.col("origin_entity_id").alias("_guid"), F.col("global_product_catalog_id").alias("_cat"), "ocr_vendor_name"
+    )
+    eligible_ids = active_terms(rebate_products).select(F.col("global_product_catalog_id").alias("_cat")).distinct()
+    lines = purchase_lines.select(
+        "line_item_guid", (is_zero_number("quantity") | is_zero_number("unit_cost")).alias("_zero")
+    )
+    eligible = docs.join(eligible_ids, "_cat", "left_semi").join(lines, F.col("_guid") == F.col("line_item_guid"))
+    out = eligible.groupBy("ocr_vendor_name").agg(
+        F.count_distinct("line_item_guid").alias("eligible_lines"),
+        F.count_distinct(F.when(F.col("_zero"), F.col("line_item_guid"))).alias("gap_lines"),
+    )
+    return out.withColumn("gap_rate", F.col("gap_lines") / F.col("eligible_lines"))
+
+
+def store_gap_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of auto-matched, rebate-eligible lines per store whose quantity or cost was captured as zero."""
+    return gap_rate(
+        read_table(spark, tables_dir, "product_match_events"),
+        read_table(spark, tables_dir, "purchase_line_items"),
+        read_table(spark, tables_dir, "rebate_products"),
+    )
+
+
 # ---------------------------------------------------------------- matched line items
 
 
