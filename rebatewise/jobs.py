@@ -18,6 +18,7 @@ JOBS: dict[str, Job] = {
     "latest_review_per_item_reviewer": reviews.latest_review_per_item_reviewer,
     "manual_attempt_sequence": reviews.manual_attempt_sequence,
     "manual_review_waits": reviews.manual_review_waits,
+    "reviewer_handoffs": reviews.reviewer_handoffs,
     "review_corrections_all_reviewers": reviews.review_corrections_all_reviewers,
     "labeling_accuracy_audit": reviews.labeling_accuracy_audit,
     "reviewer_first_pass_outcomes": reviews.reviewer_first_pass_outcomes,

@@ -156,6 +156,33 @@ def manual_review_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_waits(events(spark, tables_dir))
 
 
+def handoffs(review_events: DataFrame, min_reviewers: int = 3) -> DataFrame:
+    """Line items reviewed by at least ``min_reviewers`` distinct reviewers, in hand-off order.
+
+    Each reviewer is placed by their first review of the item (time NULL last,
+    ties by reviewer id).  The order list has one entry per distinct reviewer, so
+    its size is bounded by the number of reviewers, not by the item's events.
+    """
+    flat = flatten_attempts(
+        review_events, "review_attempts", ["line_item_id"], fields=["reviewer_id", "reviewed_at"]
+    ).where(F.col("reviewer_id").isNotNull())
+    firsts = flat.groupBy("line_item_id", "reviewer_id").agg(F.min("reviewed_at").alias("_first"))
+    per_item = firsts.groupBy("line_item_id").agg(
+        F.count(F.lit(1)).alias("reviewers"),
+        F.array_sort(
+            F.collect_list(F.struct(F.col("_first").isNull().alias("n"), F.col("_first").alias("t"), F.col("reviewer_id").alias("r")))
+        ).alias("_order"),
+    )
+    return per_item.where(F.col("reviewers") >= min_reviewers).select(
+        "line_item_id", "reviewers", F.transform("_order", lambda x: x["r"]).alias("reviewer_order")
+    )
+
+
+def reviewer_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line items that passed through three or more reviewers, with the order of hand-offs."""
+    return handoffs(events(spark, tables_dir))
+
+
 def manual_attempt_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line item's non-automatic attempts numbered oldest first, the first marked."""
     return manual_sequence(events(spark, tables_dir))
