@@ -15,6 +15,7 @@ from rebatewise.session import configure
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="rebatewise")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -16,8 +16,10 @@ def deep_link(prefix: str, c: str | Column) -> Column:
 
 
 def line_item_url(c: str | Column) -> Column:
+    """Review-tool link of a receipt line item guid."""
     return deep_link(LINE_ITEM_URL_PREFIX, c)
 
 
 def rebate_url(c: str | Column) -> Column:
+    """Rebate portal link of a rebate id."""
     return deep_link(REBATE_URL_PREFIX, c)

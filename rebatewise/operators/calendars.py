@@ -53,6 +53,7 @@ def month_business_days(month_start: Column) -> Column:
 
 
 def with_iso_weekday(df: DataFrame, day_col: str, name: str = "iso_dow") -> DataFrame:
+    """Add the ISO weekday (Monday 1 .. Sunday 7) of ``day_col``."""
     return df.withColumn(name, iso_weekday(day_col))
 
 

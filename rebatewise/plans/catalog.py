@@ -108,6 +108,7 @@ def catalog_model_keys(catalog: DataFrame) -> DataFrame:
 
 
 def identifier_index(catalog: DataFrame) -> DataFrame:
+    """Distinct non-empty catalog identifier keys by kind, with the number of products carrying each."""
     models = catalog_model_keys(catalog).select(F.lit("model").alias("kind"), F.col("key").alias("identifier_key"), "product_uuid")
     upcs = catalog.select(F.lit("upc").alias("kind"), digit_key("upc").alias("identifier_key"), "product_uuid").where(
         present("identifier_key")
@@ -125,6 +126,7 @@ def catalog_identifier_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_upcs(catalog: DataFrame) -> DataFrame:
+    """UPC keys shared by two or more catalog products, with their ids and raw UPC texts."""
     keyed = catalog.select("product_uuid", "upc", digit_key("upc").alias("upc_key")).where(present("upc_key"))
     grouped = keyed.groupBy("upc_key").agg(
         F.count_distinct("product_uuid").alias("products"),
@@ -148,6 +150,7 @@ def distinct_scrape(scrape: DataFrame) -> DataFrame:
 
 
 def fetched_ok(status: str = "Success") -> Column:
+    """True when any fetch check of the page has exactly this status."""
     return F.coalesce(F.exists("fetch_checks", lambda c: c["status"] == status), F.lit(False))
 
 
@@ -171,6 +174,7 @@ def admitted_scrape(scrape: DataFrame, brand: str | None = None) -> DataFrame:
 
 
 def brand_admission(scrape: DataFrame, brand: str) -> DataFrame:
+    """Admitted scrape rows of one brand with their match keys."""
     rows = admitted_scrape(scrape, brand)
     return rows.select("product_id", "brand", "model", "product_url", "model_key", "sku_key", "gtin_key")
 
@@ -223,6 +227,7 @@ def link_feeds(scrape_rows: DataFrame, vendor_rows: DataFrame, same_brand: bool)
 
 
 def vendor_links(scrape: DataFrame, vendor: DataFrame) -> DataFrame:
+    """Scrape x vendor rows linked by external id, with completeness score and description length."""
     linked = link_feeds(distinct_scrape(scrape), vendor, same_brand=False)
     return linked.select(
         "product_id",
@@ -240,6 +245,7 @@ def scrape_vendor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_coverage(vendor: DataFrame, scrape: DataFrame) -> DataFrame:
+    """Vendor rows that link to no scraped product, with the reason."""
     ids = scrape.select(F.col("product_id").cast("string").alias("_pid")).distinct()
     unlinked = vendor.join(ids, F.col("external_product_id") == F.col("_pid"), "left_anti")
     loose = ids.select(F.col("_pid").alias("_loose"), F.lit(True).alias("_fmt"))
@@ -259,6 +265,7 @@ def vendor_link_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_health(scrape: DataFrame) -> DataFrame:
+    """Per page url: checks, successes, latest status, and whether outcomes conflict."""
     rows = distinct_scrape(scrape.select("product_id", "product_url", "fetch_checks"))
     checks = flatten_attempts(rows, "fetch_checks", ["product_url"], outer=True, position="check_no")
     has = F.col("check_no").isNotNull()
@@ -291,6 +298,7 @@ def scrape_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_collisions(scrape: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Scraped products whose model key equals a catalog identifier, with the first matching field."""
     rows = distinct_scrape(scrape.select("product_id", "model")).select(
         "product_id", "model", text_key("model").alias("_mk")
     ).where(present("_mk"))

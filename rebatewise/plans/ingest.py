@@ -28,6 +28,7 @@ EVENT_COLUMNS = ["event_id", "line_item_id", "created_at", "bucket_placement_met
 
 
 def quarantine_reason():
+    """Why a row cannot be used, or NULL when it can."""
     return (
         F.when(F.col("line_item_id").isNull(), "missing line_item_id")
         .when(F.col("created_at").isNull(), "missing created_at")

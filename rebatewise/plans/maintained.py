@@ -214,6 +214,7 @@ def _enrich_rows(rows: DataFrame, items: DataFrame, matches: DataFrame, supplier
 
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched rebate table of the latest committed version."""
     store = VersionStore(spark, root)
     _, record = store.latest()
     return store.read(record, _ENRICHED).select(*INCREMENTAL_COLUMNS)

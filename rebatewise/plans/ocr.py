@@ -74,6 +74,7 @@ def confident_latest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confidence_histogram(match_events: DataFrame) -> DataFrame:
+    """Match attempts per match type and confidence band of ten (replayed documents once)."""
     docs = drop_replays(match_events.select("document_id", "match_attempts"), "document_id")
     flat = flatten_attempts(docs, "match_attempts", ["document_id"], fields=["match_type", "top_confidence_score"])
     band = (F.floor(F.col("top_confidence_score") / 10) * 10).cast("int")
@@ -100,6 +101,7 @@ def active_rebate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def products_missing_from_catalog(rebate_products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rebate products whose catalog id matches no product exactly, with active terms and a case-only flag."""
     ids = catalog.select(F.col("product_uuid").alias("_id")).distinct()
     lowered = catalog.select(F.lower("product_uuid").alias("_lid")).distinct().withColumn("_case", F.lit(True))
     missing = rebate_products.join(ids, F.col("global_product_catalog_id") == F.col("_id"), "left_anti")
@@ -138,6 +140,7 @@ def zero_value_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def capture_quality(purchase_lines: DataFrame) -> DataFrame:
+    """Per purchase day: lines, numeric, zero and missing quantities and costs."""
     q, c = F.col("quantity"), F.col("unit_cost")
     return purchase_lines.groupBy(F.to_date("purchased_at").alias("purchase_day")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -217,6 +220,7 @@ def ocr_quantity_cost_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gaps_by_store(gap_rows: DataFrame) -> DataFrame:
+    """Gap rows, distinct gap lines and distinct customers per store name."""
     return gap_rows.groupBy("ocr_vendor_name").agg(
         F.count(F.lit(1)).alias("gap_rows"),
         F.count_distinct("line_item_guid").alias("gap_lines"),
@@ -265,6 +269,7 @@ def store_gap_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def guid_conflicts(matches: DataFrame) -> DataFrame:
+    """Guid keys matched to two or more catalog ids, with their sources."""
     grouped = matches.groupBy(guid_key("line_item_guid").alias("guid_key")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set("global_product_catalog_id")).alias("catalog_ids"),
@@ -279,6 +284,7 @@ def match_line_guid_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def store_customer_reach(matches: DataFrame) -> DataFrame:
+    """Rows and approximate distinct customers per store name."""
     rows = matches.groupBy("ocr_vendor_name").agg(F.count(F.lit(1)).alias("rows"))
     reach = approx_distinct(matches, ["ocr_vendor_name"], "customer_id", "approx_customers").select(
         F.col("ocr_vendor_name").alias("_v"), "approx_customers"

@@ -51,10 +51,12 @@ def resolve_roster(accounts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def roster_frame(spark: SparkSession, roster: list[tuple[str, str]]) -> DataFrame:
+    """The roster as a two-column DataFrame of first and last names."""
     return spark.createDataFrame(roster, "roster_first string, roster_last string")
 
 
 def roster_accounts(accounts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster pairs with their matching accounts, reviewer keys and display names."""
     matched = resolve_roster(accounts, roster)
     return matched.select(
         "roster_first",
@@ -139,6 +141,7 @@ def all_accounts_goal_attainment(spark: SparkSession, tables_dir: str, daily_goa
 
 
 def active_month_calendar(review_events: DataFrame) -> DataFrame:
+    """Days and business days of every month with at least one review time."""
     times = review_events.select(F.explode(F.transform("review_attempts", lambda a: a["reviewed_at"])).alias("t"))
     months = times.where(F.col("t").isNotNull()).select(F.trunc(F.to_date("t"), "month").alias("month")).distinct()
     return months.select("month", month_days(F.col("month")).alias("days"), business_days_in_month(F.col("month")).alias("business_days"))

@@ -65,6 +65,7 @@ def supplier_line_items_current(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def status_labels(current: DataFrame) -> DataFrame:
+    """Status label of every rebate row given (unknown codes as digits, NULL stays NULL)."""
     return current.select("rebate_id", "status_enum", status_label("status_enum").alias("rebate_status_label"))
 
 
@@ -103,6 +104,7 @@ def rebate_status_tenant_matrix(spark: SparkSession, tables_dir: str, tenants: t
 
 
 def monthly_status_trend(current: DataFrame) -> DataFrame:
+    """Rebates and amounts per submission month and status label (NULL status as 'Unknown')."""
     dated = current.where(F.col("submission_date").isNotNull())
     return dated.groupBy(
         F.trunc("submission_date", "month").alias("month"),
@@ -127,6 +129,7 @@ def supplier_names(suppliers: DataFrame) -> DataFrame:
 
 
 def supplier_summary(current: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Rebates, paid rebates and amount per supplier id, with the supplier's name."""
     totals = current.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("rebates"),
         F.count_if(F.col("status_enum") == 10).alias("paid"),
@@ -144,6 +147,7 @@ def supplier_rebate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def submission_lag(current: DataFrame) -> DataFrame:
+    """Creation-to-submission lag in days per supplier: counts, mean, min, max, negatives."""
     lag = F.datediff("submission_date", "created_on")
     return current.withColumn("_lag", lag).groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("rebates"),
@@ -169,6 +173,7 @@ def rebate_links(rebates: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def orphan_links(current: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Rebates with no links, or with links to supplier line items never synced."""
     synced = line_items.select("supplier_line_item_id").distinct()
     links = current.select("rebate_id", F.explode("supplier_line_item_ids").alias("supplier_line_item_id"))
     unknown = (
@@ -194,6 +199,7 @@ def orphan_rebate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deep_links(current: DataFrame, items_current: DataFrame) -> DataFrame:
+    """Portal link per rebate and review-tool link per linked current line item."""
     links = rebate_links(current, ["rebate_id"])
     items = items_current.select(F.col("supplier_line_item_id").alias("_id"), "external_line_item_guid")
     joined = left_join_spread(links, items, "supplier_line_item_id", "_id", salt=["rebate_id"])
@@ -238,6 +244,7 @@ def supplier_line_match_links(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def match_coverage(current: DataFrame, items_current: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per tenant: rebates, those with a linked line item that reached a product match, and the share."""
     matched_guids = (
         matches.where(F.col("global_product_catalog_id").isNotNull()).select(guid_key("line_item_guid").alias("_g")).distinct()
     )
@@ -273,6 +280,7 @@ def rebate_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_changes(line_items: DataFrame) -> DataFrame:
+    """Supplier line items with two or more distinct synced versions, and how they differ."""
     rows = line_items.select(*LINE_ITEM_COLUMNS).dropDuplicates()
     per_time = rows.where(F.col("synced_at").isNotNull()).groupBy("supplier_line_item_id", "synced_at").agg(
         F.count(F.lit(1)).alias("_same_time")

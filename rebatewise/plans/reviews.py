@@ -46,6 +46,7 @@ CORRECTION_COLUMNS = [
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw review events table."""
     return read_table(spark, tables_dir, "review_events")
 
 
@@ -105,6 +106,7 @@ def pair_review_days(review_events: DataFrame, reviewers: DataFrame | None = Non
 
 
 def daily_throughput(review_events: DataFrame) -> DataFrame:
+    """Pairs per reviewer per day of the pair's latest review."""
     return pair_review_days(review_events).groupBy("reviewer_id", "review_day").agg(F.count(F.lit(1)).alias("items"))
 
 
@@ -123,6 +125,7 @@ def manual_attempts(review_events: DataFrame) -> DataFrame:
 
 
 def manual_sequence(review_events: DataFrame) -> DataFrame:
+    """Non-automatic attempts numbered per line item, oldest first, with the first marked."""
     numbered = number_within(manual_attempts(review_events), "line_item_id", REVIEW_ORDER, name="seq")
     return numbered.select(
         "line_item_id", "event_id", "seq", (F.col("seq") == 1).alias("is_first"), *ATTEMPT_FIELDS
@@ -260,6 +263,7 @@ def _outcomes(originals: DataFrame, corr: DataFrame) -> DataFrame:
 
 
 def first_pass_outcomes(review_events: DataFrame) -> DataFrame:
+    """Per reviewer: original manual reviews, those left unmatched, and those later corrected."""
     kept = manual_attempts(review_events)
     originals = original_reviews(kept)
     return _outcomes(originals, corrections_from(kept, originals))
@@ -400,6 +404,7 @@ def approx_review_latency_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def review_load(review_events: DataFrame) -> DataFrame:
+    """Per line item: events, attempts, distinct reviewers, creation range and whether any attempt matched."""
     distinct = drop_replays(review_events, "event_id")
     per_item = distinct.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -434,6 +439,7 @@ def line_item_review_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_type_share(review_events: DataFrame) -> DataFrame:
+    """Per review day: attempts, automatic, manual, other and the automatic share."""
     flat = attempts(review_events, keep=["event_id"]).where(F.col("reviewed_at").isNotNull())
     t = F.col("match_type")
     daily = flat.groupBy(F.to_date("reviewed_at").alias("day")).agg(

@@ -147,6 +147,7 @@ def staffing_need(
 
 
 def analyst_day_rate_for(review_events: DataFrame, people: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
+    """Mean items one of ``people`` completes per active day over the lookback window (one row)."""
     start, end = as_of - dt.timedelta(days=lookback), as_of - dt.timedelta(days=1)
     per_day = (
         pair_review_days(review_events, reviewers=people)

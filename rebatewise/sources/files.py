@@ -12,6 +12,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 

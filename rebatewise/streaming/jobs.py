@@ -198,6 +198,7 @@ def run_supplier_line_items_current(
     max_files_per_trigger: int | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
+    """Process new supplier line item sync files; return the current version of every line item."""
     return run_current_versions(
         spark, tables_dir, state_dir, "rebate_supplier_line_items", ["supplier_line_item_id"], LINE_ITEM_COLUMNS,
         max_files_per_trigger, snapshot_every,
