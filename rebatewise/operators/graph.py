@@ -30,8 +30,10 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     mins = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
     # Every neighbour larger than the vertex moves under the vertex's smallest neighbour.
-    moved = both.join(mins, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _undirected(moved.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    moved = both.join(mins, "a").where(F.col("b") > F.col("a"))
+    # Oriented (larger, smaller) already; repeats are harmless here because
+    # the small-star step groups and deduplicates its own output.
+    return moved.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
