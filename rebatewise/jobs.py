@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "rebate_submission_lag": rebates.rebate_submission_lag,
     "supplier_payment_cycle": rebates.supplier_payment_cycle,
     "rebate_approval_backlog": rebates.rebate_approval_backlog,
+    "rebate_status_regressions": rebates.rebate_status_regressions,
     "orphan_rebate_links": rebates.orphan_rebate_links,
     "rebate_deep_links": rebates.rebate_deep_links,
     "rebate_match_coverage": rebates.rebate_match_coverage,

@@ -481,3 +481,30 @@ def rebate_approval_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebates waiting in Pending or Supplier Disputed per supplier, and how long their status has lasted."""
     return approval_backlog(read_table(spark, tables_dir, "rebates"))
 
+
+def status_regressions(rebates: DataFrame) -> DataFrame:
+    """Per current supplier: rebates ever approved, those later back in Pending or Supplier Disputed, and the share.
+
+    A rebate regressed when a Pending or Supplier Disputed version is synced
+    strictly after its first approved version (Supplier, Platform or Auto
+    Approved).  Two per-rebate aggregates decide it, so no window runs over a
+    rebate's versions.
+    """
+    per_rebate = rebates.groupBy("rebate_id").agg(
+        F.min(F.when(F.col("status_enum").isin(*APPROVED_CODES), F.col("synced_at"))).alias("_approved"),
+        F.max(F.when(F.col("status_enum").isin(*WAITING_CODES), F.col("synced_at"))).alias("_waiting"),
+    ).where(F.col("_approved").isNotNull())
+    supplier = current_rebates(rebates).select("rebate_id", "supplier_id")
+    flagged = per_rebate.join(supplier, "rebate_id").withColumn(
+        "_regressed", F.coalesce(F.col("_waiting") > F.col("_approved"), F.lit(False))
+    )
+    out = flagged.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("approved_rebates"), F.count_if("_regressed").alias("regressed_rebates")
+    )
+    return out.withColumn("regressed_share", F.col("regressed_rebates") / F.col("approved_rebates"))
+
+
+def rebate_status_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebates sent back to Pending or Supplier Disputed after approval, per supplier."""
+    return status_regressions(read_table(spark, tables_dir, "rebates"))
+
