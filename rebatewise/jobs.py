@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
     "supplier_payment_cycle": rebates.supplier_payment_cycle,
     "rebate_approval_backlog": rebates.rebate_approval_backlog,
     "rebate_status_regressions": rebates.rebate_status_regressions,
+    "tenant_rebate_value_by_currency": rebates.tenant_rebate_value_by_currency,
     "orphan_rebate_links": rebates.orphan_rebate_links,
     "rebate_deep_links": rebates.rebate_deep_links,
     "rebate_match_coverage": rebates.rebate_match_coverage,

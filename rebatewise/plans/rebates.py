@@ -508,3 +508,16 @@ def rebate_status_regressions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rebates sent back to Pending or Supplier Disputed after approval, per supplier."""
     return status_regressions(read_table(spark, tables_dir, "rebates"))
 
+
+def value_by_currency(current: DataFrame) -> DataFrame:
+    """Current rebates and their summed amounts per tenant, currency and submission month (currencies kept apart)."""
+    dated = current.where(F.col("submission_date").isNotNull())
+    return dated.groupBy("tenant_id", "currency", F.trunc("submission_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rebates"), F.sum("rebate_amount").alias("amount")
+    )
+
+
+def tenant_rebate_value_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rebate amounts per tenant and currency by submission month, for finance reconciliation."""
+    return value_by_currency(current_rebates(read_table(spark, tables_dir, "rebates")))
+
