@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rebatewise.operators.calendars import month_business_days as business_days_in_month
 from rebatewise.operators.calendars import month_days
 from rebatewise.operators.goals import goal_attainment, percent_of_goal, period_throughput
+from rebatewise.operators.order import sort_small
 from rebatewise.plans.reviews import pair_review_days
 from rebatewise.sources.tables import read_table
 
@@ -88,12 +89,13 @@ def productivity(
     counts = period_throughput(pairs, "reviewer_id", "review_day", month_start, as_of, "_n")
     goal = F.lit(daily_goal) * business_days_in_month(F.lit(month_start))
     out = goal_attainment(members, counts, "user_id", "reviewer_id", "_n", goal)
-    return out.select(
+    report = out.select(
         F.col("display_name").alias("analyst"),
         F.col("total").alias("mtd_total"),
         F.col("goal").alias("monthly_goal"),
         F.col("percent").alias("percent_to_goal"),
-    ).orderBy("analyst")
+    )
+    return sort_small(report, "analyst")
 
 
 def analyst_productivity_mtd(

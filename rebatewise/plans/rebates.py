@@ -17,6 +17,7 @@ from rebatewise.functions.keys import guid_key
 from rebatewise.functions.labels import SUPPLIER_COLUMNS, status_label, supplier_label
 from rebatewise.functions.links import line_item_url, rebate_url
 from rebatewise.operators.joins import join_normalized, left_join_spread
+from rebatewise.operators.order import sort_small
 from rebatewise.operators.pivots import count_matrix
 from rebatewise.operators.versions import latest_per_key, newest_first
 from rebatewise.sources.tables import read_table
@@ -80,7 +81,7 @@ def status_supplier_matrix(current: DataFrame, start: dt.date, end: dt.date) ->
     labelled = in_period.select(
         status_label("status_enum", "Unknown").alias("rebate_status"), supplier_label("supplier_id").alias("supplier")
     )
-    return count_matrix(labelled, "rebate_status", "supplier", SUPPLIER_COLUMNS, SUPPLIER_COLUMNS).orderBy("rebate_status")
+    return sort_small(count_matrix(labelled, "rebate_status", "supplier", SUPPLIER_COLUMNS, SUPPLIER_COLUMNS), "rebate_status")
 
 
 def rebate_status_matrix(
@@ -95,7 +96,7 @@ def status_tenant_matrix(current: DataFrame, tenants: list[int]) -> DataFrame:
     labelled = current.select(status_label("status_enum", "Unknown").alias("rebate_status"), "tenant_id")
     names = [f"tenant_{t}" for t in tenants]
     out = count_matrix(labelled, "rebate_status", "tenant_id", tenants, names, total=None, extra=[F.count(F.lit(1)).alias("total")])
-    return out.orderBy("rebate_status")
+    return sort_small(out, "rebate_status")
 
 
 def rebate_status_tenant_matrix(spark: SparkSession, tables_dir: str, tenants: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:

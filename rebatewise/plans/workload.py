@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.labels import iso_weekday, weekday_name
 from rebatewise.operators.calendars import date_spine, spine_between, zero_filled_counts
 from rebatewise.operators.events import drop_replays
+from rebatewise.operators.order import sort_small
 from rebatewise.plans.reviews import pair_review_days
 from rebatewise.sources.tables import read_table
 
@@ -102,9 +103,8 @@ def project_profile(spark: SparkSession, profile: DataFrame, start: dt.date, hor
     )
     joined = future.join(F.broadcast(profile.select("iso_dow", "mean_incoming")), "iso_dow", "left")
     value = F.round(F.coalesce("mean_incoming", F.lit(0.0)), 0).cast("int")
-    return joined.select(
-        "date", value.alias("forecast_value"), weekday_name("iso_dow").alias("weekday"), "iso_dow"
-    ).orderBy("date")
+    days = joined.select("date", value.alias("forecast_value"), weekday_name("iso_dow").alias("weekday"), "iso_dow")
+    return sort_small(days, "date")
 
 
 def weekday_workload_forecast(
@@ -141,9 +141,8 @@ def staffing_need(
     need = F.when(
         F.col("items_per_analyst_day") > 0, F.ceil(F.col("forecast_value") / F.col("items_per_analyst_day"))
     ).cast("int")
-    return joined.select(
-        "date", "weekday", "forecast_value", "items_per_analyst_day", need.alias("analysts_needed")
-    ).orderBy("date")
+    days = joined.select("date", "weekday", "forecast_value", "items_per_analyst_day", need.alias("analysts_needed"))
+    return sort_small(days, "date")
 
 
 def analyst_day_rate_for(review_events: DataFrame, people: DataFrame, as_of: dt.date, lookback: int) -> DataFrame:
