@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.keys import guid_key
 from rebatewise.functions.labels import iso_weekday, weekday_name
 from rebatewise.operators.calendars import date_spine
+from rebatewise.operators.order import sort_small
 from rebatewise.plans.workload import HORIZON_DAYS, LOOKBACK_DAYS, daily_incoming, forecast
 from rebatewise.sources.tables import read_table
 
@@ -51,13 +52,14 @@ def learned_forecast(review_events: DataFrame, as_of: dt.date, horizon: int = HO
     else:
         assembler, model = fit_daily_model(history, first)
         predicted = model.transform(assembler.transform(_features(future, first)))
-    return predicted.select(
+    days = predicted.select(
         F.col("day").alias("date"),
         F.round("prediction", 0).cast("int").alias("forecast_value"),
         F.round("prediction", 2).alias("expected_items"),
         weekday_name(iso_weekday("day")).alias("weekday"),
         iso_weekday("day").alias("iso_dow"),
-    ).orderBy("date")
+    )
+    return sort_small(days, "date")
 
 
 def learned_workload_forecast(

@@ -215,14 +215,15 @@ def backlog_projection(
     rows = rows.withColumn("_s", F.sum(net).over(w))
     rows = rows.withColumn("_min", F.min("_s").over(w))
     backlog = F.col("_s") + F.greatest(F.col("opening_backlog").cast("double"), -F.col("_min"))
-    return rows.select(
+    days = rows.select(
         "date",
         "weekday",
         F.col("forecast_value").alias("inflow"),
         F.round("completions", 2).alias("completions"),
         F.col("opening_backlog"),
         F.round(F.greatest(backlog, F.lit(0.0)), 1).alias("projected_backlog"),
-    ).orderBy("date")
+    )
+    return sort_small(days, "date")
 
 
 def review_backlog_forecast(
