@@ -16,9 +16,12 @@ into enough segments, at least one segment must be equal in both (pigeonhole):
   differ by one; where even that is too little, it indexes each shingle alone.
 
 Sets that share a segment are verified exactly.  First each set is compared
-with the smallest one of its segment only, which connects groups of thousands
-of copies without comparing all pairs; what is still unconnected is then
-compared pair by pair, so no link between groups is lost.
+only with the centre of its segment, the set that shares most with others.
+This connects groups of thousands of near copies without comparing all pairs.
+What is still unconnected is then compared pair by pair, so no link between
+groups is lost.  Shingles that a set shares with no other open set bound its
+similarity from above, so sets that have only a passage in common, or too many
+edits each, are never paired with each other.
 
 Texts are lower-cased in A-Z.  A document with fewer than five words has its
 word sequence as its only shingle; one without words links to nothing.  Rows
@@ -42,7 +45,7 @@ from rebatewise.operators.graph import connected_components
 # A link needs 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 BAND_RATIO = 8
-FREQUENT_SHINGLES = 50_000
+FREQUENT_SHINGLES = 1_000_000
 
 
 def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -52,7 +55,7 @@ def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key) per row, and (shingle, n_docs) of those that repeat within a batch."""
+    """(doc_id, n_shingles, set_key) per row, and (shingle, n_docs) of those that different texts of a batch share."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_key", "shingle", "n_docs"]
@@ -66,7 +69,10 @@ def _profiles(docs: DataFrame) -> DataFrame:
             none = pa.nulls(batch.num_rows, pa.int64())
             rows = [batch.column(0).cast(pa.int64()), pa.array(np.concatenate(sizes)), as_long(np.concatenate(keys)), none, none]
             yield pa.RecordBatch.from_arrays(rows, names)
-            ordered = np.sort(np.concatenate(every))
+            # Copies of a text say nothing about how common its shingles are, so only the first one counts.
+            _, distinct = np.unique(np.concatenate(keys), return_index=True)
+            first_copy = np.isin(np.arange(batch.num_rows), distinct)
+            ordered = np.sort(np.concatenate(every)[np.repeat(first_copy, np.concatenate(sizes))])
             starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
             counts = np.diff([*starts, len(ordered)]) if len(starts) else starts
             repeated = counts > 1
@@ -194,6 +200,21 @@ def _links(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (shared > 0) & (100 * shared >= SIMILARITY * (sizes - shared))
 
 
+def _own_shingles(docs: DataFrame, open_ids: DataFrame) -> DataFrame:
+    """(own_id, own): how many shingles each document of ``open_ids`` shares with none of the others."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for base, raw, ends in slices(batch.column(1)):
+                hashes, first = shingle_sets(raw, ends)
+                rows = pa.array(base + np.repeat(np.arange(len(first) - 1), np.diff(first)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), as_long(hashes)], ["doc_id", "shingle"])
+
+    rows = docs.join(open_ids, "doc_id").select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
+    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("own_id"), F.max("doc_id").alias("last"))
+    return alone.where("own_id = last").groupBy("own_id").agg(F.count(F.lit(1)).alias("own"))
+
+
 def _groups(edges: DataFrame) -> DataFrame:
     return stored(connected_components(edges), "near_duplicates")
 
@@ -204,32 +225,44 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     profiles = stored(_profiles(docs), "near_duplicates")
     rows = profiles.where("shingle is null").select("doc_id", "n_shingles", "set_key")
     known = rows.where("n_shingles > 0 and doc_id is not null")
-    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    # Shared signatures only, each with the smallest and largest set that has it.
+    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     group = Window.partitionBy("signature")
     shared = _signature_rows(docs.where("doc_id is not null"), _frequent(profiles)).select(
-        "signature", "set_key", F.min("set_key").over(group).alias("least"), F.max("set_key").over(group).alias("most")
+        "signature",
+        "set_key",
+        (F.min("set_key").over(group) < F.max("set_key").over(group)).alias("is_shared"),
+        F.count(F.lit(1)).over(group).alias("n"),
     )
-    shared = stored(shared.where("least < most").select("signature", "set_key", "least"), "near_duplicates")
+    shared = stored(shared.where("is_shared").select("signature", "set_key", "n").distinct(), "near_duplicates")
+    weights = shared.groupBy("set_key").agg(F.sum("n").alias("weight"))
+    centres = shared.join(weights, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("centre"))
 
     def by_id(pairs: DataFrame) -> DataFrame:
-        """Pairs of set keys as ordered pairs of document ids."""
-        named = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("first_id").alias("x")), "a")
-        named = named.join(sets.select(F.col("set_key").alias("b"), F.col("first_id").alias("y")), "b")
+        """Pairs of set keys as ordered pairs of document ids, without those whose sizes rule a link out."""
+        named = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("first_id").alias("x"), F.col("size").alias("m")), "a")
+        named = named.join(sets.select(F.col("set_key").alias("b"), F.col("first_id").alias("y"), F.col("size").alias("n")), "b")
+        # Sets of too different sizes can't link.
+        named = named.where(100 * F.least("m", "n") >= SIMILARITY * F.greatest("m", "n"))
         return named.select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst")).where("src < dst").distinct()
 
     copies = known.join(sets, "set_key").where("doc_id > first_id").select(F.col("first_id").alias("src"), F.col("doc_id").alias("dst"))
-    nearest = shared.where("set_key > least").select(F.col("least").alias("a"), F.col("set_key").alias("b")).distinct()
+    nearest = shared.join(centres, "signature").select(F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
     groups = _groups(copies.unionByName(_verified(by_id(nearest), docs)))
     # Sets that share a signature but are not connected yet.
     placed = sets.join(groups, sets["first_id"] == groups["vertex"], "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component")
+        "set_key", "size", "first_id", F.coalesce("component", "first_id").alias("component")
     )
-    members = shared.select("signature", "set_key").distinct().join(placed, "set_key")
+    members = shared.select("signature", "set_key").join(placed, "set_key")
     mixed = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = members.join(mixed.where("low < high").select("signature"), "signature")
-    other = open_.select("signature", F.col("set_key").alias("b"), F.col("component").alias("other"))
-    apart = open_.withColumnRenamed("set_key", "a").join(other, "signature").where("component < other").select("a", "b").distinct()
+    open_sets = stored(members.join(mixed.where("low < high").select("signature"), "signature"), "near_duplicates")
+    own = _own_shingles(docs, open_sets.select(F.col("first_id").alias("doc_id")).distinct())
+    # Two sets can differ in (size + other size) * (100 - S) / (100 + S) shingles; their own ones are among these.
+    room = (100 - SIMILARITY) * F.col("size") - (100 + SIMILARITY) * F.coalesce("own", F.lit(0))
+    open_sets = open_sets.join(own, open_sets["first_id"] == own["own_id"], "left").withColumn("room", room)
+    # Of two sets that may link, at least one has room left by itself.
+    left = open_sets.where("room >= 0").select("signature", F.col("set_key").alias("a"), F.col("component").alias("c"), F.col("room").alias("r"))
+    right = open_sets.select("signature", F.col("set_key").alias("b"), "component", "room")
+    apart = left.join(right, "signature").where("c != component and r + room >= 0 and (a < b or room < 0)").select("a", "b").distinct()
     late = stored(_verified(by_id(apart), docs), "near_duplicates")
     if not late.isEmpty():
         groups = _groups(groups.select(F.col("component").alias("src"), F.col("vertex").alias("dst")).unionByName(late))
