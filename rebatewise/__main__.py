@@ -1,12 +1,18 @@
-"""Command line: list the jobs, or run one and write its result as Parquet.
+"""Command line: list the jobs, or run one and write its result.
 
     python -m rebatewise list
-    python -m rebatewise run product_catalog_upload --tables /data/tables --out /data/out/upload
+    python -m rebatewise run product_catalog_upload --tables /data/tables --out /data/out/upload \\
+        --format csv --set brand=norvik
+    python -m rebatewise run analyst_productivity_mtd --tables /data/tables --out /data/out/mtd --set as_of=2025-10-20
+
+``--set`` gives a job's run values by name.  A date that is not given is today.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +20,22 @@ from rebatewise.jobs import JOBS
 from rebatewise.session import configure
 
 
+def run_values(job, settings: list[str]) -> dict:
+    """The keyword arguments of ``job`` from ``name=value`` texts, typed like the job's defaults."""
+    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    values = {name: dt.date.today() for name, default in defaults.items() if name == "as_of" and isinstance(default, dt.date)}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"the job has no run value {name!r}; it has: {', '.join(defaults) or 'none'}")
+        default = defaults[name]
+        if isinstance(default, dt.date):
+            values[name] = dt.date.fromisoformat(text)
+        else:
+            values[name] = type(default)(text) if isinstance(default, (int, float)) else text
+    return values
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="rebatewise")
@@ -22,14 +44,18 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding the <table>.parquet inputs")
-    run.add_argument("--out", required=True, help="a new folder for the result (Parquet); existing paths are refused")
+    run.add_argument("--out", required=True, help="a new folder for the result; existing paths are refused")
+    run.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="files in a job's order")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a run value, such as brand=norvik")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             print(name)
         return
+    values = run_values(JOBS[args.job], args.set)
     spark = configure(SparkSession.builder.appName(f"rebatewise-{args.job}").getOrCreate())
-    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    writer = JOBS[args.job](spark, args.tables, **values).write.mode("errorifexists").format(args.format)
+    (writer.option("header", True) if args.format == "csv" else writer).save(args.out)
 
 
 if __name__ == "__main__":

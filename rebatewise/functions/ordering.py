@@ -13,14 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 
-def epoch_micros(c: Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+def since_epoch(c: Column) -> Column:
+    """Interval from 1970-01-01 to a wall-clock timestamp, independent of the session zone."""
+    return c - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock timestamp to another.
+
+    ``timestamp_diff`` would convert both through the session zone and be an hour off around a clock change.
+    """
+    gap = end - start
+    day, hour, minute, second = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    minutes = (day.cast("long") * 24 + hour) * 60 + minute
+    return minutes * 60_000_000 + (second * 1_000_000).cast("long")
 
 
 def _numeric_for_desc(c: Column, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampNTZType):
-        return epoch_micros(c)
+        return since_epoch(c)
     if isinstance(dtype, TimestampType):
         return F.unix_micros(c)
     if isinstance(dtype, DateType):

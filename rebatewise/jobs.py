@@ -1,98 +1,25 @@
-"""Registry of runnable jobs: name -> function of (spark, tables_dir)."""
+"""The runnable jobs: every public function of (spark, tables_dir, ...) in the job modules, by its name."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rebatewise.plans import catalog, ingest, maintained, models, ocr, productivity, rebates, reviews, workload
 from rebatewise.streaming import jobs as streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
+MODULES = (catalog, ingest, maintained, models, ocr, productivity, rebates, reviews, workload, streaming)
 
-JOBS: dict[str, Job] = {
-    # reviews
-    "review_events_ingest": ingest.review_events_ingest,
-    "review_attempts_flat": reviews.review_attempts_flat,
-    "latest_review_per_item_reviewer": reviews.latest_review_per_item_reviewer,
-    "manual_attempt_sequence": reviews.manual_attempt_sequence,
-    "manual_review_waits": reviews.manual_review_waits,
-    "reviewer_handoffs": reviews.reviewer_handoffs,
-    "review_corrections_all_reviewers": reviews.review_corrections_all_reviewers,
-    "labeling_accuracy_audit": reviews.labeling_accuracy_audit,
-    "reviewer_first_pass_outcomes": reviews.reviewer_first_pass_outcomes,
-    "reviewer_accuracy_kpi": reviews.reviewer_accuracy_kpi,
-    "reviewer_quality_trend": reviews.reviewer_quality_trend,
-    "sample_audit_corrections": reviews.sample_audit_corrections,
-    "reviewer_daily_throughput": reviews.reviewer_daily_throughput,
-    "first_review_latency": reviews.first_review_latency,
-    "approx_review_latency_quantiles": reviews.approx_review_latency_quantiles,
-    "approx_reviewer_monthly_distinct_items": reviews.approx_reviewer_monthly_distinct_items,
-    "line_item_review_load": reviews.line_item_review_load,
-    "daily_match_type_share": reviews.daily_match_type_share,
-    "duplicate_event_report": reviews.duplicate_event_report,
-    # productivity and workload
-    "roster_account_resolution": productivity.roster_account_resolution,
-    "analyst_productivity_mtd": productivity.analyst_productivity_mtd,
-    "all_accounts_goal_attainment": productivity.all_accounts_goal_attainment,
-    "month_business_days": productivity.month_business_days,
-    "daily_incoming_counts": workload.daily_incoming_counts,
-    "weekday_profile": workload.weekday_profile,
-    "weekday_workload_forecast": workload.weekday_workload_forecast,
-    "staffing_need_forecast": workload.staffing_need_forecast,
-    "review_backlog_forecast": workload.review_backlog_forecast,
-    "learned_workload_forecast": models.learned_workload_forecast,
-    # matching and OCR
-    "confident_latest_matches": ocr.confident_latest_matches,
-    "match_confidence_histogram": ocr.match_confidence_histogram,
-    "ocr_quantity_cost_gaps": ocr.ocr_quantity_cost_gaps,
-    "ocr_gaps_by_store": ocr.ocr_gaps_by_store,
-    "store_gap_rate": ocr.store_gap_rate,
-    "zero_value_purchase_lines": ocr.zero_value_purchase_lines,
-    "purchase_capture_quality": ocr.purchase_capture_quality,
-    "active_rebate_terms": ocr.active_rebate_terms,
-    "rebate_products_missing_from_catalog": ocr.rebate_products_missing_from_catalog,
-    "match_line_guid_conflicts": ocr.match_line_guid_conflicts,
-    "approx_store_customer_reach": ocr.approx_store_customer_reach,
-    "title_catalog_match_model": models.title_catalog_match_model,
-    # rebates
-    "rebates_current": maintained.maintain_rebates_current,
-    "supplier_line_items_current": maintained.maintain_supplier_line_items_current,
-    "rebate_enrichment": rebates.rebate_enrichment,
-    "rebate_enrichment_incremental": maintained.rebate_enrichment_incremental,
-    "rebate_status_labels": rebates.rebate_status_labels,
-    "rebate_status_matrix": rebates.rebate_status_matrix,
-    "rebate_status_tenant_matrix": rebates.rebate_status_tenant_matrix,
-    "rebate_monthly_status_trend": rebates.rebate_monthly_status_trend,
-    "supplier_rebate_summary": rebates.supplier_rebate_summary,
-    "rebate_submission_lag": rebates.rebate_submission_lag,
-    "supplier_payment_cycle": rebates.supplier_payment_cycle,
-    "rebate_approval_backlog": rebates.rebate_approval_backlog,
-    "rebate_status_regressions": rebates.rebate_status_regressions,
-    "tenant_rebate_value_by_currency": rebates.tenant_rebate_value_by_currency,
-    "orphan_rebate_links": rebates.orphan_rebate_links,
-    "rebate_deep_links": rebates.rebate_deep_links,
-    "rebate_match_coverage": rebates.rebate_match_coverage,
-    "supplier_line_version_changes": rebates.supplier_line_version_changes,
-    "supplier_line_match_links": rebates.supplier_line_match_links,
-    # catalog
-    "catalog_identifier_keys": catalog.catalog_identifier_keys,
-    "catalog_identifier_index": catalog.catalog_identifier_index,
-    "catalog_duplicate_upcs": catalog.catalog_duplicate_upcs,
-    "brand_scrape_admission": catalog.brand_scrape_admission,
-    "scrape_vendor_links": catalog.scrape_vendor_links,
-    "vendor_link_coverage": catalog.vendor_link_coverage,
-    "scrape_fetch_health": catalog.scrape_fetch_health,
-    "catalog_model_collisions": catalog.catalog_model_collisions,
-    "product_catalog_upload": catalog.product_catalog_upload,
-    "catalog_build_all_brands": catalog.catalog_build_all_brands,
-    "product_identity_clusters": catalog.product_identity_clusters,
-    "catalog_upload_changes": maintained.catalog_upload_changes,
-    # streams, run over everything available now
-    "stream_daily_incoming_counts": streaming.stream_daily_incoming_counts,
-    "stream_reviewer_daily_throughput": streaming.stream_reviewer_daily_throughput,
-    "stream_supplier_line_items_current": streaming.stream_supplier_line_items_current,
-    "stream_rebate_status_counts": streaming.stream_rebate_status_counts,
-    "stream_ocr_gap_alerts": streaming.stream_ocr_gap_alerts,
+
+def _is_job(module, name: str, member) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or name.startswith(("_", "run_", "start_")):
+        return False
+    required = [p for p in inspect.signature(member).parameters.values() if p.default is p.empty]
+    return [p.name for p in required] == ["spark", "tables_dir"] and "DataFrame" in str(inspect.signature(member).return_annotation)
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: member for module in MODULES for name, member in vars(module).items() if _is_job(module, name, member)
 }

@@ -43,31 +43,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(spokes.unionByName(hubs))
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one edge to a smaller vertex and that vertex has none.
-
-    Both steps keep the components unchanged, so a star forest already is the answer.
-    """
-    two_parents = e.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-    if two_parents:
-        return False
-    parents_with_parents = e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count()
-    return parents_with_parents == 0
+def _fingerprint(e: DataFrame) -> tuple:
+    """Count and checksum of the edges, to see whether a round changed them."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of ``edges`` (columns src, dst).
 
     The component id is the smallest vertex id of the component.
     """
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    before, now = None, _fingerprint(e)
+    while now != before:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
+        before, now = now, _fingerprint(e)
     # Every non-root vertex has exactly one edge, to its root (the component's smallest vertex).
     roots = e.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return e.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(roots)

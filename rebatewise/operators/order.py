@@ -9,8 +9,8 @@ def sort_small(df: DataFrame, *cols) -> DataFrame:
     """Sort a result whose size is bounded by design (status labels, roster members, forecast days).
 
     A global ``orderBy`` samples its input to plan range partitions, an extra
-    job that buys nothing for a few dozen rows; a single partition sorted in
-    place gives the same order.  Use ``orderBy`` for results that grow with
+    job that buys nothing for a few dozen rows; moving them to one partition
+    and sorting there gives the same order, and leaves the steps before parallel.  Use ``orderBy`` for results that grow with
     the data.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)

@@ -1,45 +1,20 @@
-"""Approximate distinct counts with exact small groups.
-
-HyperLogLog sketches (``approx_count_distinct``) have a fixed size per group
-and merge across tasks, so a group with billions of rows costs the same as a
-small one.  Their error is relative, which is poor for tiny groups, so groups
-whose estimate is below ``exact_below`` are recounted exactly on a second
-pass that only reads those groups' rows.
-"""
+"""Approximate distinct counts of fixed size per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# 2**14 registers: a standard error under 1%, and exact counts for groups of up to about a hundred values.
+LOG_REGISTERS = 14
+
 
-def approx_distinct(
-    df: DataFrame, keys: list[str], value: str, name: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Per ``keys``: estimated distinct non-NULL ``value`` count, exact under ``exact_below``.
+def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per ``keys``: estimated number of distinct non-NULL values of ``value``.
 
-    Groups are split by size first.  A group with fewer non-NULL values than
-    ``exact_below`` cannot have more distinct ones, so it is counted exactly;
-    only larger groups get a sketch, and any whose estimate still falls under
-    ``exact_below`` is recounted exactly.  At rsd 1% an estimate is within 5% of
-    the truth with a margin of five standard errors.  NULL keys form their own
-    group.
+    One HyperLogLog sketch per group, merged across tasks, so a group with
+    billions of rows costs the same as a small one.  NULL keys form their own
+    group; a group without values counts 0.
     """
-    sizes = df.groupBy(*keys).agg(F.count(value).alias("_rows"))
-    big_keys = sizes.where(F.col("_rows") >= exact_below).select(*[F.col(k).alias(f"_b_{k}") for k in keys])
-    on_big = [df[k].eqNullSafe(F.col(f"_b_{k}")) for k in keys]
-    big = df.join(big_keys, on_big, "left_semi")
-    approx = big.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
-    exact_keys = (
-        sizes.where(F.col("_rows") < exact_below)
-        .select(*keys)
-        .unionByName(approx.where(F.col("_approx") < exact_below).select(*keys))
-        .select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    )
-    exact = (
-        df.join(exact_keys, [df[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_n"))
-    )
-    sketched = approx.where(F.col("_approx") >= exact_below).select(*keys, F.col("_approx").alias("_n"))
-    return exact.unionByName(sketched).select(*keys, F.col("_n").alias(name))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, LOG_REGISTERS))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))

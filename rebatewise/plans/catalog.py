@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.functions.ordering import epoch_micros
+from rebatewise.functions.ordering import since_epoch
 from rebatewise.functions.keys import digit_key, digit_key_unpadded, non_blank, present, text_key
 from rebatewise.operators.dedupe import first_on_every_key
 from rebatewise.operators.events import drop_replays, flatten_attempts
@@ -272,7 +272,7 @@ def fetch_health(scrape: DataFrame) -> DataFrame:
     # Latest check: newest checked_at (NULL last), then status ascending (NULL last).
     latest_key = F.struct(
         F.col("checked_at").isNull(),
-        -epoch_micros(F.col("checked_at")),
+        -since_epoch(F.col("checked_at")),
         F.col("status").isNull(),
         F.col("status").alias("status"),
     )

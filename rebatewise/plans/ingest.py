@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rebatewise.operators.events import drop_replays
 from rebatewise.sources.files import fresh, list_names, make_marker
 from rebatewise.sources.storage import work_dir
-from rebatewise.sources.tables import read_table
+from rebatewise.sources.tables import SCHEMAS, read_table
 
 EVENT_COLUMNS = ["event_id", "line_item_id", "created_at", "bucket_placement_method", "bucket_name", "review_attempts"]
 
@@ -73,12 +73,14 @@ def _current_run(spark: SparkSession, target_root: str) -> str:
 def current_events(spark: SparkSession, target_root: str) -> DataFrame:
     """The clean event table of the newest completed run."""
     path = os.path.join(target_root, "events", _current_run(spark, target_root))
-    return spark.read.parquet(path).select(*EVENT_COLUMNS, "event_date", "attempt_count")
+    schema = f"{SCHEMAS['review_events']}, attempt_count INT, event_date DATE"
+    return spark.read.schema(schema).parquet(path).select(*EVENT_COLUMNS, "event_date", "attempt_count")
 
 
 def current_quarantine(spark: SparkSession, target_root: str) -> DataFrame:
     """The quarantined rows, with their reason, of the newest completed run."""
-    return spark.read.parquet(os.path.join(target_root, "quarantine", _current_run(spark, target_root)))
+    path = os.path.join(target_root, "quarantine", _current_run(spark, target_root))
+    return spark.read.schema(f"{SCHEMAS['review_events']}, reason STRING").parquet(path)
 
 
 def review_events_ingest(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:

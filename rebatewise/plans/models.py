@@ -1,7 +1,7 @@
 """Learned models: a workload forecast and catalog suggestions for receipt line titles.
 
 Both train on data that Spark first reduces with distributed aggregates: the
-forecast on one row per day, the title model on one row per (token, product).
+forecast on one row per day, the title model on one row per distinct title.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.functions.keys import guid_key
 from rebatewise.functions.labels import iso_weekday, weekday_name
 from rebatewise.operators.calendars import date_spine
 from rebatewise.operators.order import sort_small
@@ -90,75 +89,68 @@ def forecast_holdout_errors(review_events: DataFrame, as_of: dt.date, holdout: i
 # ---------------------------------------------------------------- title -> catalog product
 
 
-def title_tokens(title: Column) -> Column:
-    """Distinct lowercase word tokens of a title (letters and digits of any script), plus the whole title."""
-    norm = F.regexp_replace(F.lower(F.trim(title)), r"\s+", " ")
-    words = F.filter(F.split(norm, r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 1)
-    return F.array_distinct(F.concat(words, F.array(F.concat(F.lit("="), norm))))
+BANDS, BAND_HASHES = 20, 3
 
 
-def confirmed_matches(matches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Matched lines whose catalog id is a catalog product, with their title."""
-    known = catalog.select(F.col("product_uuid").alias("global_product_catalog_id"))
-    return matches.where(F.col("line_item_title").isNotNull()).join(known, "global_product_catalog_id", "left_semi")
+def _profiled(titles: DataFrame) -> DataFrame:
+    """Adds ``grams``, the distinct character trigrams of ``title``, to (title, ...); blank titles are left out."""
+    norm = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    grams = F.transform(F.sequence(F.lit(1), F.length("norm") - 2), lambda i: F.substring("norm", i, F.lit(3)))
+    return titles.withColumn("norm", norm).where(F.length("norm") > 2).withColumn("grams", F.array_distinct(grams)).drop("norm")
 
 
-def fit_title_model(confirmed: DataFrame) -> DataFrame:
-    """(token, product, weight): each token's most frequent product and how much to trust it.
-
-    weight = P(product | token) * log(titles / titles with the token).  The
-    model keeps one product per token, so scoring a title joins one row per
-    token and never pairs a title with every product sharing a common word.
-    """
-    rows = confirmed.select("global_product_catalog_id", F.explode(title_tokens(F.col("line_item_title"))).alias("token"))
-    titles = confirmed.count()
-    per_pair = rows.groupBy("token", "global_product_catalog_id").agg(F.count(F.lit(1)).alias("n"))
-    per_token = per_pair.groupBy("token").agg(
-        F.sum("n").alias("df"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("global_product_catalog_id").alias("product"))).alias("best"),
-    )
-    return per_token.select(
-        "token",
-        F.col("best.product").alias("product"),
-        ((-F.col("best.neg")) / F.col("df") * F.log(F.lit(float(titles + 1)) / F.col("df"))).alias("weight"),
-    )
+def _banded(profiled: DataFrame) -> DataFrame:
+    """One row per title and band: the band's smallest trigram hashes agree for similar titles."""
 
+    def smallest(seed: int):
+        return F.array_min(F.transform("grams", lambda g: F.xxhash64(g, F.lit(seed))))
 
-def suggest_products(titles: DataFrame, model: DataFrame, id_col: str = "line_item_guid") -> DataFrame:
-    """Best catalog product per title row: highest summed token weight (smallest id on ties)."""
-    toks = titles.select(id_col, F.explode(title_tokens(F.col("line_item_title"))).alias("token"))
-    votes = toks.join(model, "token").groupBy(id_col, "product").agg(F.sum("weight").alias("score"))
-    best = votes.groupBy(id_col).agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("product"))).alias("b"))
-    return best.select(id_col, F.col("b.product").alias("suggested_catalog_id"), (-F.col("b.neg")).alias("score"))
+    bands = [F.xxhash64(F.lit(b), *(smallest(b * BAND_HASHES + k) for k in range(BAND_HASHES))) for b in range(BANDS)]
+    return profiled.withColumn("band", F.explode(F.array(*bands)))
 
 
-def title_match_holdout(matches: DataFrame, catalog: DataFrame, folds: int = 5) -> DataFrame:
-    """Suggestions for a held-out fifth of confirmed matches, from a model fit on the rest.
+def suggest_products(titles: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """(title, suggested_catalog_id, distance) for each distinct title of ``titles``.
 
-    Lines are split by a hash of their guid key, so all rows of one receipt
-    line fall in the same fold.
+    The suggestion is the product of the most similar title in ``confirmed``
+    (title, product), by Jaccard distance of character trigrams.  Ties go to
+    the product confirmed most often, then to the smallest id.  Similar titles
+    meet in bands of MinHash values, so titles are not compared with all
+    others, and every product can be suggested.  Titles like none before get NULL.
     """
-    confirmed = confirmed_matches(matches, catalog).withColumn(
-        "_fold", F.pmod(F.xxhash64(guid_key("line_item_guid")), F.lit(folds))
-    )
-    train = confirmed.where(F.col("_fold") != 0)
-    test = confirmed.where(F.col("_fold") == 0)
-    model = fit_title_model(train)
-    # A suggestion depends only on the title, so each distinct title is scored once.
-    suggested = suggest_products(test.select("line_item_title").distinct(), model, "line_item_title")
-    out = test.join(suggested, "line_item_title", "left")
-    return out.select(
-        "line_item_guid",
-        "line_item_title",
-        F.col("global_product_catalog_id").alias("actual_catalog_id"),
-        "suggested_catalog_id",
-        "score",
-        F.coalesce(F.col("suggested_catalog_id") == F.col("global_product_catalog_id"), F.lit(False)).alias("correct"),
+    votes = confirmed.groupBy("title", "product").agg(F.count(F.lit(1)).alias("n"))
+    choice = F.min(F.struct((-F.col("n")).alias("votes"), F.col("product"))).alias("choice")
+    known = _banded(_profiled(votes.groupBy("title").agg(choice))).select("band", "choice", F.col("grams").alias("known_grams"))
+    wanted = titles.select("title").distinct()
+    pairs = _banded(_profiled(wanted)).join(known, "band")
+    shared = F.size(F.array_intersect("grams", "known_grams"))
+    distance = 1 - shared / (F.size("grams") + F.size("known_grams") - shared)
+    best = F.min(F.struct(distance.alias("distance"), "choice")).alias("best")
+    found = pairs.groupBy("title").agg(best).select(
+        F.col("title").alias("found_title"), F.col("best.choice.product").alias("suggested_catalog_id"), F.col("best.distance").alias("distance")
     )
+    joined = wanted.join(found, F.col("title") == F.col("found_title"), "left")
+    return joined.select("title", "suggested_catalog_id", "distance")
 
 
 def title_catalog_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog suggestions for held-out receipt line titles, learned from confirmed matches."""
-    return title_match_holdout(
-        read_table(spark, tables_dir, "product_match_line_items"), read_table(spark, tables_dir, "product_catalog")
+    """A catalog suggestion for every reviewed receipt line title, learned from the catalog and the other titles' products.
+
+    Confirmed titles are never their own evidence: they are suggested a product from the titles of the other
+    half, so ``correct`` measures the model on titles it has not seen.
+    """
+    titles = read_table(spark, tables_dir, "reviewed_line_titles").select(
+        "title_id", F.col("line_item_title").alias("title"), F.col("global_product_catalog_id").alias("actual_catalog_id")
+    )
+    catalog = read_table(spark, tables_dir, "product_catalog").select(
+        F.col("manufacturer_product_name").alias("title"), F.col("product_uuid").alias("product")
     )
+    half = titles.withColumn("half", F.pmod(F.xxhash64("title"), F.lit(2)))
+    confirmed = half.where("actual_catalog_id is not null").select("title", F.col("actual_catalog_id").alias("product"), "half")
+    parts = []
+    for k in (0, 1):
+        known = catalog.unionByName(confirmed.where(F.col("half") != k).drop("half"))
+        parts.append(suggest_products(half.where(F.col("half") == k), known))
+    suggested = parts[0].unionByName(parts[1]).withColumnRenamed("title", "suggested_title")
+    out = titles.join(suggested, titles["title"].eqNullSafe(suggested["suggested_title"]), "left").drop("suggested_title")
+    return out.withColumn("correct", F.col("suggested_catalog_id") == F.col("actual_catalog_id"))

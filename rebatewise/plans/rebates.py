@@ -463,7 +463,7 @@ def approval_backlog(rebates: DataFrame) -> DataFrame:
     starts = (
         versions.join(last_other, "rebate_id")
         .where(F.col("status_enum") == F.col("_status"))
-        .where(F.col("_other").isNull() | (F.col("synced_at") > F.col("_other")))
+        .where(F.col("_other").isNull() | (F.col("synced_at") >= F.col("_other")))
         .groupBy("rebate_id")
         .agg(F.min("synced_at").alias("_since"))
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebatewise.functions.ordering import micros_between
 from rebatewise.operators.events import drop_replays, flatten_attempts
 from rebatewise.operators.ranking import first_within, number_within
 from rebatewise.operators.sketches import approx_distinct
@@ -144,7 +145,7 @@ def review_waits(review_events: DataFrame) -> DataFrame:
         F.col("line_item_id").alias("_li"), (F.col("seq") - 1).alias("_prev"), F.col("reviewed_at").alias("_next_at")
     )
     pairs = seqs.join(nxt, (F.col("line_item_id") == F.col("_li")) & (F.col("seq") == F.col("_prev")), "left")
-    hours = F.timestamp_diff("MICROSECOND", F.col("reviewed_at"), F.col("_next_at")) / F.lit(3.6e9)
+    hours = micros_between(F.col("reviewed_at"), F.col("_next_at")) / F.lit(3.6e9)
     return pairs.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(hours).alias("waits"),
@@ -367,7 +368,7 @@ def first_review_times(review_events: DataFrame) -> DataFrame:
 def latencies(review_events: DataFrame) -> DataFrame:
     """Whole seconds from creation to first review per event, truncated toward zero."""
     times = first_review_times(review_events)
-    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("first_reviewed_at"))
+    micros = micros_between(F.col("created_at"), F.col("first_reviewed_at"))
     # Integer division truncates toward zero, so a review before creation gives a negative latency.
     seconds = F.expr("micros div 1000000")
     return times.withColumn("micros", micros).select(
@@ -408,7 +409,7 @@ def review_load(review_events: DataFrame) -> DataFrame:
     distinct = drop_replays(review_events, "event_id")
     per_item = distinct.groupBy("line_item_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.coalesce(F.size("review_attempts"), F.lit(0)).cast("bigint")).alias("_attempts"),
+        F.sum(F.greatest(F.coalesce(F.size("review_attempts"), F.lit(0)), F.lit(0)).cast("bigint")).alias("_attempts"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
         F.max(F.coalesce(F.exists("review_attempts", lambda a: a["matched_product_id"].isNotNull()), F.lit(False))).alias(

@@ -12,7 +12,7 @@ w AS (SELECT rebate_id, supplier_id, status_enum AS st FROM cur WHERE status_enu
 v AS (SELECT r.rebate_id, r.status_enum, r.synced_at, w.st FROM rebates r JOIN w ON r.rebate_id = w.rebate_id),
 o AS (SELECT rebate_id, max(synced_at) FILTER (WHERE status_enum IS DISTINCT FROM st) AS other FROM v GROUP BY rebate_id),
 s AS (SELECT v.rebate_id, min(v.synced_at) AS since FROM v JOIN o ON v.rebate_id = o.rebate_id
-      WHERE v.status_enum = v.st AND (o.other IS NULL OR v.synced_at > o.other) GROUP BY v.rebate_id),
+      WHERE v.status_enum = v.st AND (o.other IS NULL OR v.synced_at >= o.other) GROUP BY v.rebate_id),
 a AS (SELECT max(CAST(synced_at AS DATE)) AS as_of FROM rebates)
 SELECT w.supplier_id, CASE w.st WHEN 2 THEN 'Pending' ELSE 'Supplier Disputed' END AS rebate_status,
        CAST(count(*) AS BIGINT) AS waiting, avg(CAST(a.as_of - CAST(s.since AS DATE) AS INTEGER)) AS mean_days_waiting,

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebatewise.sources.files import is_folder
 from rebatewise.sources.tables import SCHEMAS, table_path
 
 
@@ -19,6 +20,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path.removeprefix("file:")):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

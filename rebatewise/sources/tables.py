@@ -56,6 +56,13 @@ SCHEMAS: dict[str, str] = {
         "line_item_guid STRING, global_product_catalog_id STRING, source_system STRING, customer_id BIGINT, "
         "line_item_title STRING, product_match_confidence_score INT, sku STRING, ocr_vendor_name STRING"
     ),
+    "reviewed_line_titles": (
+        "title_id BIGINT, line_item_title STRING, global_product_catalog_id STRING, reviewed_at TIMESTAMP_NTZ"
+    ),
+    "purchase_line_reuploads": (
+        "line_item_guid STRING, line_item_title STRING, uploaded_at TIMESTAMP_NTZ, purchased_at TIMESTAMP_NTZ, "
+        "customer_id BIGINT, quantity STRING, unit_cost STRING"
+    ),
     "rebate_suppliers": "supplier_id BIGINT, supplier_name STRING",
     "website_products_scrape": (
         "product_id BIGINT, brand STRING, model STRING, product_name STRING, product_url STRING, "

@@ -30,7 +30,7 @@ from rebatewise.operators.events import flatten_attempts
 from rebatewise.operators.versions import latest_per_key, newest_first
 from rebatewise.plans.ocr import GAP_COLUMNS, gaps_from_latest, latest_attempts
 from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS
-from rebatewise.sources.storage import work_dir
+from rebatewise.sources.storage import checkpoint_root, work_dir
 from rebatewise.sources.streams import read_stream
 from rebatewise.sources.tables import read_table
 from rebatewise.streaming.changelog import SNAPSHOT_EVERY, log_changes, read_latest
@@ -261,7 +261,10 @@ def _alert_sink(spark: SparkSession, tables_dir: str, log: str, snapshot_every:
     catalog = read_table(spark, tables_dir, "product_catalog")
     products = read_table(spark, tables_dir, "rebate_products")
 
-    def sink(latest: DataFrame, batch_id: int) -> None:
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        # The changed documents are read several times; without this each read would run the streaming state again.
+        checkpoint_root(spark)
+        latest = changed.checkpoint()
         alerts = gaps_from_latest(latest, lines, catalog, products).withColumn("active", F.lit(True))
         quiet = latest.select("document_id").join(alerts.select("document_id"), "document_id", "left_anti")
         markers = quiet.select(

@@ -56,31 +56,25 @@ def test_identity_clusters_partition_every_node(spark, data_root):
     assert all(cid in nodes for cid in sizes)
 
 
-def test_title_model_beats_majority_on_held_out_lines(spark):
-    # Made-up receipt titles: each product has its own words plus shared noise words.
-    rnd = random.Random(9)
-    noise = ["pack", "new", "value", "deal", "xl", "mini"]
-    rows, catalog_rows = [], []
-    for p in range(40):
-        words = [f"w{p}a", f"w{p}b", f"w{p}c"]
-        catalog_rows.append((f"prod-{p:02d}", f"Product {p}", None, None, None, None))
-        for i in range(30):
-            title = " ".join(rnd.sample(words, 2) + rnd.sample(noise, 2))
-            rows.append((f"guid-{p}-{i}", f"prod-{p:02d}", "ocr", i, title, 100, None, "Store"))
-    matches = spark.createDataFrame(
-        rows,
-        "line_item_guid string, global_product_catalog_id string, source_system string, customer_id bigint, "
-        "line_item_title string, product_match_confidence_score int, sku string, ocr_vendor_name string",
-    )
-    cat = spark.createDataFrame(
-        catalog_rows,
-        "product_uuid string, manufacturer_product_name string, manufacturer_part_number string, "
-        "manufacturer_sku string, manufacturer_model_number string, upc string",
-    )
-    held = models.title_match_holdout(matches, cat)
-    acc = held.agg(F.avg(F.col("correct").cast("double"))).first()[0]
-    assert held.count() > 100
-    assert acc > 0.9  # a majority guess would be right for about 1 in 40 lines
+def test_title_model_suggests_the_right_product_for_held_out_titles(spark, data_root):
+    out = models.title_catalog_match_model(spark, os.path.join(data_root, "sf0.01"))
+    counts = out.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("correct").cast("double")).alias("accuracy"),
+        F.count_if(F.col("actual_catalog_id").isNull() & F.col("suggested_catalog_id").isNotNull()).alias("helped"),
+    ).first()
+    assert counts.n == read_table(spark, os.path.join(data_root, "sf0.01"), "reviewed_line_titles").count()
+    assert counts.accuracy > 0.85  # a guess would be right for about one title in a hundred
+    assert counts.helped > 100
+
+
+def test_title_model_can_suggest_a_product_that_is_first_for_no_word(spark):
+    # Made-up titles: "red" and "cup" each occur more often with other products.
+    rows = [("red", "p1")] * 9 + [("cup", "p2")] * 9 + [("red cup", "p3")] * 4
+    confirmed = spark.createDataFrame(rows, "title string, product string")
+    titles = spark.createDataFrame([("RED  cup",), (None,), ("",), ("zzz qqq",)], "title string")
+    got = {r.title: r.suggested_catalog_id for r in models.suggest_products(titles, confirmed).collect()}
+    assert got == {"RED  cup": "p3", None: None, "": None, "zzz qqq": None}
 
 
 def test_learned_forecast_shape_and_holdout_error(spark, data_root):

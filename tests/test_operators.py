@@ -113,5 +113,5 @@ def test_approx_distinct_exact_for_small_groups(spark):
     rows = [(g, i % (g * 40)) for g in range(1, 6) for i in range(g * 300)]
     rows += [(None, i) for i in range(10)]
     df = spark.createDataFrame(rows, "g int, v int")
-    got = {r.g: r.n for r in approx_distinct(df, ["g"], "v", "n", exact_below=100000).collect()}
+    got = {r.g: r.n for r in approx_distinct(df, ["g"], "v", "n").collect()}
     assert got == {g: g * 40 for g in range(1, 6)} | {None: 10}
