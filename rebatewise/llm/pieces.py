@@ -103,7 +103,7 @@ def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     # As many codes as fit in one integer are compared at once to begin with.
     width = min(62 // bits, depth)
     key = np.zeros(len(codes), np.int64)
-    for k in range(width):
+    for k in range(min(width, len(codes))):
         key[: len(codes) - k] |= rank[k:] << (bits * (width - 1 - k))
     while True:
         order = np.argsort(key)
