@@ -19,9 +19,11 @@ Sets that share a segment are verified exactly.  First each set is compared
 only with the centre of its segment, the set that shares most with others.
 This connects groups of thousands of near copies without comparing all pairs.
 What is still unconnected is then compared pair by pair, so no link between
-groups is lost.  Shingles that a set shares with no other open set bound its
-similarity from above, so sets that have only a passage in common, or too many
-edits each, are never paired with each other.
+groups is lost.  Two bounds, which never exclude a link, spare most of these
+pairs: the shingles that a set shares with no other open set, and a sketch of
+two bits or more a shingle that tells in how many shingles two sets differ at
+least.  So sets that have only a passage in common, or too many edits each, are
+not read again to be compared.
 
 Texts are lower-cased in A-Z.  A document with fewer than five words has its
 word sequence as its only shingle; one without words links to nothing.  Rows
@@ -35,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebatewise.llm.hashing import as_long, mix, shingle_sets, slices
@@ -46,6 +48,7 @@ from rebatewise.operators.graph import connected_components
 SIMILARITY = 75
 BAND_RATIO = 8
 FREQUENT_SHINGLES = 1_000_000
+PARITY_WORDS = 8
 
 
 def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -200,19 +203,67 @@ def _links(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (shared > 0) & (100 * shared >= SIMILARITY * (sizes - shared))
 
 
-def _own_shingles(docs: DataFrame, open_ids: DataFrame) -> DataFrame:
-    """(own_id, own): how many shingles each document of ``open_ids`` shares with none of the others."""
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """(own_key, own): how many shingles each set of ``texts`` shares with none of the others."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for base, raw, ends in slices(batch.column(1)):
+            for _, raw, ends in slices(batch.column(0)):
+                hashes, first = shingle_sets(raw, ends)
+                keys = np.repeat(_text_keys(hashes, first), np.diff(first))
+                yield pa.RecordBatch.from_arrays([as_long(keys), as_long(hashes)], ["set_key", "shingle"])
+
+    rows = texts.mapInArrow(explode, "set_key long, shingle long")
+    alone = rows.groupBy("shingle").agg(F.min("set_key").alias("own_key"), F.max("set_key").alias("last"))
+    return alone.where("own_key = last").groupBy("own_key").agg(F.count(F.lit(1)).alias("own"))
+
+
+def parities(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(words, start of each row among them): at least two bits a shingle, each set if an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    size = np.diff(first)
+    length = np.full(len(size), PARITY_WORDS, np.int64)
+    while (short := length * 32 < size).any():
+        length[short] *= 2
+    start = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
+    row = np.repeat(np.arange(len(size)), size)
+    words = np.zeros(start[-1], np.uint64)
+    place = start[row] + (hashes & (length[row] - 1).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(words, place, np.uint64(1) << (hashes >> np.uint64(58)))
+    return words, start
+
+
+def _parity_rows(texts: DataFrame) -> DataFrame:
+    """(parity_key, parity) of every set of ``texts``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, raw, ends in slices(batch.column(0)):
                 hashes, first = shingle_sets(raw, ends)
-                rows = pa.array(base + np.repeat(np.arange(len(first) - 1), np.diff(first)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), as_long(hashes)], ["doc_id", "shingle"])
+                words, start = parities(hashes, first)
+                lists = pa.ListArray.from_arrays(pa.array(start, pa.int32()), as_long(words))
+                yield pa.RecordBatch.from_arrays([as_long(_text_keys(hashes, first)), lists], ["parity_key", "parity"])
+
+    return texts.mapInArrow(sketch, "parity_key long, parity array<long>").dropDuplicates(["parity_key"])
+
 
-    rows = docs.join(open_ids, "doc_id").select("doc_id", "text").mapInArrow(explode, "doc_id long, shingle long")
-    alone = rows.groupBy("shingle").agg(F.min("doc_id").alias("own_id"), F.max("doc_id").alias("last"))
-    return alone.where("own_id = last").groupBy("own_id").agg(F.count(F.lit(1)).alias("own"))
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two parities differ; one of double length is folded first."""
+
+    def folded(x: Column, other: Column) -> Column:
+        n = F.size(other)
+        halves = F.zip_with(F.slice(x, F.lit(1), n), F.slice(x, n + 1, n), lambda low, high: low.bitwiseXOR(high))
+        return F.when(F.size(x) > n, halves).otherwise(x)
+
+    def differing(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y))
+
+    every = F.aggregate(F.zip_with(folded(a, b), folded(b, a), differing), F.lit(0), lambda total, n: total + n)
+    # Most parities are short, and plain expressions are many times faster than functions over arrays.
+    short = sum((differing(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(1, PARITY_WORDS)), differing(F.get(a, F.lit(0)), F.get(b, F.lit(0))))
+    return F.when(F.size(a) + F.size(b) == 2 * PARITY_WORDS, short).otherwise(every)
 
 
 def _groups(edges: DataFrame) -> DataFrame:
@@ -255,14 +306,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = shared.select("signature", "set_key").join(placed, "set_key")
     mixed = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_sets = stored(members.join(mixed.where("low < high").select("signature"), "signature"), "near_duplicates")
-    own = _own_shingles(docs, open_sets.select(F.col("first_id").alias("doc_id")).distinct())
+    texts = docs.join(open_sets.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id").select("text")
+    own = _own_shingles(texts)
     # Two sets can differ in (size + other size) * (100 - S) / (100 + S) shingles; their own ones are among these.
     room = (100 - SIMILARITY) * F.col("size") - (100 + SIMILARITY) * F.coalesce("own", F.lit(0))
-    open_sets = open_sets.join(own, open_sets["first_id"] == own["own_id"], "left").withColumn("room", room)
+    open_sets = open_sets.join(own, open_sets["set_key"] == own["own_key"], "left").withColumn("room", room)
+    parity = _parity_rows(texts)
+    open_sets = stored(open_sets.join(parity, open_sets["set_key"] == parity["parity_key"]), "near_duplicates")
     # Of two sets that may link, at least one has room left by itself.
-    left = open_sets.where("room >= 0").select("signature", F.col("set_key").alias("a"), F.col("component").alias("c"), F.col("room").alias("r"))
-    right = open_sets.select("signature", F.col("set_key").alias("b"), "component", "room")
-    apart = left.join(right, "signature").where("c != component and r + room >= 0 and (a < b or room < 0)").select("a", "b").distinct()
+    left = open_sets.where("room >= 0").select(
+        "signature", *(F.col(c).alias(f"left_{c}") for c in ("set_key", "component", "size", "room", "parity"))
+    )
+    right = open_sets.select("signature", "set_key", "component", "size", "room", "parity")
+    total = F.col("left_size") + F.col("size")
+    apart = left.join(right, "signature").where(
+        "left_component != component and left_room + room >= 0 and (left_set_key < set_key or room < 0)"
+        f" and 100 * least(left_size, size) >= {SIMILARITY} * greatest(left_size, size)"
+    )
+    apart = apart.where((100 + SIMILARITY) * differing_bits(F.col("left_parity"), F.col("parity")) <= (100 - SIMILARITY) * total)
+    apart = apart.select(F.col("left_set_key").alias("a"), F.col("set_key").alias("b")).distinct()
     late = stored(_verified(by_id(apart), docs), "near_duplicates")
     if not late.isEmpty():
         groups = _groups(groups.select(F.col("component").alias("src"), F.col("vertex").alias("dst")).unionByName(late))
