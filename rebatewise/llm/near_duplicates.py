@@ -89,8 +89,9 @@ def _profiles(docs: DataFrame) -> DataFrame:
 def _frequent(profiles: DataFrame) -> np.ndarray:
     """The most frequent shingles of the corpus in ascending order, a table of bounded size that only sets costs."""
     counts = profiles.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").collect()
-    return np.sort(np.array([s for (s,) in top], np.int64).view(np.uint64))
+    # As Arrow, the table is selected by a task and arrives as 8 bytes a shingle.
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()
+    return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
 def _is_frequent(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
