@@ -58,20 +58,22 @@ def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key) per row, and (shingle, n_docs) of those that different texts of a batch share."""
+    """(doc_id, n_shingles, set_key, parity) per row, and (shingle, n_docs) of those that different texts of a batch share."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "shingle", "n_docs"]
+        names = ["doc_id", "n_shingles", "set_key", "parity", "shingle", "n_docs"]
         for batch in batches:
-            sizes, keys, every = [], [], []
+            sizes, keys, sketches, every = [], [], [], []
             for _, raw, ends in slices(batch.column(1)):
                 hashes, first = shingle_sets(raw, ends)
                 sizes.append(np.diff(first))
                 keys.append(_text_keys(hashes, first))
+                bits, start = parities(hashes, first)
+                sketches.append(pa.ListArray.from_arrays(pa.array(start, pa.int32()), as_long(bits)))
                 every.append(hashes)
             none = pa.nulls(batch.num_rows, pa.int64())
-            rows = [batch.column(0).cast(pa.int64()), pa.array(np.concatenate(sizes)), as_long(np.concatenate(keys)), none, none]
-            yield pa.RecordBatch.from_arrays(rows, names)
+            rows = [batch.column(0).cast(pa.int64()), pa.array(np.concatenate(sizes)), as_long(np.concatenate(keys))]
+            yield pa.RecordBatch.from_arrays([*rows, pa.concat_arrays(sketches), none, none], names)
             # Copies of a text say nothing about how common its shingles are, so only the first one counts.
             _, distinct = np.unique(np.concatenate(keys), return_index=True)
             first_copy = np.isin(np.arange(batch.num_rows), distinct)
@@ -80,10 +82,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
             counts = np.diff([*starts, len(ordered)]) if len(starts) else starts
             repeated = counts > 1
             none = pa.nulls(int(repeated.sum()), pa.int64())
-            rows = [none, none, none, as_long(ordered[starts[repeated]]), pa.array(counts[repeated])]
+            no_list = pa.nulls(len(none), pa.list_(pa.int64()))
+            rows = [none, none, none, no_list, as_long(ordered[starts[repeated]]), pa.array(counts[repeated])]
             yield pa.RecordBatch.from_arrays(rows, names)
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_key long, shingle long, n_docs long")
+    return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_key long, parity array<long>, shingle long, n_docs long")
 
 
 def _frequent(profiles: DataFrame) -> np.ndarray:
@@ -236,20 +239,6 @@ def parities(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return words, start
 
 
-def _parity_rows(texts: DataFrame) -> DataFrame:
-    """(parity_key, parity) of every set of ``texts``."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, raw, ends in slices(batch.column(0)):
-                hashes, first = shingle_sets(raw, ends)
-                words, start = parities(hashes, first)
-                lists = pa.ListArray.from_arrays(pa.array(start, pa.int32()), as_long(words))
-                yield pa.RecordBatch.from_arrays([as_long(_text_keys(hashes, first)), lists], ["parity_key", "parity"])
-
-    return texts.mapInArrow(sketch, "parity_key long, parity array<long>").dropDuplicates(["parity_key"])
-
-
 def differing_bits(a: Column, b: Column) -> Column:
     """In how many bits two parities differ; one of double length is folded first."""
 
@@ -267,6 +256,14 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.when(F.size(a) + F.size(b) == 2 * PARITY_WORDS, short).otherwise(every)
 
 
+def may_link(a: str, b: str) -> Column:
+    """Whether the sizes and parities of two sets, in columns with these prefixes, leave room for a link."""
+    m, n = F.col(f"{a}_size"), F.col(f"{b}_size")
+    differing = differing_bits(F.col(f"{a}_parity"), F.col(f"{b}_parity"))
+    close = 100 * F.least(m, n) >= SIMILARITY * F.greatest(m, n)
+    return close & ((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (m + n))
+
+
 def _groups(edges: DataFrame) -> DataFrame:
     return stored(connected_components(edges), "near_duplicates")
 
@@ -275,9 +272,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row; the component is the smallest id that links lead to."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(_profiles(docs), "near_duplicates")
-    rows = profiles.where("shingle is null").select("doc_id", "n_shingles", "set_key")
+    rows = profiles.where("shingle is null").select("doc_id", "n_shingles", "set_key", "parity")
     known = rows.where("n_shingles > 0 and doc_id is not null")
-    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
+    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
     group = Window.partitionBy("signature")
     shared = _signature_rows(docs.where("doc_id is not null"), _frequent(profiles)).select(
         "signature",
@@ -290,12 +287,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     centres = shared.join(weights, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("centre"))
 
     def by_id(pairs: DataFrame) -> DataFrame:
-        """Pairs of set keys as ordered pairs of document ids, without those whose sizes rule a link out."""
-        named = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("first_id").alias("x"), F.col("size").alias("m")), "a")
-        named = named.join(sets.select(F.col("set_key").alias("b"), F.col("first_id").alias("y"), F.col("size").alias("n")), "b")
-        # Sets of too different sizes can't link.
-        named = named.where(100 * F.least("m", "n") >= SIMILARITY * F.greatest("m", "n"))
-        return named.select(F.least("x", "y").alias("src"), F.greatest("x", "y").alias("dst")).where("src < dst").distinct()
+        """Pairs of set keys as ordered pairs of document ids, without those whose sizes or parities rule a link out."""
+        for key, side in (("a", "left"), ("b", "right")):
+            pairs = pairs.join(sets.select(F.col("set_key").alias(key), *(F.col(c).alias(f"{side}_{c}") for c in ("first_id", "size", "parity"))), key)
+        pairs = pairs.where(may_link("left", "right"))
+        src, dst = F.least("left_first_id", "right_first_id"), F.greatest("left_first_id", "right_first_id")
+        return pairs.select(src.alias("src"), dst.alias("dst")).where("src < dst").distinct()
 
     copies = known.join(sets, "set_key").where("doc_id > first_id").select(F.col("first_id").alias("src"), F.col("doc_id").alias("dst"))
     nearest = shared.join(centres, "signature").select(F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
@@ -312,20 +309,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Two sets can differ in (size + other size) * (100 - S) / (100 + S) shingles; their own ones are among these.
     room = (100 - SIMILARITY) * F.col("size") - (100 + SIMILARITY) * F.coalesce("own", F.lit(0))
     open_sets = open_sets.join(own, open_sets["set_key"] == own["own_key"], "left").withColumn("room", room)
-    parity = _parity_rows(texts)
+    parity = sets.select(F.col("set_key").alias("parity_key"), "parity")
     open_sets = stored(open_sets.join(parity, open_sets["set_key"] == parity["parity_key"]), "near_duplicates")
     # Of two sets that may link, at least one has room left by itself.
-    left = open_sets.where("room >= 0").select(
-        "signature", *(F.col(c).alias(f"left_{c}") for c in ("set_key", "component", "size", "room", "parity"))
-    )
-    right = open_sets.select("signature", "set_key", "component", "size", "room", "parity")
-    total = F.col("left_size") + F.col("size")
+    columns = ("set_key", "component", "size", "room", "parity")
+    left = open_sets.where("room >= 0").select("signature", *(F.col(c).alias(f"left_{c}") for c in columns))
+    right = open_sets.select("signature", *(F.col(c).alias(f"right_{c}") for c in columns))
     apart = left.join(right, "signature").where(
-        "left_component != component and left_room + room >= 0 and (left_set_key < set_key or room < 0)"
-        f" and 100 * least(left_size, size) >= {SIMILARITY} * greatest(left_size, size)"
+        "left_component != right_component and left_room + right_room >= 0 and (left_set_key < right_set_key or right_room < 0)"
     )
-    apart = apart.where((100 + SIMILARITY) * differing_bits(F.col("left_parity"), F.col("parity")) <= (100 - SIMILARITY) * total)
-    apart = apart.select(F.col("left_set_key").alias("a"), F.col("set_key").alias("b")).distinct()
+    apart = apart.where(may_link("left", "right")).select(F.col("left_set_key").alias("a"), F.col("right_set_key").alias("b")).distinct()
     late = stored(_verified(by_id(apart), docs), "near_duplicates")
     if not late.isEmpty():
         groups = _groups(groups.select(F.col("component").alias("src"), F.col("vertex").alias("dst")).unionByName(late))
