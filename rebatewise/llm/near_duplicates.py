@@ -49,6 +49,7 @@ SIMILARITY = 75
 BAND_RATIO = 8
 FREQUENT_SHINGLES = 1_000_000
 PARITY_WORDS = 8
+OWN_PARTS = 4
 
 
 def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -180,6 +181,10 @@ def _signature_rows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The (src, dst) of ``pairs`` whose texts link."""
+    # Written first, so that Spark knows their size when it plans the joins and moves no text that has no partner.
+    pairs = stored(pairs, "near_duplicates")
+    paired = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    docs = docs.join(paired, "doc_id", "left_semi")
     text = docs.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
     other = docs.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
 
@@ -208,14 +213,18 @@ def _links(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _own_shingles(texts: DataFrame) -> DataFrame:
-    """(own_key, own): how many shingles each set of ``texts`` shares with none of the others."""
+    """(own_key, own): how many shingles, at least, each set of ``texts`` shares with none of the others.
+
+    Only shingles in one of ``OWN_PARTS`` parts of the hash range are counted: a lower bound is enough to rule a link out.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raw, ends in slices(batch.column(0)):
                 hashes, first = shingle_sets(raw, ends)
                 keys = np.repeat(_text_keys(hashes, first), np.diff(first))
-                yield pa.RecordBatch.from_arrays([as_long(keys), as_long(hashes)], ["set_key", "shingle"])
+                counted = hashes % np.uint64(OWN_PARTS) == 0
+                yield pa.RecordBatch.from_arrays([as_long(keys[counted]), as_long(hashes[counted])], ["set_key", "shingle"])
 
     rows = texts.mapInArrow(explode, "set_key long, shingle long")
     alone = rows.groupBy("shingle").agg(F.min("set_key").alias("own_key"), F.max("set_key").alias("last"))
@@ -239,6 +248,16 @@ def parities(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return words, start
 
 
+def short_parity(parity: Column) -> Column:
+    """``parity`` folded to ``PARITY_WORDS`` words, which still differ in no more bits than the sets in shingles."""
+
+    def fold(_: Column, i: Column) -> Column:
+        every = F.filter(parity, lambda _, j: j % PARITY_WORDS == i)
+        return F.aggregate(every, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+    return F.transform(F.slice(parity, 1, PARITY_WORDS), fold)
+
+
 def differing_bits(a: Column, b: Column) -> Column:
     """In how many bits two parities differ; one of double length is folded first."""
 
@@ -309,7 +328,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Two sets can differ in (size + other size) * (100 - S) / (100 + S) shingles; their own ones are among these.
     room = (100 - SIMILARITY) * F.col("size") - (100 + SIMILARITY) * F.coalesce("own", F.lit(0))
     open_sets = open_sets.join(own, open_sets["set_key"] == own["own_key"], "left").withColumn("room", room)
-    parity = sets.select(F.col("set_key").alias("parity_key"), "parity")
+    # The short form is compared for every pair in a segment, the full one for each remaining pair once.
+    parity = sets.select(F.col("set_key").alias("parity_key"), short_parity(F.col("parity")).alias("parity"))
     open_sets = stored(open_sets.join(parity, open_sets["set_key"] == parity["parity_key"]), "near_duplicates")
     # Of two sets that may link, at least one has room left by itself.
     columns = ("set_key", "component", "size", "room", "parity")
