@@ -35,6 +35,13 @@ from rebatewise.sources.storage import work_dir
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 32_768
 ROUNDS = 6
+# Large pages let the compression find text that repeats across documents.
+PACKED_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+    "parquet.page.size": str(16 << 20),
+    "parquet.page.row.count.limit": "1000000",
+}
 
 
 def permuted(index: np.ndarray, size: int, key: int, inverse: bool = False) -> np.ndarray:
@@ -106,7 +113,7 @@ def write_in_training_order(
     """
     spark = docs.sparkSession
     # Slots depend on how many sequences there are, so the tokens are written once before they are dealt out.
-    packed_sequences(docs, path, length).write.option("compression", "zstd").parquet(os.path.join(folder, "packed"))
+    packed_sequences(docs, path, length).write.options(**PACKED_OPTIONS).parquet(os.path.join(folder, "packed"))
     packed = spark.read.parquet(os.path.join(folder, "packed"))
     counts = sorted(tuple(r) for r in packed.groupBy("task").count().collect())
     before = np.concatenate([[0], np.cumsum([n for _, n in counts])]).tolist()
