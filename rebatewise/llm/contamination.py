@@ -1,10 +1,15 @@
 """Documents that hold passages of benchmark items, exact or edited.
 
-Every item is looked up by its rare word trigrams: trigrams are ranked by how
-many documents contain them, and the rarer half of each item's own trigrams
-are its seeds, however common the item has become in the corpus.  Around the
-places where seeds occur, Smith-Waterman alignment scores the document's words
-against the item's, so replaced, dropped and inserted words cost little.
+A document holds an item when the best Smith-Waterman alignment of their words
+reaches ``MIN_SCORE`` of a full copy's score and that of ``LEAST_WORDS`` words in
+a row, so replaced, dropped and inserted words cost little.
+
+Alignments are only computed where they can reach that score.  Of two matched
+words that follow each other in an alignment, call them close if one word at
+most lies between them on either side.  An alignment of score s has so few errors
+that its close pairs, counted twice if nothing lies between, number s - 2 at
+least.  Pairs that many items share are not looked up; what they could add is
+taken off that number, so no passage is lost by it.
 
 Items are searched in blocks of bounded size, each against all documents, so
 any number of items works.  Items of fewer than three words cannot be told
@@ -23,44 +28,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.llm.hashing import grams, slices, words
+from rebatewise.llm.hashing import SLICE_BYTES, mix, slices, words
 from rebatewise.llm.tables import read
 
-SEED_WORDS = 3
+LEAST_WORDS = 3
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_CHARS = 20_000_000
 
 
+def pairs(word: np.ndarray, first: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, index of the first word) of every two words of a row that stand ``step`` apart."""
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.flatnonzero(rows[:-step] == rows[step:])
+    return mix(mix(word[at]) + word[at + step]), at
+
+
 class Items:
-    """A block of benchmark items: their word hashes, and every trigram with the places where it occurs."""
+    """A block of benchmark items: their word hashes, and the close word pairs by which copies are found."""
 
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = [item for item, _ in rows]
-        self.words, seeds, owners, offsets = [], [], [], []
+        self.words, seeds, owners, weights = [], [], [], []
         for k, (_, text) in enumerate(rows):
             (_, raw, ends), = slices(pa.array([text], pa.string()))
             word, first = words(raw, ends)
-            hashes, _, at = grams(word, first, SEED_WORDS)
             self.words.append(word)
-            seeds.append(hashes)
-            owners.append(np.full(len(at), k))
-            offsets.append(at)
-        seeds = np.concatenate(seeds)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners, self.offsets = seeds[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
-
-    def rarest(self, documents: dict[int, int]) -> Items:
-        """The same items with the rarer half of each one's trigrams, given how many documents hold each."""
-        counts = np.array([documents.get(s, 0) for s in self.seeds.tolist()], np.int64)
-        order = np.lexsort((self.seeds, counts, self.owners))
-        sizes = np.bincount(self.owners, minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = np.sort(order[2 * rank < sizes[self.owners[order]] + 1])
-        half = object.__new__(Items)
-        half.ids, half.words = self.ids, self.words
-        half.seeds, half.owners, half.offsets = self.seeds[kept], self.owners[kept], self.offsets[kept]
-        return half
+            for step in (1, 2) if len(word) >= LEAST_WORDS else ():
+                hashes, _ = pairs(word, first, step)
+                seeds.append(hashes)
+                owners.append(np.full(len(hashes), k))
+                weights.append(np.full(len(hashes), 3 - step))
+        size = np.array([len(w) for w in self.words])
+        least = np.maximum(np.ceil(MATCH * MIN_SCORE * size).astype(np.int64), MATCH * LEAST_WORDS)
+        # Words of text that an alignment of the least score can span.
+        self.reach = np.maximum(3 * size - least, LEAST_WORDS)
+        self.need = least - 2
+        self._keep_rare(*(np.concatenate([np.zeros(0, t), *x]) for x, t in ((seeds, np.uint64), (owners, np.int64), (weights, np.int64))))
+
+    def _keep_rare(self, seeds: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> None:
+        """Keep each item's pairs once, without the most shared ones, which make up half of ``need`` at most."""
+        order = np.lexsort((seeds, owners))
+        seeds, owners, weights = seeds[order], owners[order], weights[order]
+        new = np.ones(len(seeds), bool)
+        new[1:] = (seeds[1:] != seeds[:-1]) | (owners[1:] != owners[:-1])
+        starts = np.flatnonzero(new)
+        if len(starts):
+            total, most = np.add.reduceat(weights, starts), np.maximum.reduceat(weights, starts)
+            seeds, owners = seeds[starts], owners[starts]
+            _, kind, shared = np.unique(seeds, return_inverse=True, return_counts=True)
+            order = np.lexsort((seeds, -shared[kind], owners))
+            running = np.cumsum(total[order])
+            before = np.searchsorted(owners, owners)
+            running -= np.concatenate([[0], running])[before]
+            left_out = running <= self.need[owners] // 2
+            self.need = self.need - np.bincount(owners, total[order] * left_out, len(self.ids)).astype(np.int64)
+            kept = order[~left_out]
+            kept = kept[np.argsort(seeds[kept], kind="stable")]
+            seeds, owners, weights = seeds[kept], owners[kept], most[kept]
+        self.seeds, self.owners, self.weights = seeds, owners, weights
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index into ``hashes``, index into ``seeds``) of every seed that occurs."""
@@ -95,26 +121,32 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
 
 
 def _passages(items: Items, word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(row, item, start, end) of the stretches of words in which seeds of one item occur."""
-    hashes, rows, at = grams(word, first, SEED_WORDS)
-    place, seed = items.hits(hashes)
-    owner, row, where = items.owners[seed], rows[place], at[place]
-    length = np.array([len(w) for w in items.words])[owner]
-    begin = where - items.offsets[seed]
-    order = np.lexsort((begin, owner, row))
-    row, owner, begin, length = row[order], owner[order], begin[order], length[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > length[1:])
-    starts = np.flatnonzero(new)
-    for s, e in zip(starts, [*starts[1:], len(row)]):
-        slack = length[s] // 4 + 2
-        low, high = max(begin[s] - slack, first[row[s]]), min(begin[e - 1] + length[s] + slack, first[row[s] + 1])
-        yield int(row[s]), int(owner[s]), int(low), int(high)
+    """(row, item, start, end) of stretches of words that together hold every alignment of sufficient score."""
+    owners, places, weights = [], [], []
+    for step in (1, 2):
+        hashes, at = pairs(word, first, step)
+        place, seed = items.hits(hashes)
+        owners.append(items.owners[seed])
+        places.append(at[place])
+        weights.append(np.minimum(items.weights[seed], 3 - step))
+    owner, at, weight = map(np.concatenate, (owners, places, weights))
+    key = owner * (len(word) + 1) + at
+    order = np.argsort(key)
+    key, owner, at = key[order], owner[order], at[order]
+    total = np.concatenate([[0], np.cumsum(weight[order])])
+    row, reach = np.searchsorted(first, at, "right") - 1, items.reach[owner]
+    stop = np.searchsorted(key, key - at + np.minimum(at + reach, first[row + 1]))
+    enough = total[stop] - total[:-1] >= items.need[owner]
+    # An alignment starts and ends within reach of its first close pair, so in the pair's block or a neighbour.
+    for r, k, block in np.unique(np.stack([row, owner, at // reach])[:, enough], axis=1).T.tolist():
+        size = int(items.reach[k])
+        yield r, k, max((block - 1) * size, int(first[r])), min((block + 2) * size, int(first[r + 1]))
 
 
 def _scored(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-    """(row, item, score) of every stretch that reaches ``MIN_SCORE``."""
-    for base, raw, ends in slices(texts):
+    """(row, item, score) of every stretch that reaches the least score."""
+    # The more items, the more pairs are found in a text: shorter slices bound the memory.
+    for base, raw, ends in slices(texts, SLICE_BYTES // (1 + len(items.ids) // 1000)):
         word, first = words(raw, ends)
         found = sorted(_passages(items, word, first), key=lambda p: p[3] - p[2])
         while found:
@@ -122,29 +154,7 @@ def _scored(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
             count = max(1, 200_000 // (found[-1][3] - found[-1][2]))
             group, found = found[-count:], found[:-count]
             scores = align([word[p[2] : p[3]] for p in group], [items.words[p[1]] for p in group])
-            yield from ((base + p[0], p[1], float(s)) for p, s in zip(group, scores) if s >= MIN_SCORE)
-
-
-def _documents_per_seed(docs: DataFrame, items: Items) -> dict[int, int]:
-    """How many documents hold each trigram of ``items``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unique(items.seeds)
-        total = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for _, raw, ends in slices(batch.column(0)):
-                hashes, rows, _ = grams(*words(raw, ends), SEED_WORDS)
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                held = known[place] == hashes
-                pairs = np.unique(rows[held] * len(known) + place[held])
-                total += np.bincount(pairs % len(known), minlength=len(known))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[some].view(np.int64)), pa.array(total[some])], ["seed", "n"])
-
-    if not len(items.seeds):
-        return {}
-    rows = docs.select("text").mapInArrow(counted, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect()
-    return {seed % 2**64: n for seed, n in rows}
+            yield from ((base + p[0], p[1], float(s)) for p, s in zip(group, scores) if s >= max(MIN_SCORE, LEAST_WORDS / len(items.words[p[1]])))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -161,13 +171,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, items: Items) -> DataFrame:
-    seeds = items.rarest(_documents_per_seed(docs, items))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, owners, scores = zip(*found) if (found := list(_scored(seeds, batch.column(1)))) else ((), (), ())
+            rows, owners, scores = zip(*found) if (found := list(_scored(items, batch.column(1)))) else ((), (), ())
             ids = batch.column(0).take(pa.array(rows, pa.int64())).cast(pa.int64())
-            matched = pa.array([seeds.ids[k] for k in owners], pa.int64())
+            matched = pa.array([items.ids[k] for k in owners], pa.int64())
             yield pa.RecordBatch.from_arrays([ids, matched, pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
 
     return docs.mapInArrow(search, "doc_id long, item_id long, score double")
