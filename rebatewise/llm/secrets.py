@@ -2,7 +2,9 @@
 
 Random strings need far more tokens than language of the same length.  Every
 unbroken run that mixes letters and digits is encoded with a byte-level BPE
-vocabulary, and a low number of characters per token marks it as random.
+vocabulary, and a low number of characters per token marks it as random.  If
+readable text in the run hides that, the stretch of tokens with the fewest
+characters each is judged by itself, out to the next separators.
 Digests of known lengths, UUIDs, plain numbers and plain words are no secrets
 to this test; what the fixed formats match stays reported.
 
@@ -16,6 +18,7 @@ import base64
 import functools
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,9 @@ from rebatewise.llm.tables import read, tokenizer_path
 
 KINDS = ("assign", "access", "hex", "random")
 CHARS_PER_TOKEN = 1.9
+LEAST_CHARS = 16
+# Characters in excess of CHARS_PER_TOKEN after which a stretch has ended in readable text.
+READABLE = 6
 MASK = "[secret]"
 
 _ASSIGN = re.compile(
@@ -34,8 +40,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_SEPARATORS = "+/_=-"
 # Known digests (MD5, SHA-1, SHA-2 in hexadecimal) and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+_KNOWN_PART = re.compile(f"(?<![A-Za-z0-9]){_KNOWN.pattern}(?![A-Za-z0-9])")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -68,10 +76,51 @@ def looks_random(string: str, path: str) -> bool:
     return len(string) < CHARS_PER_TOKEN * len(encoding(path).encode_ordinary(string))
 
 
+def _dense_stretches(ends: list[int]) -> Iterator[tuple[int, int]]:
+    """(start, end) of stretches with few characters per token, given where each token ends."""
+    excess = [CHARS_PER_TOKEN * k - end for k, end in enumerate(ends)]
+    low = high = 0
+    for k, value in enumerate(excess):
+        if value < max(excess[low], excess[high] - READABLE):
+            if low < high:
+                yield ends[low], ends[high]
+            low = high = k
+        elif value > excess[high]:
+            high = k
+    if low < high:
+        yield ends[low], ends[high]
+
+
+def random_parts(string: str, path: str) -> list[tuple[int, int]]:
+    """(start, end) of what looks random in ``string``: all of it, or parts that readable text is joined to."""
+    if looks_random(string, path):
+        return [(0, len(string))]
+    if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
+        return []
+    found, left = [], 0
+    for stop, after in [*(m.span() for m in _KNOWN_PART.finditer(string)), (len(string), 0)]:
+        tokens = encoding(path).decode_tokens_bytes(encoding(path).encode_ordinary(string[left:stop]))
+        for start, end in _dense_stretches([*accumulate(map(len, tokens), initial=left)]):
+            inner = string[start:end].lstrip(_SEPARATORS)
+            start = end - len(inner)
+            # Letters of a secret that happen to form a long token at its edge belong to it.
+            while inner and start > left and string[start - 1] not in _SEPARATORS:
+                start -= 1
+            while inner and end < stop and string[end - 1] not in _SEPARATORS and string[end] not in _SEPARATORS:
+                end += 1
+            if any(len(part) >= LEAST_CHARS and looks_random(part, path) for part in (inner, string[start:end])):
+                found.append((start, end))
+                left = end
+        left = after
+    return found
+
+
 def random_strings(text: str, known: list[Span], path: str) -> list[Span]:
-    """Runs that look random and overlap none of ``known``."""
-    runs = (m for m in _RUN.finditer(text) if looks_random(m[0], path))
-    return [("random", *m.span()) for m in runs if not overlaps(*m.span(), known)]
+    """Runs and parts of runs that look random and overlap none of ``known``."""
+    found = []
+    for m in _RUN.finditer(text):
+        found += [("random", m.start() + s, m.start() + e) for s, e in random_parts(m[0], path)]
+    return [s for s in found if not overlaps(*s[1:], known)]
 
 
 def secret_spans(path: str):
