@@ -21,18 +21,18 @@ from rebatewise.session import configure
 
 
 def run_values(job, settings: list[str]) -> dict:
-    """The keyword arguments of ``job`` from ``name=value`` texts, typed like the job's defaults."""
-    defaults = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
-    values = {name: dt.date.today() for name, default in defaults.items() if name == "as_of" and isinstance(default, dt.date)}
+    """The keyword arguments of ``job`` from ``name=value`` texts, typed like the job's parameters."""
+    given = {name: p for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
+    values = {name: dt.date.today() for name in given if name == "as_of"}
     for setting in settings:
         name, _, text = setting.partition("=")
-        if name not in defaults:
-            raise SystemExit(f"the job has no run value {name!r}; it has: {', '.join(defaults) or 'none'}")
-        default = defaults[name]
-        if isinstance(default, dt.date):
+        if name not in given:
+            raise SystemExit(f"the job has no run value {name!r}; it has: {', '.join(given) or 'none'}")
+        kind = str(given[name].annotation)  # such as "dt.date | None"
+        if "date" in kind:
             values[name] = dt.date.fromisoformat(text)
         else:
-            values[name] = type(default)(text) if isinstance(default, (int, float)) else text
+            values[name] = int(text) if "int" in kind else float(text) if "float" in kind else text
     return values
 
 

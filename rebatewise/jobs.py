@@ -7,10 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rebatewise.plans import catalog, ingest, maintained, models, ocr, productivity, rebates, reviews, workload
+from rebatewise.plans import catalog, history, ingest, maintained, models, ocr, productivity, purchases, rebates, refresh, reviews, workload
 from rebatewise.streaming import jobs as streaming
 
-MODULES = (catalog, ingest, maintained, models, ocr, productivity, rebates, reviews, workload, streaming)
+MODULES = (
+    catalog, history, ingest, maintained, models, ocr, productivity, purchases, rebates, refresh, reviews, workload, streaming
+)
 
 
 def _is_job(module, name: str, member) -> bool:

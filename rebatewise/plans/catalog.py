@@ -55,6 +55,8 @@ UPLOAD_COLUMNS = [
     "image_urls",
 ]
 
+UPLOAD_ORDER = ["brand", "manufacturer_part_number"]
+
 ALL_BRANDS_COLUMNS = [
     "brand_key",
     "uuid",
@@ -404,7 +406,7 @@ def product_catalog_upload(spark: SparkSession, tables_dir: str, brand: str = DE
         read_table(spark, tables_dir, "product_catalog"),
         brand,
     )
-    return built.select(*UPLOAD_COLUMNS).orderBy("brand", "manufacturer_part_number")
+    return built.select(*UPLOAD_COLUMNS).orderBy(*UPLOAD_ORDER)
 
 
 def catalog_build_all_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,3 +491,38 @@ def product_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
         read_table(spark, tables_dir, "product_catalog"),
     )
 
+
+# ---------------------------------------------------------------- missing UPCs
+
+
+def upc_backfill(catalog: DataFrame, scrape: DataFrame, vendor: DataFrame) -> DataFrame:
+    """UPCs for catalog products that lack one, from vendor products linked to a scraped product of the same model.
+
+    A UPC is proposed only where all candidates agree.  Candidates are reduced to one row per model and UPC before they
+    meet the catalog, so repeated scrape rows change nothing.
+    """
+    upc = digit_key_unpadded("upc")
+    linked = link_feeds(distinct_scrape(scrape), vendor, same_brand=False)
+    offers = linked.select(text_key("model").alias("key"), digit_key_unpadded("vendor_upc").alias("offered"), "vendor_product_id")
+    offers = offers.where(present("key") & present("offered")).groupBy("key", "offered").agg(F.min("vendor_product_id").alias("_vendor"))
+    lacking = catalog_model_keys(catalog.where(upc == "")).select("product_uuid", "key").distinct()
+    found = lacking.join(offers, "key").groupBy("product_uuid").agg(
+        F.count_distinct("offered").alias("candidate_upcs"), F.min("offered").alias("_upc"), F.min("_vendor").alias("_vendor")
+    )
+    agreed = F.col("candidate_upcs") == 1
+    found = found.select(
+        "product_uuid", "candidate_upcs", F.when(agreed, F.col("_upc")).alias("upc_key"), F.when(agreed, F.col("_vendor")).alias("vendor_product_id")
+    )
+    known = catalog.select(upc.alias("_known")).distinct()
+    checked = found.join(known, F.col("upc_key") == F.col("_known"), "left")
+    taken = F.when(F.col("upc_key").isNotNull(), F.col("_known").isNotNull())
+    return checked.select(*found.columns, taken.alias("already_in_catalog"))
+
+
+def catalog_upc_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UPCs for existing catalog products that lack one, taken from scraped and vendor products of the same model."""
+    return upc_backfill(
+        read_table(spark, tables_dir, "product_catalog"),
+        read_table(spark, tables_dir, "website_products_scrape"),
+        read_table(spark, tables_dir, "vendor_products"),
+    )

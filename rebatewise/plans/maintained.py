@@ -1,74 +1,23 @@
-"""Tables maintained by merging batches: current versions and the enriched rebate table.
-
-State lives under one root folder as numbered versions.  Every write goes to a
-new folder; a version's commit marker, written last and never replaced, lists
-the batch ids applied so far and the folder of each table.  Readers only follow
-committed markers, and nothing is overwritten or deleted.  So:
-
-* a run stopped before its commit leaves only an unused folder behind, and
-  re-running the batch writes the version again;
-* re-applying a batch id that is already committed changes nothing;
-* the current-version merge is a pure function of all rows seen, so the result
-  does not depend on how the input was split into batches or their order.
+"""Tables maintained by merging batches: current versions, the enriched rebate table and upload builds.
+
+Each table is a function of all rows seen, so the result does not depend on
+how the input was split into batches or on their order, and a batch that is
+already in the table changes nothing.  ``sources.versions`` keeps the tables, so
+a run can stop at any point and be repeated.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from rebatewise.functions.keys import guid_key
 from rebatewise.operators.versions import merge_current, newest_first
 from rebatewise.plans.catalog import DEFAULT_BRAND, UPLOAD_COLUMNS, build_catalog
-from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich
-from rebatewise.sources.files import fresh, list_names
+from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich_links, rebate_links
 from rebatewise.sources.storage import work_dir
 from rebatewise.sources.tables import SCHEMAS, read_table
-
-COMMITS = "_commits"
-COMMIT_SCHEMA = "version INT, batches ARRAY<STRING>, tables MAP<STRING, STRING>, rows ARRAY<STRING>"
-
-
-class VersionStore:
-    """Numbered, committed versions of one or more tables under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def latest(self) -> tuple[int, dict]:
-        """(latest committed version, its record); (0, empty record) when nothing is committed."""
-        versions = sorted(n for n in list_names(self.spark, os.path.join(self.root, COMMITS)) if n.startswith("v="))
-        if not versions:
-            return 0, {"batches": [], "tables": {}, "rows": []}
-        row = self.spark.read.schema(COMMIT_SCHEMA).json(os.path.join(self.root, COMMITS, versions[-1])).first()
-        return int(versions[-1][2:]), {
-            "batches": list(row["batches"] or []),
-            "tables": dict(row["tables"] or {}),
-            "rows": list(row["rows"] or []),
-        }
-
-    def read(self, record: dict, table: str, schema: StructType | None = None) -> DataFrame | None:
-        path = record["tables"].get(table)
-        if path is None:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
-
-    def write(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` to a new folder of ``table`` and return the folder."""
-        path = os.path.join(self.root, table, fresh("v"))
-        df.write.parquet(path)
-        return path
-
-    def commit(self, version: int, batches: list[str], tables: dict[str, str], rows: list[str] | None = None) -> dict:
-        record = {"batches": batches, "tables": tables, "rows": rows or []}
-        marker = self.spark.createDataFrame([(version, batches, tables, record["rows"])], COMMIT_SCHEMA)
-        marker.coalesce(1).write.json(os.path.join(self.root, COMMITS, f"v={version:08d}"))
-        return record
-
+from rebatewise.sources.versions import Version, VersionStore, buckets_with
 
 # ---------------------------------------------------------------- current versions
 
@@ -84,14 +33,13 @@ def upsert_current(
 ) -> DataFrame:
     """Merge ``batch`` into the current-version table at ``root``; returns the current table."""
     store = VersionStore(spark, root)
-    version, record = store.latest()
-    schema = batch.schema
-    if batch_id in record["batches"]:
-        return store.read(record, table, schema)
-    merged = merge_current(store.read(record, table, schema), batch, keys, order)
-    path = store.write(table, merged)
-    new = store.commit(version + 1, record["batches"] + [batch_id], {**record["tables"], table: path})
-    return store.read(new, table, schema)
+    version = store.latest()
+    if batch_id not in version.batches:
+        bucket = version.bucket_of(keys[0])
+        touched = buckets_with(batch.select(bucket))
+        merged = merge_current(store.read(version, table, batch.schema, touched), batch, keys, order)
+        version = store.commit(version, batch_id, {table: store.write_buckets(version, table, merged, bucket, touched)})
+    return store.read(version, table, batch.schema)
 
 
 def upsert_rebates(spark: SparkSession, root: str, batch_id: str, batch: DataFrame) -> DataFrame:
@@ -136,9 +84,12 @@ INCREMENTAL_COLUMNS = [
     "days_between_created_and_submitted",
 ]
 
-_REBATE_ROWS = "rebate_rows"
-_ITEMS = "line_items"
-_ENRICHED = "enriched"
+_LINKS, _ITEMS, _MATCHES, _SUPPLIERS, _ENRICHED = "links", "line_items", "matches", "suppliers", "enriched"
+_ENRICHED_SCHEMA = (
+    "rebate_id BIGINT, supplier_line_item_id BIGINT, external_line_item_guid STRING, rebate_status_label STRING, "
+    "supplier_name STRING, global_product_catalog_id STRING, line_item_synced_at TIMESTAMP_NTZ, "
+    "days_between_created_and_submitted INT"
+)
 
 
 def apply_enrichment_batch(
@@ -147,83 +98,70 @@ def apply_enrichment_batch(
     batch_id: str,
     rebates_batch: DataFrame,
     items_batch: DataFrame,
-    matches: DataFrame,
-    suppliers: DataFrame,
+    matches_batch: DataFrame,
+    suppliers_batch: DataFrame,
 ) -> DataFrame:
-    """Fold one batch of rebate rows and line item versions into the enriched rebate table.
+    """Fold new rebate rows, line item versions, product matches and supplier names into the enriched rebate table.
 
-    Only the affected rows are recomputed: the new batch's rebate rows, and the
-    link rows of earlier rebates whose line item got a newer version.  Every
-    stored rebate row is kept (versions and copies), as in ``rebates.enrich``.
+    Any of the four may be empty, and rows may arrive before or after those they belong to.  Rebate links, line items
+    and enriched rows share buckets by line item.  A batch recomputes the buckets that hold its links or line items,
+    line items that its product matches name, or links to its suppliers.  Every stored rebate row is kept
+    (versions and copies), as in ``rebates.enrich``.
     """
     store = VersionStore(spark, root)
-    version, record = store.latest()
-    items_schema = StructType.fromDDL(SCHEMAS["rebate_supplier_line_items"])
-    if batch_id in record["batches"]:
-        return store.read(record, _ENRICHED).select(*INCREMENTAL_COLUMNS)
-
-    # Rebate rows are stored once per batch and never rewritten.
-    rows = rebates_batch.select(*REBATE_COLUMNS).withColumn(
-        "_rid", F.concat_ws(":", F.lit(batch_id), F.monotonically_increasing_id().cast("string"))
+    old = store.latest()
+    if batch_id in old.batches:
+        return store.read(old, _ENRICHED, _ENRICHED_SCHEMA)
+
+    # A link without a line item goes by its rebate.
+    place = old.bucket_of(F.coalesce("supplier_line_item_id", "rebate_id"))
+    by_match = old.bucket_of(guid_key("line_item_guid"))
+    links, items = rebate_links(rebates_batch), items_batch.select(*LINE_ITEM_COLUMNS)
+    old_links = store.read(old, _LINKS, links.schema)
+    old_items = store.read(old, _ITEMS, SCHEMAS["rebate_supplier_line_items"])
+    matched = old_items.join(
+        matches_batch.select(guid_key("line_item_guid").alias("_guid")), guid_key("external_line_item_guid") == F.col("_guid"), "left_semi"
     )
-    rows_path = store.write(_REBATE_ROWS, rows)
-    batch_rows = spark.read.parquet(rows_path)
-
-    old_items = store.read(record, _ITEMS, items_schema)
+    renamed = old_links.join(suppliers_batch.select("supplier_id"), "supplier_id", "left_semi")
+    item_place = old.bucket_of("supplier_line_item_id")
+    touched = buckets_with(links.select(place), items.select(item_place), matched.select(item_place), renamed.select(place))
+
+    # Product matches and supplier names only grow; their own buckets are rewritten where the batch adds to them.
+    match_buckets = buckets_with(matches_batch.select(by_match))
+    grown_matches = store.read(old, _MATCHES, SCHEMAS["product_match_line_items"], match_buckets).unionByName(matches_batch)
+    names = store.read(old, _SUPPLIERS, SCHEMAS["rebate_suppliers"]).unionByName(suppliers_batch)
+    grown_links = store.read(old, _LINKS, links.schema, touched).unionByName(links)
     keys = ["supplier_line_item_id"]
-    order = newest_first("synced_at", LINE_ITEM_COLUMNS, keys)
-    items_path = store.write(_ITEMS, merge_current(old_items, items_batch.select(*LINE_ITEM_COLUMNS), keys, order))
-    new_items = spark.read.schema(items_schema).parquet(items_path)
-    if old_items is None:
-        changed = new_items.select("supplier_line_item_id")
-    else:
-        changed = new_items.join(old_items, [new_items[c].eqNullSafe(old_items[c]) for c in LINE_ITEM_COLUMNS], "left_anti")
-        changed = changed.select("supplier_line_item_id")
-
-    enriched_rows = []
-    old_target = store.read(record, _ENRICHED)
-    if old_target is not None:
-        enriched_rows.append(old_target.join(changed, "supplier_line_item_id", "left_anti"))
-        prior = spark.read.parquet(*record["rows"]).select(*REBATE_COLUMNS, "_rid")
-        touched_ids = (
-            prior.select("_rid", F.explode("supplier_line_item_ids").alias("supplier_line_item_id"))
-            .join(changed, "supplier_line_item_id", "left_semi")
-            .select("_rid")
-            .distinct()
-        )
-        touched = prior.join(touched_ids, "_rid", "left_semi")
-        redo = _enrich_rows(touched, new_items, matches, suppliers).join(changed, "supplier_line_item_id", "left_semi")
-        enriched_rows.append(redo)
-    enriched_rows.append(_enrich_rows(batch_rows.select(*REBATE_COLUMNS, "_rid"), new_items, matches, suppliers))
-    target = enriched_rows[0]
-    for part in enriched_rows[1:]:
-        target = target.unionByName(part)
-    target_path = store.write(_ENRICHED, target)
-    new = store.commit(
-        version + 1,
-        record["batches"] + [batch_id],
-        {**record["tables"], _ITEMS: items_path, _ENRICHED: target_path},
-        record["rows"] + [rows_path],
+    merged = merge_current(
+        store.read(old, _ITEMS, SCHEMAS["rebate_supplier_line_items"], touched), items, keys, newest_first("synced_at", LINE_ITEM_COLUMNS, keys)
     )
-    return store.read(new, _ENRICHED).select(*INCREMENTAL_COLUMNS)
-
-
-def _enrich_rows(rows: DataFrame, items: DataFrame, matches: DataFrame, suppliers: DataFrame) -> DataFrame:
-    out = enrich(rows, items, matches, suppliers)
-    return out.select(*INCREMENTAL_COLUMNS)
+    written = {
+        _LINKS: store.write_buckets(old, _LINKS, grown_links, place, touched),
+        _ITEMS: store.write_buckets(old, _ITEMS, merged, item_place, touched),
+        _MATCHES: store.write_buckets(old, _MATCHES, grown_matches, by_match, match_buckets),
+        _SUPPLIERS: store.write(_SUPPLIERS, names),
+    }
+    now = Version(tables=written)
+    enriched = enrich_links(
+        store.read(now, _LINKS, links.schema, touched),
+        store.read(now, _ITEMS, SCHEMAS["rebate_supplier_line_items"], touched),
+        store.read(now, _MATCHES, SCHEMAS["product_match_line_items"]),
+        store.read(now, _SUPPLIERS, SCHEMAS["rebate_suppliers"]),
+    ).select(*INCREMENTAL_COLUMNS)
+    written[_ENRICHED] = store.write_buckets(old, _ENRICHED, enriched, place, touched)
+    return store.read(store.commit(old, batch_id, written), _ENRICHED, _ENRICHED_SCHEMA)
 
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched rebate table of the latest committed version."""
     store = VersionStore(spark, root)
-    _, record = store.latest()
-    return store.read(record, _ENRICHED).select(*INCREMENTAL_COLUMNS)
+    return store.read(store.latest(), _ENRICHED, _ENRICHED_SCHEMA)
 
 
 def rebate_enrichment_incremental(
     spark: SparkSession, tables_dir: str, root: str | None = None, batch_id: str = "full"
 ) -> DataFrame:
-    """Fold the rebate and line item tables, as one batch, into the maintained enriched table."""
+    """Fold the rebate, line item, match and supplier tables, as one batch, into the maintained enriched table."""
     root = root or work_dir(spark, "rebate_enrichment_incremental")
     return apply_enrichment_batch(
         spark,
@@ -279,15 +217,13 @@ def catalog_upload_changes(
     """Build the brand's upload, keep it as the next version under ``root`` and list changes since the last one."""
     root = root or work_dir(spark, "catalog_upload_changes")
     store = VersionStore(spark, root)
-    version, record = store.latest()
-    previous = store.read(record, _UPLOAD)
+    old = store.latest()
     build = build_catalog(
         read_table(spark, tables_dir, "website_products_scrape"),
         read_table(spark, tables_dir, "vendor_products"),
         read_table(spark, tables_dir, "product_catalog"),
         brand,
     ).select(*UPLOAD_COLUMNS)
-    path = store.write(_UPLOAD, build)
-    store.commit(version + 1, record["batches"] + [f"build-{version + 1}"], {**record["tables"], _UPLOAD: path})
-    return upload_changes(spark.read.parquet(path), previous)
-
+    previous = store.read(old, _UPLOAD, build.schema) if old.number else None
+    new = store.commit(old, f"build-{old.number + 1}", {_UPLOAD: store.write(_UPLOAD, build)})
+    return upload_changes(store.read(new, _UPLOAD, build.schema), previous)

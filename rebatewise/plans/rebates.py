@@ -19,6 +19,7 @@ from rebatewise.functions.links import line_item_url, rebate_url
 from rebatewise.operators.joins import join_normalized, left_join_spread
 from rebatewise.operators.order import sort_small
 from rebatewise.operators.pivots import count_matrix
+from rebatewise.operators.ranking import number_within
 from rebatewise.operators.versions import latest_per_key, newest_first
 from rebatewise.sources.tables import read_table
 
@@ -34,6 +35,7 @@ REBATE_COLUMNS = [
     "currency",
     "supplier_line_item_ids",
 ]
+_BASE_COLUMNS = [c for c in REBATE_COLUMNS if c != "supplier_line_item_ids"]
 LINE_ITEM_COLUMNS = ["supplier_line_item_id", "external_line_item_guid", "external_line_item_id", "tenant_id", "synced_at"]
 
 
@@ -343,11 +345,16 @@ def enrich(rebates: DataFrame, items_current: DataFrame, matches: DataFrame, sup
     Nothing is deduplicated on purpose: several matches or supplier rows
     multiply a rebate row, and every stored version of a rebate is kept.
     """
-    base_cols = [c for c in REBATE_COLUMNS if c != "supplier_line_item_ids"]
-    links = rebates.select(
-        *base_cols,
-        F.posexplode_outer("supplier_line_item_ids").alias("_pos", "supplier_line_item_id"),
-    )
+    return enrich_links(rebate_links(rebates), items_current, matches, suppliers)
+
+
+def rebate_links(rebates: DataFrame) -> DataFrame:
+    """Every rebate row per element of its link list, or once when it has none."""
+    return rebates.select(*_BASE_COLUMNS, F.posexplode_outer("supplier_line_item_ids").alias("_pos", "supplier_line_item_id"))
+
+
+def enrich_links(links: DataFrame, items_current: DataFrame, matches: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``enrich`` from the rows of ``rebate_links``."""
     items = items_current.select(
         F.col("supplier_line_item_id").alias("_item_id"),
         "external_line_item_guid",
@@ -370,7 +377,7 @@ def enrich(rebates: DataFrame, items_current: DataFrame, matches: DataFrame, sup
     s = suppliers.select(F.col("supplier_id").alias("_sid"), "supplier_name")
     with_supplier = left_join_spread(with_matches, s, "supplier_id", "_sid", salt=salt)
     return with_supplier.select(
-        *base_cols,
+        *_BASE_COLUMNS,
         "supplier_line_item_id",
         "external_line_item_guid",
         "external_line_item_id",
@@ -522,3 +529,43 @@ def tenant_rebate_value_by_currency(spark: SparkSession, tables_dir: str) -> Dat
     """Current rebate amounts per tenant and currency by submission month, for finance reconciliation."""
     return value_by_currency(current_rebates(read_table(spark, tables_dir, "rebates")))
 
+
+# ---------------------------------------------------------------- claims on receipt lines
+
+DECLINED_CODE = 5
+
+
+def claims(rebates: DataFrame, line_items: DataFrame) -> DataFrame:
+    """The rebates that claim each receipt line: one row per ``guid_key`` and rebate, however often they are linked.
+
+    Both inputs are current versions.
+    """
+    links = rebates.select(
+        "rebate_id", "supplier_id", "status_enum", "created_on", F.explode("supplier_line_item_ids").alias("supplier_line_item_id")
+    )
+    keys = line_items.select("supplier_line_item_id", guid_key("external_line_item_guid").alias("guid_key"))
+    linked = links.join(keys.where(F.col("guid_key").isNotNull()), "supplier_line_item_id")
+    return linked.select("guid_key", "rebate_id", "supplier_id", "status_enum", "created_on").distinct()
+
+
+def competing_claims(rebates: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Claims on receipt lines that two or more rebates claim, numbered by creation; declined rebates claim nothing.
+
+    Claims are numbered by range, so a line that very many rebates claim is spread over many tasks.
+    """
+    open_rebates = rebates.where(F.col("status_enum").isNull() | (F.col("status_enum") != DECLINED_CODE))
+    all_claims = claims(open_rebates, line_items).where(F.col("guid_key") != "")
+    totals = all_claims.groupBy(F.col("guid_key").alias("_guid")).agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if(F.col("status_enum") == PAID_CODE).alias("paid_claims")
+    )
+    competing = all_claims.join(totals.where(F.col("claims") > 1), F.col("guid_key") == F.col("_guid"))
+    numbered = number_within(competing.drop("_guid"), "guid_key", [("created_on", "asc"), ("rebate_id", "asc")], name="claim_no")
+    return numbered.select("guid_key", "rebate_id", "supplier_id", "status_enum", "claims", "claim_no", "paid_claims")
+
+
+def duplicate_rebate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt lines claimed by more than one rebate, one row per claim."""
+    return competing_claims(
+        current_rebates(read_table(spark, tables_dir, "rebates")),
+        current_line_items(read_table(spark, tables_dir, "rebate_supplier_line_items")),
+    )

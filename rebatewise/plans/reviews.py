@@ -503,3 +503,43 @@ def monthly_distinct_items(review_events: DataFrame) -> DataFrame:
 def approx_reviewer_monthly_distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct line items touched per reviewer per month."""
     return monthly_distinct_items(events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- agreement between reviewers
+
+
+def reviewer_choices(review_events: DataFrame) -> DataFrame:
+    """Each reviewer's latest non-automatic choice for a line item; a NULL product means that none fits.
+
+    Attempts without a time come first, and of attempts at the same time the lowest product counts.  The latest
+    attempt does not depend on replays.
+    """
+    flat = flatten_attempts(review_events, "review_attempts", ["line_item_id"], fields=ATTEMPT_FIELDS)
+    kept = flat.where(F.col("reviewer_id").isNotNull() & (F.col("match_type") != "Automatic"))
+    order = [("reviewed_at", "desc"), ("matched_product_id", "asc")]
+    return first_within(kept, ["line_item_id", "reviewer_id"], order, ["matched_product_id"])
+
+
+def peer_agreement(choices: DataFrame) -> DataFrame:
+    """How often each reviewer chose the same product as the others who reviewed the same line item.
+
+    A reviewer meets all others of an item, and agrees with those counted under the same choice.  So totals per item and
+    choice are enough, and no pair of reviewers is built.
+    """
+    per_choice = choices.groupBy("line_item_id", "matched_product_id").agg(F.count(F.lit(1)).alias("_same"))
+    per_item = per_choice.groupBy("line_item_id").agg(F.sum("_same").alias("_all")).where(F.col("_all") > 1)
+    same = per_choice.select(F.col("line_item_id").alias("_item"), F.col("matched_product_id").alias("_product"), "_same")
+    met = choices.join(per_item, "line_item_id").join(
+        same, (F.col("line_item_id") == F.col("_item")) & F.col("matched_product_id").eqNullSafe(F.col("_product"))
+    )
+    totals = met.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("shared_items"),
+        F.sum(F.col("_all") - 1).alias("comparisons"),
+        F.sum(F.col("_same") - 1).alias("agreements"),
+    )
+    return totals.withColumn("agreement_rate", F.col("agreements") / F.col("comparisons"))
+
+
+def reviewer_peer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of comparisons with other reviewers of the same line item in which a reviewer chose the same product."""
+    return peer_agreement(reviewer_choices(events(spark, tables_dir)))

@@ -232,3 +232,82 @@ def review_backlog_forecast(
 ) -> DataFrame:
     """Projected backlog of items awaiting review from forecast inflow and observed completions."""
     return backlog_projection(read_table(spark, tables_dir, "review_events"), as_of, lookback, horizon)
+
+
+# ---------------------------------------------------------------- observed backlog and forecast error
+
+
+def daily_backlog(review_events: DataFrame) -> DataFrame:
+    """Incoming events that arrived, were finished and still waited at the end of each day.
+
+    An event is finished on the day of its earliest non-automatic attempt with a time, or on its arrival day if that is
+    later.  Arrivals and finishes are counted per day first, so the running sum sees one row per calendar day.
+    """
+    incoming = review_events.where(
+        F.col("created_at").isNotNull() & ((F.col("bucket_placement_method") == "Manual") | (F.col("bucket_name") == "Review"))
+    )
+    by_people = F.filter("review_attempts", lambda a: a["match_type"] != "Automatic")
+    reviewed = F.array_min(F.transform(by_people, lambda a: a["reviewed_at"]))
+    days = drop_replays(incoming.select("event_id", "created_at", reviewed.alias("reviewed_at")), "event_id").select(
+        F.to_date("created_at").alias("arrival"), F.to_date("reviewed_at").alias("review")
+    )
+    finish = F.when(F.col("review").isNotNull(), F.greatest("arrival", "review"))
+    moves = days.select(F.explode(F.array(
+        F.struct(F.col("arrival").alias("day"), F.lit(1).alias("arrived"), F.lit(0).alias("finished")),
+        F.struct(finish.alias("day"), F.lit(0).alias("arrived"), F.lit(1).alias("finished")),
+    )).alias("move")).select("move.*").where(F.col("day").isNotNull())
+    counts = moves.groupBy("day").agg(F.sum("arrived").alias("arrived"), F.sum("finished").alias("finished"))
+    bounds = counts.agg(F.min("day").alias("_start"), F.max("day").alias("_end")).where(F.col("_start").isNotNull())
+    calendar = spine_between(bounds, "_start", "_end", "day").select("day")
+    filled = F.broadcast(calendar).join(counts, "day", "left").fillna(0, ["arrived", "finished"])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select("day", "arrived", "finished", F.sum(F.col("arrived") - F.col("finished")).over(so_far).alias("waiting"))
+
+
+def review_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events waiting for human review at the end of each day, with the day's arrivals and finishes."""
+    return daily_backlog(read_table(spark, tables_dir, "review_events"))
+
+
+def forecast_errors(daily: DataFrame, lookback_weeks: int = LOOKBACK_DAYS // 7, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Error of the weekday forecast from every start day that has its whole lookback and horizon in ``daily``.
+
+    A forecast for a day is the mean of its weekday over the ``lookback_weeks`` weeks before the start day.  That mean
+    depends only on the last such weekday before the start, so one sliding average per weekday gives the forecasts of
+    all start days.  ``daily`` has one row (day, incoming) per calendar day without gaps.
+    """
+    same_weekday = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(1 - lookback_weeks, Window.currentRow)
+    means = daily.select("day", F.round(F.avg("incoming").over(same_weekday), 0).cast("int").alias("expected"))
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    starts = span.select(F.explode(F.when(
+        F.datediff("last", "first") + 1 >= 7 * lookback_weeks + horizon,
+        F.sequence(F.date_add("first", 7 * lookback_weeks), F.date_sub("last", horizon - 1)),
+    )).alias("as_of"))
+    ahead = starts.select("as_of", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("ahead"))
+    ahead = ahead.select(
+        "as_of",
+        F.date_add("as_of", F.col("ahead")).alias("day"),
+        F.date_add("as_of", F.col("ahead") % 7 - 7).alias("last_known"),
+    )
+    known = means.withColumnRenamed("day", "last_known")
+    days = ahead.join(F.broadcast(known), "last_known").join(F.broadcast(daily.select("day", "incoming")), "day")
+    error = F.col("expected") - F.col("incoming")
+    errors = days.groupBy("as_of").agg(
+        F.sum("expected").alias("forecast_total"),
+        F.sum("incoming").alias("actual_total"),
+        F.sum(F.abs(error)).alias("_off"),
+        F.min(F.struct((-F.abs(error)).alias("rank"), "day")).alias("_worst"),
+    )
+    return errors.select(
+        "as_of",
+        "forecast_total",
+        "actual_total",
+        ((F.col("forecast_total") - F.col("actual_total")) / F.lit(horizon)).alias("mean_error"),
+        (F.col("_off") / F.lit(horizon)).alias("mean_abs_error"),
+        F.col("_worst.day").alias("worst_day"),
+    )
+
+
+def workload_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the thirty-day weekday forecast, replayed for every past start day."""
+    return forecast_errors(daily_incoming(read_table(spark, tables_dir, "review_events")))

@@ -24,6 +24,7 @@ TABLES = [
     "rebate_suppliers",
     "website_products_scrape",
     "vendor_products",
+    "purchase_line_reuploads",
 ]
 
 

@@ -1,12 +1,16 @@
 """Maintained tables: any split into batches, any order, replays and the ingest job."""
 
+import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rebatewise.plans import ingest, maintained, rebates
-from rebatewise.sources.tables import read_table
+from rebatewise.sources import versions
+from rebatewise.sources.tables import SCHEMAS, read_table
+from rebatewise.sources.versions import VersionStore
 from tests.compare import canon
 
 
@@ -36,11 +40,57 @@ def test_incremental_enrichment_equals_a_full_build(spark, data_root, tmp_path):
     expected = rows(rebates.rebate_enrichment(spark, d).select(*maintained.INCREMENTAL_COLUMNS))
     rb = _batches(read_table(spark, d, "rebates"), ["rebate_id", "synced_at"])
     li = _batches(read_table(spark, d, "rebate_supplier_line_items"), ["supplier_line_item_id", "synced_at", "tenant_id"])
-    pm, sp = read_table(spark, d, "product_match_line_items"), read_table(spark, d, "rebate_suppliers")
-    root = str(tmp_path / "e")
-    for i in (1, 0, 2, 1):
-        out = maintained.apply_enrichment_batch(spark, root, f"b{i}", rb[i], li[i], pm, sp)
-    assert rows(out) == expected
+    pm = _batches(read_table(spark, d, "product_match_line_items"), ["line_item_guid", "source_system", "sku"])
+    sp = _batches(read_table(spark, d, "rebate_suppliers"), ["supplier_id", "supplier_name"])
+    # Line items, matches and supplier names arrive before, with and after the rebates they belong to.
+    for name, order in (("e", [(0, 1, 2, 0), (1, 0, 1, 2), (2, 2, 0, 1)]), ("f", [(2, 0, 0, 1), (0, 2, 1, 0), (1, 1, 2, 2)])):
+        root = str(tmp_path / name)
+        for r, i, m, s in order + order[:1]:
+            out = maintained.apply_enrichment_batch(spark, root, f"b{r}", rb[r], li[i], pm[m], sp[s])
+        assert rows(out) == expected
+        assert rows(maintained.read_enriched(spark, root)) == expected
+
+
+def test_late_matches_rewrite_only_their_buckets(spark, tmp_path):
+    at = dt.datetime(2025, 9, 1)
+    none = {name: spark.createDataFrame([], SCHEMAS[name]) for name in
+            ("rebates", "rebate_supplier_line_items", "product_match_line_items", "rebate_suppliers")}
+    rebate_rows = [(i, 2, 3, 1, None, None, at, None, None, [i]) for i in range(200)]
+    items = [(i, f"g{i}", i, 1, at) for i in range(200)]
+
+    def apply(batch, **parts):
+        given = none | {name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in parts.items()}
+        return maintained.apply_enrichment_batch(spark, str(tmp_path), batch, *given.values())
+
+    apply("rebates", rebates=rebate_rows, rebate_supplier_line_items=items)
+    store = VersionStore(spark, str(tmp_path))
+    before = store.latest().tables["enriched"]
+    out = apply("matches", product_match_line_items=[(" G7", "p7", "s", None, None, None, None, None)])
+    assert {r.rebate_id: r.global_product_catalog_id for r in out.collect()} == {i: "p7" if i == 7 else None for i in range(200)}
+    after = store.latest().tables["enriched"]
+    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
+    out = apply("names", rebate_suppliers=[(3, "Acme")])
+    assert {r.supplier_name for r in out.collect()} == {"Acme"}
+
+
+@pytest.mark.parametrize("step", ["write", "publish"])
+def test_a_stop_during_the_commit_blocks_nothing(spark, tmp_path, monkeypatch, step):
+    at = dt.datetime(2025, 9, 1)
+    batches = [spark.createDataFrame([(i, s, 3, 1, None, None, at, None, None, []) for i in range(5)], SCHEMAS["rebates"]) for s in (2, 1)]
+    root = str(tmp_path)
+    maintained.upsert_rebates(spark, root, "first", batches[0])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(versions, "make_marker" if step == "publish" else "fresh", stop)
+        maintained.upsert_rebates(spark, root, "second", batches[1])
+    store = VersionStore(spark, root)
+    assert store.latest().batches == ["first"]
+    assert {r.status_enum for r in store.read(store.latest(), "current", SCHEMAS["rebates"]).collect()} == {2}
+    assert {r.status_enum for r in maintained.upsert_rebates(spark, root, "second", batches[1]).collect()} == {1}
+    assert store.latest().batches == ["first", "second"]
 
 
 def test_ingest_quarantines_and_is_idempotent(spark, data_root, tmp_path):
