@@ -127,8 +127,21 @@ def write_in_training_order(
     # One row for each input partition.
     numbered = packed.join(F.broadcast(starts), "task").withColumn("sequence_id", F.col("before") + F.col("number"))
     placed = numbered.withColumn("slot", slot_of("sequence_id")).withColumn("shard", F.expr(f"cast(slot div {per_shard} as int)"))
-    shards = placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-    shards = shards.repartitionById(max(1, math.ceil(size / per_shard)), "shard").sortWithinPartitions("shard", "slot")
+
+    # Sequences are shuffled compressed: one by one they get smaller than as blocks of a shuffle file.
+    @F.pandas_udf("binary")
+    def compressed(tokens: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd", 6)
+        return tokens.map(lambda t: codec.compress(t, asbytes=True))
+
+    @F.pandas_udf("binary")
+    def restored(tokens: pd.Series) -> pd.Series:
+        codec = pa.Codec("zstd")
+        return tokens.map(lambda t: codec.decompress(t, 2 * length, asbytes=True))
+
+    shards = placed.select("shard", "slot", compressed("tokens").alias("tokens"))
+    shards = shards.repartitionById(max(1, math.ceil(size / per_shard)), "shard")
+    shards = shards.select("shard", "slot", restored("tokens").cast("string").alias("value")).sortWithinPartitions("shard", "slot")
     shards.select("shard", "value").write.partitionBy("shard").text(os.path.join(folder, "shards"))
     offset = (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset")
     return placed.select("slot", "shard", offset, "sequence_id", "first_doc_id")
