@@ -5,19 +5,23 @@ numbers.  Mentions that they miss, such as a phone number repeated without its
 country code, are labelled by a conditional random field over the words that
 contain a digit or an ``@`` (other words are never personal data of these
 kinds).  Neighbouring words share a potential, and so do distant words of a
-text that are equal or differ only in case, punctuation or separators.
-Successive occurrences are linked, so a word repeated n times has n - 1 links.
-Loopy message passing over both kinds of links gives each word its label.
+text that are equal or differ only in case, punctuation or separators: all
+mentions of a word are linked to one node of their own, however far apart they
+are.  Loopy message passing over both kinds of links gives each word its label.
 
 The potentials are log ratios of counts taken over all documents, with the
-fixed formats as labels.  Words inside a fixed match keep its label.
+fixed formats as labels.  Words inside a fixed match keep its label.  What a
+repeated word looks like counts once for all its unlabelled mentions, in the
+counts as in the field, so they cannot outvote a mention that is clear.  A card
+number is only added with a right check digit.
 
-Null texts count as empty.  Repeated rows and ids each get their own row.
+Null texts count as empty.  Repeated rows and ids each get their own row.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +37,8 @@ from rebatewise.llm.token_counts import chunks
 KINDS = ("email", "ip", "card", "phone")
 LABELS = 1 + len(KINDS)
 LIKELY = 0.5
-MAX_SWEEPS = 50
+LONG_WORD = 8
+FREE_SWEEPS = 50
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -65,16 +70,24 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def is_card(text: str) -> bool:
+    """Whether the digits of a text are a card number."""
+    digits = re.sub("[^0-9]", "", text)
+    return 12 <= len(digits) <= 19 and luhn(digits)
+
+
+def is_address(text: str) -> bool:
+    """Whether all parts are at most 255; leading zeros do not matter, however many."""
+    return all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in text.split(".")))
+
+
 def fixed_formats(text: str) -> list[Span]:
     """Spans of the fixed formats, kind by kind."""
     if not _MARK.search(text):
         return []
     found = [("email", *span) for span in emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
-    for m in _CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and luhn(digits):
-            found.append(("card", *m.span()))
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if is_address(m[0])]
+    found += [("card", *m.span()) for m in _CARD.finditer(text) if is_card(m[0])]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
     return found
 
@@ -86,18 +99,24 @@ def shape(word: str) -> str:
 
 
 class Graph:
-    """The candidate words of several texts, with their links."""
+    """The candidate words of several texts, with their links.
+
+    ``near`` holds pairs of neighbouring words and ``mentions`` the words that are mentioned more than once in a text.
+    """
 
     def __init__(self, texts: list[str], found: list[list[Span]]):
         self.text, self.start, self.end, self.shape, self.label = [], [], [], [], []
-        self.near, self.far = [], []
+        self.near: list[tuple[int, int]] = []
+        self.mentions: list[list[int]] = []
+        self.lengths: list[int] = []
+        self.alone: list[int] = []
         for i, (text, spans) in enumerate(zip(texts, found)):
             if _MARK.search(text):
                 self._add(i, text, sorted(spans, key=lambda s: s[1]))
 
     def _add(self, i: int, text: str, spans: list[Span]) -> None:
-        last, seen, at = -2, {}, 0
-        reach = 0
+        last, at = -2, 0
+        seen: dict[str, list[int]] = {}
         for place, m in enumerate(_WORD.finditer(text)):
             if not _MARK.search(m[0]):
                 continue
@@ -110,12 +129,14 @@ class Graph:
                 values.append(value)
             if last == place - 1:
                 self.near.append((node - 1, node))
-            key = _SEPARATORS.sub("", m[0].lower())
-            if len(key) >= 4:
-                if key in seen:
-                    self.far.append((seen[key], node))
-                seen[key] = node
+            seen.setdefault(_SEPARATORS.sub("", m[0].lower()), []).append(node)
             last = place
+        for key, nodes in seen.items():
+            if len(nodes) > 1:
+                self.mentions.append(nodes)
+                self.lengths.append(min(len(key), LONG_WORD))
+            else:
+                self.alone += nodes
 
 
 def _counts(texts: pa.Array) -> pa.RecordBatch:
@@ -123,9 +144,12 @@ def _counts(texts: pa.Array) -> pa.RecordBatch:
     rows: dict[tuple[str, int, int], int] = {}
     for chunk in chunks(texts.to_pylist()):
         graph = Graph(chunk, [fixed_formats(t) for t in chunk])
-        seen = [(s, label, 0) for s, label in zip(graph.shape, graph.label)]
-        for what, links in (("near", graph.near), ("far", graph.far)):
-            seen += [(what, graph.label[a], graph.label[b]) for a, b in links]
+        seen = [(graph.shape[node], graph.label[node], 0) for node in graph.alone]
+        seen += [("near", graph.label[a], graph.label[b]) for a, b in graph.near]
+        for nodes, length in zip(graph.mentions, graph.lengths):
+            labels = Counter(graph.label[node] for node in nodes)
+            seen += [(graph.shape[nodes[0]], label, 0) for label in labels]
+            seen += [(f"far {length}", a, b) for a in labels for b in labels if a != b or labels[a] > 1]
         for key in seen:
             rows[key] = rows.get(key, 0) + 1
     what, label, other = zip(*rows) if rows else ((), (), ())
@@ -140,16 +164,21 @@ class Potentials:
 
     def __init__(self, rows: list[tuple[str, int, int, int]]):
         self.shapes: dict[str, np.ndarray] = {}
-        links = {"near": np.ones((LABELS, LABELS)), "far": np.ones((LABELS, LABELS))}
+        near = np.ones((LABELS, LABELS))
+        far = np.tile(4 * np.eye(LABELS) + 0.2, (LONG_WORD + 1, 1, 1))  # before any counts, equal words mean the same
         for what, label, other, n in rows:
-            if what in links:
-                links[what][label, other] += n
+            if what == "near":
+                near[label, other] += n
+            elif what.startswith("far "):
+                far[int(what[4:]), label, other] += n
             else:
                 self.shapes.setdefault(what, np.full(LABELS, 0.1))[label] += n
         self.shapes = {s: np.log(n / n.sum()) for s, n in self.shapes.items()}
         self.unseen = np.log(np.array([0.96] + [0.01] * len(KINDS)))
-        share = {what: n / n.sum() for what, n in links.items()}
-        self.near, self.far = (np.log(p / np.outer(p.sum(1), p.sum(0))) for p in (share["near"], share["far"]))
+        near /= near.sum()
+        self.near = np.log(near / np.outer(near.sum(1), near.sum(0)))
+        # The label of a mention given that of the word, by the word's length: short numbers mean many things.
+        self.far = np.log(far / far.sum(2, keepdims=True))
 
 
 def fit(docs: DataFrame) -> Potentials:
@@ -169,29 +198,35 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 def beliefs(graph: Graph, potentials: Potentials) -> np.ndarray:
-    """Probability of every label for every word of ``graph``, by loopy sum-product message passing."""
-    unary = np.array([potentials.shapes.get(s, potentials.unseen) for s in graph.shape]).reshape(-1, LABELS)
-    fixed = np.flatnonzero(graph.label)
+    """Probability of every label for every word of ``graph``, by loopy sum-product message passing until it settles."""
+    label = np.array(graph.label)
+    words, copies = len(label), np.ones(len(label))
+    for nodes in graph.mentions:
+        copies[nodes] = max(1, sum(label[nodes] == 0))
+    unary = np.array([potentials.shapes.get(s, potentials.unseen) for s in graph.shape]).reshape(-1, LABELS) / copies[:, None]
+    fixed = np.flatnonzero(label)
     unary[fixed] = -50.0
-    unary[fixed, np.array(graph.label)[fixed]] = 0.0
-    links = np.array(graph.near + graph.far, np.int64).reshape(-1, 2)
-    forward = np.concatenate([np.broadcast_to(p, (n, LABELS, LABELS)) for p, n in ((potentials.near, len(graph.near)), (potentials.far, len(graph.far)))])
+    unary[fixed, label[fixed]] = 0.0
+    unary = np.concatenate([unary, np.zeros((len(graph.mentions), LABELS))])
+    near = np.array(graph.near, np.int64).reshape(-1, 2)
+    sizes = [len(nodes) for nodes in graph.mentions]
+    far = np.array([np.repeat(np.arange(len(sizes)) + words, sizes), [n for nodes in graph.mentions for n in nodes]], np.int64).T
+    links = np.concatenate([near, far.reshape(-1, 2)])
+    forward = np.concatenate([potentials.near / copies[near].max(1)[:, None, None], potentials.far[np.repeat(np.array(graph.lengths, int), sizes)]])
     source, target = np.concatenate([links, links[:, ::-1]]).T
     potential = np.concatenate([forward, forward.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(links))
-    sent = np.zeros((len(source), LABELS))
-    for _ in range(MAX_SWEEPS):
+    sent, total = np.zeros((len(source), LABELS)), unary
+    step, change, sweep = 0.5, len(source), 0
+    while change > 1e-3:
+        new = _log_sum((total[source] - sent[back])[:, :, None] + potential, 1)
+        move = step * (new - _log_sum(new, 1)[:, None] - sent)
+        sent = sent + move
         total = unary.copy()
         np.add.at(total, target, sent)
-        new = _log_sum((total[source] - sent[back])[:, :, None] + potential, 1)
-        new = 0.5 * (new - _log_sum(new, 1)[:, None]) + 0.5 * sent
-        settled = not len(sent) or np.abs(new - sent).max() < 1e-3
-        sent = new
-        if settled:
-            break
-    total = unary.copy()
-    np.add.at(total, target, sent)
-    return np.exp(total - _log_sum(total, 1)[:, None])
+        change, sweep = np.abs(move).max(), sweep + 1
+        step *= 1 if sweep < FREE_SWEEPS else 0.98  # messages that go round in circles come to rest as well
+    return np.exp(total - _log_sum(total, 1)[:, None])[:words]
 
 
 def added_spans(texts: list[str], found: list[list[Span]], potentials: Potentials) -> list[list[Span]]:
@@ -202,6 +237,7 @@ def added_spans(texts: list[str], found: list[list[Span]], potentials: Potential
         return added
     probability = beliefs(graph, potentials)
     near, last = {b for _, b in graph.near}, -2
+    runs: list[tuple[int, str, list[tuple[int, int]]]] = []
     for node in np.flatnonzero((np.array(graph.label) == 0) & (probability[:, 1:].max(1) > LIKELY)):
         i, word = graph.text[node], texts[graph.text[node]][graph.start[node] : graph.end[node]]
         start = graph.start[node] + len(word) - len(word.lstrip("\"'([{<,;:!?.*#$%&|"))
@@ -209,10 +245,17 @@ def added_spans(texts: list[str], found: list[list[Span]], potentials: Potential
         kind = KINDS[int(probability[node, 1:].argmax())]
         if start >= end or overlaps(start, end, found[i]):
             continue
-        if last == node - 1 and node in near and added[i] and added[i][-1][0] == kind:
-            start = added[i].pop()[1]
-        added[i].append((kind, start, end))
+        if last == node - 1 and node in near and runs[-1][:2] == (i, kind):
+            runs[-1][2].append((start, end))
+        else:
+            runs.append((i, kind, [(start, end)]))
         last = node
+    for i, kind, parts in runs:
+        whole = (parts[0][0], parts[-1][1])
+        if kind == "card" and not is_card(texts[i][slice(*whole)]):
+            added[i] += [(kind, *part) for part in parts if is_card(texts[i][slice(*part)])]
+        else:
+            added[i].append((kind, *whole))
     return added
 
 
