@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.llm.spans import Span, digest, joined, overlaps
+from rebatewise.llm.spans import Span, digest, joined
 from rebatewise.llm.tables import read
 from rebatewise.llm.token_counts import chunks
 
@@ -243,7 +243,7 @@ def added_spans(texts: list[str], found: list[list[Span]], potentials: Potential
         start = graph.start[node] + len(word) - len(word.lstrip("\"'([{<,;:!?.*#$%&|"))
         end = graph.start[node] + len(word.rstrip("\"')]}>,;:!?.*#$%&|"))
         kind = KINDS[int(probability[node, 1:].argmax())]
-        if start >= end or overlaps(start, end, found[i]):
+        if start >= end:
             continue
         if last == node - 1 and node in near and runs[-1][:2] == (i, kind):
             runs[-1][2].append((start, end))
