@@ -1,12 +1,14 @@
 """Secrets in texts: fixed formats, and strings that a tokenizer cannot compress.
 
 Random strings need far more tokens than language of the same length.  Every
-unbroken run that mixes letters and digits is encoded with a byte-level BPE
+unbroken run with letters is encoded with a byte-level BPE
 vocabulary, and a low number of characters per token marks it as random.  If
 readable text in the run hides that, the stretch of tokens with the fewest
 characters each is judged by itself, out to the next separators.
-Digests of known lengths, UUIDs, plain numbers and plain words are no secrets
-to this test; what the fixed formats match stays reported.
+Strings of letters alone are judged from 20 letters on, where words and random
+letters no longer overlap.  Digests of known lengths, UUIDs, plain numbers and
+the alphabet are no secrets to this test.  What the fixed formats match stays
+reported, and what is joined to it is judged without it.
 
 Null and empty texts have no spans.  Other columns are ignored by
 ``document_secrets`` and kept by ``redacted``.
@@ -19,17 +21,19 @@ import functools
 import re
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.llm.spans import Span, digest, joined, overlaps
+from rebatewise.llm.spans import Span, digest, joined
 from rebatewise.llm.tables import read, tokenizer_path
 
 KINDS = ("assign", "access", "hex", "random")
 CHARS_PER_TOKEN = 1.9
 LEAST_CHARS = 16
+LEAST_LETTERS = 20
 # Characters in excess of CHARS_PER_TOKEN after which a stretch has ended in readable text.
 READABLE = 6
 MASK = "[secret]"
@@ -40,6 +44,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_LETTERS = re.compile(f"[A-Za-z]{{{LEAST_LETTERS},}}")
 _SEPARATORS = "+/_=-"
 # Known digests (MD5, SHA-1, SHA-2 in hexadecimal) and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
@@ -70,8 +75,14 @@ def fixed_formats(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def looks_random(string: str, path: str) -> bool:
-    """Whether ``string`` mixes letters and digits, is no known digest or id, and has few characters per token."""
-    if string.isalpha() or not re.search("[0-9]", string) or not re.search("[A-Za-z]", string) or _KNOWN.fullmatch(string):
+    """Whether ``string`` has few characters per token and is no known digest or id.
+
+    It has to mix letters and digits, or to be a long word of letters.
+    """
+    if _LETTERS.fullmatch(string):
+        if string.lower() in 2 * ascii_lowercase:
+            return False
+    elif not re.search("[0-9]", string) or not re.search("[A-Za-z]", string) or _KNOWN.fullmatch(string):
         return False
     return len(string) < CHARS_PER_TOKEN * len(encoding(path).encode_ordinary(string))
 
@@ -95,7 +106,9 @@ def random_parts(string: str, path: str) -> list[tuple[int, int]]:
     """(start, end) of what looks random in ``string``: all of it, or parts that readable text is joined to."""
     if looks_random(string, path):
         return [(0, len(string))]
-    if not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
+    if not re.search("[0-9]", string):
+        return [m.span() for m in _LETTERS.finditer(string) if looks_random(m[0], path)]
+    if not re.search("[A-Za-z]", string):
         return []
     found, left = [], 0
     for stop, after in [*(m.span() for m in _KNOWN_PART.finditer(string)), (len(string), 0)]:
@@ -116,11 +129,20 @@ def random_parts(string: str, path: str) -> list[tuple[int, int]]:
 
 
 def random_strings(text: str, known: list[Span], path: str) -> list[Span]:
-    """Runs and parts of runs that look random and overlap none of ``known``."""
+    """Runs and parts of runs that look random, outside of the ``known`` spans."""
     found = []
+    cuts = [*sorted((start, end) for _, start, end in known), (len(text), len(text))]
+    at = 0
     for m in _RUN.finditer(text):
-        found += [("random", m.start() + s, m.start() + e) for s, e in random_parts(m[0], path)]
-    return [s for s in found if not overlaps(*s[1:], known)]
+        left = m.start()
+        while left < m.end():
+            while cuts[at][1] <= left and at + 1 < len(cuts):
+                at += 1
+            right = max(left, min(m.end(), cuts[at][0]))
+            if right - left >= LEAST_CHARS:
+                found += [("random", left + s, left + e) for s, e in random_parts(text[left:right], path)]
+            left = max(right, cuts[at][1]) if right < m.end() else right
+    return found
 
 
 def secret_spans(path: str):

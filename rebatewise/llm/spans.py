@@ -17,8 +17,3 @@ def joined(spans: list[Span], kinds: tuple[str, ...]) -> str:
 def digest(spans: str) -> str:
     """SHA-256 of a joined span list, in lower-case hexadecimal."""
     return hashlib.sha256(spans.encode()).hexdigest()
-
-
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    """Whether [start, end) shares a character with any of ``spans``."""
-    return any(start < e and s < end for _, s, e in spans)
