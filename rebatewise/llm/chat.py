@@ -9,6 +9,9 @@ A control string inside a text gets a backslash after its ``<`` (``<\|im_end|>``
 and one that already has backslashes gets one more, so no text can forge a
 mark and ``turns`` reads every text back unchanged.
 
+The loss mask comes as segments: the formatted text cut into marks and texts,
+each with whether a model is trained on it.  Only texts of the assistant are.
+
 Null texts and roles count as empty.  Turns with equal numbers are ordered by
 role and text; repeated rows are repeated turns; turns without a number come
 first.  Other columns are ignored.  A conversation is one row of text, so its
@@ -35,18 +38,27 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """(conv_id, formatted) from rows of (conv_id, turn, role, text)."""
+    """(conv_id, formatted, segments) from rows of (conv_id, turn, role, text).
+
+    ``segments`` is an array of (text, trained) whose texts, one after the other, are ``formatted``.
+    """
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE))
     said = F.struct("turn", role.alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
     every = F.col("turns")
 
+    def segment(text: Column, trained: Column) -> Column:
+        return F.struct(text.alias("text"), trained.alias("trained"))
+
     def block(turn: Column, i: Column) -> Column:
         before = F.get(every, i - 1)["role"]
         opening = F.concat(F.when(i > 0, F.lit(END)).otherwise(""), F.lit(START), turn["role"], F.lit("\n"))
-        return F.concat(F.when(before == turn["role"], F.lit(NEXT)).otherwise(opening), turn["text"])
+        mark = F.when(before == turn["role"], F.lit(NEXT)).otherwise(opening)
+        return F.array(segment(mark, F.lit(False)), segment(turn["text"], turn["role"] == LOSS_ROLE))
 
-    return grouped.select("conv_id", F.concat(F.array_join(F.transform(every, block), ""), F.lit(END)).alias("formatted"))
+    end = F.array(segment(F.lit(END), F.lit(False)))
+    cut = grouped.select("conv_id", F.concat(F.flatten(F.transform(every, block)), end).alias("segments"))
+    return cut.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments")
 
 
 def turns(formatted: Column) -> Column:
@@ -64,21 +76,21 @@ def turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(blocks, 2, F.greatest(F.size(blocks), F.lit(1))), of_block))
 
 
-def loss_text(said: Column) -> Column:
-    """What a model is trained to say: the texts of the assistant, one after the other."""
-    spoken = F.filter(said, lambda turn: turn["role"] == LOSS_ROLE)
-    return F.array_join(F.transform(spoken, lambda turn: turn["text"]), "")
+def loss_text(segments: Column) -> Column:
+    """What a model is trained to say: all text under the loss mask, as it was said."""
+    trained = F.filter(segments, lambda segment: segment["trained"])
+    return F.array_join(F.transform(trained, lambda segment: unescape(segment["text"])), "")
 
 
 def formatted_digests(conversations: DataFrame) -> DataFrame:
     """Formats all conversations, reads the output back and returns sizes and digests of what it holds."""
-    back = format_conversations(conversations).select("conv_id", "formatted", turns(F.col("formatted")).alias("turns"))
+    back = format_conversations(conversations).select("*", turns(F.col("formatted")).alias("turns"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     back = back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        loss_text(F.col("turns")).alias("loss"),
+        loss_text(F.col("segments")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     return back.select(

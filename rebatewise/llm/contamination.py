@@ -1,8 +1,10 @@
 """Documents that hold passages of benchmark items, exact or edited.
 
 A document holds an item when the best Smith-Waterman alignment of their words
-reaches ``MIN_SCORE`` of a full copy's score and that of ``LEAST_WORDS`` words in
-a row, so replaced, dropped and inserted words cost little.
+reaches ``MIN_SCORE`` of a full copy's score, so replaced, dropped and inserted
+words cost little.  It also has to reach the score of ``WHOLE_WORDS`` words in a
+row, so items up to that length are only found as full copies: a few words of
+a short question occur in any text.
 
 Alignments are only computed where they can reach that score.  Of two matched
 words that follow each other in an alignment, call them close if one word at
@@ -11,8 +13,9 @@ that its close pairs, counted twice if nothing lies between, number s - 2 at
 least.  Pairs that many items share are not looked up; what they could add is
 taken off that number, so no passage is lost by it.
 
-Items are searched in blocks of bounded size, each against all documents, so
-any number of items works.  Items of fewer than three words cannot be told
+Items are searched in blocks of bounded size, each against all documents and
+with its hits written before the next is built, so any number of items works.
+ Items of fewer than three words cannot be told
 from ordinary text and match nothing.  Null texts count as empty.  Rows that
 repeat a document id count as one document.  Extra columns are ignored by
 ``contaminated`` and kept by ``without_benchmark``.
@@ -29,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.llm.hashing import SLICE_BYTES, mix, slices, words
-from rebatewise.llm.tables import read
+from rebatewise.llm.tables import read, stored
 
 LEAST_WORDS = 3
+WHOLE_WORDS = 7
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_CHARS = 20_000_000
@@ -60,7 +64,9 @@ class Items:
                 owners.append(np.full(len(hashes), k))
                 weights.append(np.full(len(hashes), 3 - step))
         size = np.array([len(w) for w in self.words])
-        least = np.maximum(np.ceil(MATCH * MIN_SCORE * size).astype(np.int64), MATCH * LEAST_WORDS)
+        least = np.maximum(np.ceil(MATCH * MIN_SCORE * size).astype(np.int64), MATCH * np.minimum(size, WHOLE_WORDS))
+        # The least score as a share of a full copy's.
+        self.least = least / np.maximum(MATCH * size, 1)
         # Words of text that an alignment of the least score can span.
         self.reach = np.maximum(3 * size - least, LEAST_WORDS)
         self.need = least - 2
@@ -154,7 +160,7 @@ def _scored(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
             count = max(1, 200_000 // (found[-1][3] - found[-1][2]))
             group, found = found[-count:], found[:-count]
             scores = align([word[p[2] : p[3]] for p in group], [items.words[p[1]] for p in group])
-            yield from ((base + p[0], p[1], float(s)) for p, s in zip(group, scores) if s >= max(MIN_SCORE, LEAST_WORDS / len(items.words[p[1]])))
+            yield from ((base + p[0], p[1], float(s)) for p, s in zip(group, scores) if s >= items.least[p[1]])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -166,6 +172,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         part = _search(docs, Items([tuple(r) for r in block.collect()] or [(None, "")]))
+        part = stored(part, "contamination") if blocks > 1 else part
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
