@@ -118,26 +118,41 @@ def suggest_products(titles: DataFrame, confirmed: DataFrame) -> DataFrame:
     meet in bands of MinHash values, so titles are not compared with all
     others, and every product can be suggested.  Titles like none before get NULL.
     """
-    votes = confirmed.groupBy("title", "product").agg(F.count(F.lit(1)).alias("n"))
+    no_half = F.lit(None).cast("int")
+    return suggest_from_other_half(titles.withColumn("half", no_half), confirmed.withColumn("half", no_half)).drop("half")
+
+
+def suggest_from_other_half(titles: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """``suggest_products`` for (title, half), where a title in a half learns nothing from that half of ``confirmed``.
+
+    Rows without a half learn from everything and teach everyone.
+    """
+    votes = confirmed.groupBy("title", "half", "product").agg(F.count(F.lit(1)).alias("n"))
     choice = F.min(F.struct((-F.col("n")).alias("votes"), F.col("product"))).alias("choice")
-    known = _banded(_profiled(votes.groupBy("title").agg(choice))).select("band", "choice", F.col("grams").alias("known_grams"))
-    wanted = titles.select("title").distinct()
-    pairs = _banded(_profiled(wanted)).join(known, "band")
+    known = _banded(_profiled(votes.groupBy("title", "half").agg(choice))).select(
+        "band", "choice", F.col("grams").alias("known_grams"), F.col("half").alias("known_half")
+    )
+    wanted = titles.select("title", "half").distinct()
+    allowed = F.coalesce(F.col("half") != F.col("known_half"), F.lit(True))
+    pairs = _banded(_profiled(wanted)).join(known, "band").where(allowed)
     shared = F.size(F.array_intersect("grams", "known_grams"))
     distance = 1 - shared / (F.size("grams") + F.size("known_grams") - shared)
     best = F.min(F.struct(distance.alias("distance"), "choice")).alias("best")
-    found = pairs.groupBy("title").agg(best).select(
-        F.col("title").alias("found_title"), F.col("best.choice.product").alias("suggested_catalog_id"), F.col("best.distance").alias("distance")
+    found = pairs.groupBy("title", "half").agg(best).select(
+        F.col("title").alias("_title"),
+        F.col("half").alias("_half"),
+        F.col("best.choice.product").alias("suggested_catalog_id"),
+        F.col("best.distance").alias("distance"),
     )
-    joined = wanted.join(found, F.col("title") == F.col("found_title"), "left")
-    return joined.select("title", "suggested_catalog_id", "distance")
+    joined = wanted.join(found, (F.col("title") == F.col("_title")) & F.col("half").eqNullSafe(F.col("_half")), "left")
+    return joined.select("title", "half", "suggested_catalog_id", "distance")
 
 
 def title_catalog_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A catalog suggestion for every reviewed receipt line title, learned from the catalog and the other titles' products.
 
-    Confirmed titles are never their own evidence: they are suggested a product from the titles of the other
-    half, so ``correct`` measures the model on titles it has not seen.
+    Confirmed titles are never their own evidence: they are suggested a product from the catalog and the titles of the
+    other half, so ``correct`` measures the model on titles it has not seen.  Titles without a product learn from all.
     """
     titles = read_table(spark, tables_dir, "reviewed_line_titles").select(
         "title_id", F.col("line_item_title").alias("title"), F.col("global_product_catalog_id").alias("actual_catalog_id")
@@ -145,12 +160,11 @@ def title_catalog_match_model(spark: SparkSession, tables_dir: str) -> DataFrame
     catalog = read_table(spark, tables_dir, "product_catalog").select(
         F.col("manufacturer_product_name").alias("title"), F.col("product_uuid").alias("product")
     )
-    half = titles.withColumn("half", F.pmod(F.xxhash64("title"), F.lit(2)))
-    confirmed = half.where("actual_catalog_id is not null").select("title", F.col("actual_catalog_id").alias("product"), "half")
-    parts = []
-    for k in (0, 1):
-        known = catalog.unionByName(confirmed.where(F.col("half") != k).drop("half"))
-        parts.append(suggest_products(half.where(F.col("half") == k), known))
-    suggested = parts[0].unionByName(parts[1]).withColumnRenamed("title", "suggested_title")
-    out = titles.join(suggested, titles["title"].eqNullSafe(suggested["suggested_title"]), "left").drop("suggested_title")
+    half = F.when(F.col("actual_catalog_id").isNotNull(), F.pmod(F.xxhash64("title"), F.lit(2)).cast("int"))
+    titles = titles.withColumn("half", half)
+    confirmed = titles.where("actual_catalog_id is not null").select("title", F.col("actual_catalog_id").alias("product"), "half")
+    suggested = suggest_from_other_half(titles, catalog.withColumn("half", F.lit(None).cast("int")).unionByName(confirmed))
+    suggested = suggested.withColumnsRenamed({"title": "_title", "half": "_half"})
+    same = F.col("title").eqNullSafe(F.col("_title")) & F.col("half").eqNullSafe(F.col("_half"))
+    out = titles.join(suggested, same, "left").drop("half", "_title", "_half")
     return out.withColumn("correct", F.col("suggested_catalog_id") == F.col("actual_catalog_id"))

@@ -17,6 +17,7 @@ from rebatewise.operators.calendars import month_days
 from rebatewise.operators.goals import goal_attainment, percent_of_goal, period_throughput
 from rebatewise.operators.order import sort_small
 from rebatewise.plans.reviews import pair_review_days
+from rebatewise.sources.storage import checkpoint_root
 from rebatewise.sources.tables import read_table
 
 # The analytics team roster as (first name, last name); the last pair has no account.
@@ -118,10 +119,12 @@ def analyst_productivity_mtd(
 def monthly_attainment(review_events: DataFrame, accounts: DataFrame, daily_goal: int = DAILY_GOAL) -> DataFrame:
     """Items against goal for every account and every month with dated review pairs."""
     pairs = pair_review_days(review_events).withColumn("month", F.trunc("review_day", "month"))
-    per_user = pairs.groupBy("reviewer_id", "month").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(review_events.sparkSession)
+    # Written once: the counts are read for the months and for the result.
+    per_user = pairs.groupBy("reviewer_id", "month").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     # Months with activity: one per calendar month the data spans, so the list
     # is small; every account gets a row per month, idle accounts included.
-    months = sorted(r["month"] for r in pairs.select("month").distinct().collect())
+    months = sorted(r["month"] for r in per_user.select("month").distinct().collect())
     grid = accounts.select("user_id", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>")).alias("month"))
     out = grid.join(per_user, (grid["user_id"] == per_user["reviewer_id"]) & (grid["month"] == per_user["month"]), "left")
     items = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")

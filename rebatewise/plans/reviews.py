@@ -120,9 +120,12 @@ def reviewer_daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def manual_attempts(review_events: DataFrame) -> DataFrame:
-    """Attempts with a type other than exactly 'Automatic' (NULL types left out)."""
-    flat = attempts(review_events, keep=["event_id", "line_item_id"])
-    return flat.where(F.col("match_type").isNotNull() & (F.col("match_type") != "Automatic"))
+    """Attempts with a type other than exactly 'Automatic' (NULL types left out).
+
+    Replays repeat an attempt with its event and position, so they are dropped after the filter, on fewer and flat rows.
+    """
+    flat = attempts(review_events, dedupe=False, keep=["event_id", "line_item_id"])
+    return drop_replays(flat.where(F.col("match_type") != "Automatic"), "event_id")
 
 
 def manual_sequence(review_events: DataFrame) -> DataFrame:

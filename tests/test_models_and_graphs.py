@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.operators.graph import connected_components
 from rebatewise.plans import catalog, models, reviews, workload
-from rebatewise.sources.tables import read_table
+from rebatewise.sources.tables import SCHEMAS, read_table
 
 
 def _union_find(edges, vertices):
@@ -158,3 +158,15 @@ def test_latency_quantiles_rank_within_one_percent(spark, data_root):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_titles_without_a_product_learn_from_all_confirmed_titles(spark, tmp_path):
+    # Made-up titles: half of them end up in either half of the confirmed ones.
+    confirmed = [(i, f"pump model {chr(97 + i) * 5}", f"p{i}", None) for i in range(20)]
+    asked = [(100 + i, title, None, None) for i, title, _, _ in confirmed]
+    spark.createDataFrame(confirmed + asked, SCHEMAS["reviewed_line_titles"]).write.parquet(str(tmp_path / "reviewed_line_titles.parquet"))
+    spark.createDataFrame([], SCHEMAS["product_catalog"]).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    got = {r.title_id: r for r in models.title_catalog_match_model(spark, str(tmp_path)).collect()}
+    assert len(got) == 40
+    assert all(got[100 + i].suggested_catalog_id == f"p{i}" and got[100 + i].distance == 0 for i in range(20))
+    assert not any(got[i].correct for i in range(20))

@@ -67,9 +67,9 @@ def test_ingest_without_usable_rows(spark, tmp_path):
 
 def test_waiting_rebate_tied_with_another_status_stays(spark):
     at = dt.datetime(2025, 9, 1, 12)
-    rows = [(1, status, 3, 1, None, None, at, None, None, None) for status in (1, 2)]
+    rows = [(1, status, 3, 1, None, None, at, None, None, None) for status in (2, 6)]
     backlog = rebates.approval_backlog(spark.createDataFrame(rows, SCHEMAS["rebates"]))
-    assert backlog.agg(F.sum("waiting")).first()[0] in (None, 1)
+    assert backlog.agg(F.sum("waiting")).first()[0] == 1
 
 
 def test_catalog_upload_by_hand(spark, tmp_path):
