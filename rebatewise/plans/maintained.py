@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.keys import guid_key
 from rebatewise.operators.versions import merge_current, newest_first
 from rebatewise.plans.catalog import DEFAULT_BRAND, UPLOAD_COLUMNS, build_catalog
-from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich_links, rebate_links
+from rebatewise.plans.rebates import LINE_ITEM_COLUMNS, REBATE_COLUMNS, enrich_links, stored_links
 from rebatewise.sources.storage import work_dir
 from rebatewise.sources.tables import SCHEMAS, read_table
 from rebatewise.sources.versions import Version, VersionStore, buckets_with
@@ -116,7 +116,7 @@ def apply_enrichment_batch(
     # A link without a line item goes by its rebate.
     place = old.bucket_of(F.coalesce("supplier_line_item_id", "rebate_id"))
     by_match = old.bucket_of(guid_key("line_item_guid"))
-    links, items = rebate_links(rebates_batch), items_batch.select(*LINE_ITEM_COLUMNS)
+    links, items = stored_links(rebates_batch), items_batch.select(*LINE_ITEM_COLUMNS)
     old_links = store.read(old, _LINKS, links.schema)
     old_items = store.read(old, _ITEMS, SCHEMAS["rebate_supplier_line_items"])
     matched = old_items.join(

@@ -345,16 +345,16 @@ def enrich(rebates: DataFrame, items_current: DataFrame, matches: DataFrame, sup
     Nothing is deduplicated on purpose: several matches or supplier rows
     multiply a rebate row, and every stored version of a rebate is kept.
     """
-    return enrich_links(rebate_links(rebates), items_current, matches, suppliers)
+    return enrich_links(stored_links(rebates), items_current, matches, suppliers)
 
 
-def rebate_links(rebates: DataFrame) -> DataFrame:
+def stored_links(rebates: DataFrame) -> DataFrame:
     """Every rebate row per element of its link list, or once when it has none."""
     return rebates.select(*_BASE_COLUMNS, F.posexplode_outer("supplier_line_item_ids").alias("_pos", "supplier_line_item_id"))
 
 
 def enrich_links(links: DataFrame, items_current: DataFrame, matches: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """``enrich`` from the rows of ``rebate_links``."""
+    """``enrich`` from the rows of ``stored_links``."""
     items = items_current.select(
         F.col("supplier_line_item_id").alias("_item_id"),
         "external_line_item_guid",

@@ -11,7 +11,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rebatewise.plans import catalog, ocr, productivity, rebates, reviews, workload
 from rebatewise.sources.files import fresh
