@@ -29,6 +29,9 @@ Texts are lower-cased in A-Z.  A document with fewer than five words has its
 word sequence as its only shingle; one without words links to nothing.  Rows
 that repeat a document id count as one document with the links of all its
 texts.  Rows without an id link to nothing.  Extra columns are ignored.
+
+Texts count as equal if two independent 64-bit hashes of their shingle sets
+are.  The first alone stands for a text in the index.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.llm.hashing import as_long, mix, shingle_sets, slices
@@ -50,30 +53,35 @@ BAND_RATIO = 8
 FREQUENT_SHINGLES = 1_000_000
 PARITY_WORDS = 8
 OWN_PARTS = 4
+# How many texts an indexing task remembers, to index copies once.
+REMEMBERED_TEXTS = 200_000
+CHECK_SALT = 0x9E3779B97F4A7C15
 
 
-def _text_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One hash for each whole set; sets are equal exactly when their keys are."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
+def _text_keys(hashes: np.ndarray, first: np.ndarray, salt: int = 0) -> np.ndarray:
+    """One hash for each whole set; each ``salt`` gives another one."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(salt)))])
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key, parity) per row, and (shingle, n_docs) of those that different texts of a batch share."""
+    """(doc_id, n_shingles, set_key, set_check, parity) per row, and (shingle, n_docs) of those that different texts of a batch share."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "parity", "shingle", "n_docs"]
+        names = ["doc_id", "n_shingles", "set_key", "set_check", "parity", "shingle", "n_docs"]
         for batch in batches:
-            sizes, keys, sketches, every = [], [], [], []
+            sizes, keys, checks, sketches, every = [], [], [], [], []
             for _, raw, ends in slices(batch.column(1)):
                 hashes, first = shingle_sets(raw, ends)
                 sizes.append(np.diff(first))
                 keys.append(_text_keys(hashes, first))
+                checks.append(_text_keys(hashes, first, CHECK_SALT))
                 bits, start = parities(hashes, first)
                 sketches.append(pa.ListArray.from_arrays(pa.array(start, pa.int32()), as_long(bits)))
                 every.append(hashes)
             none = pa.nulls(batch.num_rows, pa.int64())
-            rows = [batch.column(0).cast(pa.int64()), pa.array(np.concatenate(sizes)), as_long(np.concatenate(keys))]
+            rows = [batch.column(0).cast(pa.int64()), pa.array(np.concatenate(sizes))]
+            rows += [as_long(np.concatenate(keys)), as_long(np.concatenate(checks))]
             yield pa.RecordBatch.from_arrays([*rows, pa.concat_arrays(sketches), none, none], names)
             # Copies of a text say nothing about how common its shingles are, so only the first one counts.
             _, distinct = np.unique(np.concatenate(keys), return_index=True)
@@ -84,10 +92,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
             repeated = counts > 1
             none = pa.nulls(int(repeated.sum()), pa.int64())
             no_list = pa.nulls(len(none), pa.list_(pa.int64()))
-            rows = [none, none, none, no_list, as_long(ordered[starts[repeated]]), pa.array(counts[repeated])]
+            rows = [none, none, none, none, no_list, as_long(ordered[starts[repeated]]), pa.array(counts[repeated])]
             yield pa.RecordBatch.from_arrays(rows, names)
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_key long, parity array<long>, shingle long, n_docs long")
+    columns = "doc_id long, n_shingles long, set_key long, set_check long, parity array<long>, shingle long, n_docs long"
+    return docs.mapInArrow(profile, columns)
 
 
 def _frequent(profiles: DataFrame) -> np.ndarray:
@@ -166,15 +175,24 @@ def _band_signatures(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, fr
 
 
 def _signature_rows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(signature, set_key) of every document."""
+    """(signature, set_key) of every text; copies that meet in a task are indexed once."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, raw, ends in slices(batch.column(0)):
                 hashes, first = shingle_sets(raw, ends)
-                signature, row = signatures(hashes, first, frequent)
-                keys = _text_keys(hashes, first)[row]
-                yield pa.RecordBatch.from_arrays([as_long(signature), as_long(keys)], ["signature", "set_key"])
+                keys, size = _text_keys(hashes, first), np.diff(first)
+                new = np.zeros(len(keys), bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                new &= [key not in seen for key in keys.tolist()]
+                # A forgotten text is only indexed again.
+                if len(seen) > REMEMBERED_TEXTS:
+                    seen.clear()
+                seen.update(keys[new].tolist())
+                first = np.concatenate([np.zeros(1, np.int64), np.cumsum(size[new])])
+                signature, row = signatures(hashes[np.repeat(new, size)], first, frequent)
+                yield pa.RecordBatch.from_arrays([as_long(signature), as_long(keys[new][row])], ["signature", "set_key"])
 
     return docs.select("text").mapInArrow(index, "signature long, set_key long")
 
@@ -291,17 +309,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row; the component is the smallest id that links lead to."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(_profiles(docs), "near_duplicates")
-    rows = profiles.where("shingle is null").select("doc_id", "n_shingles", "set_key", "parity")
+    rows = profiles.where("shingle is null").drop("shingle", "n_docs")
     known = rows.where("n_shingles > 0 and doc_id is not null")
-    sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity"))
-    group = Window.partitionBy("signature")
-    shared = _signature_rows(docs.where("doc_id is not null"), _frequent(profiles)).select(
-        "signature",
-        "set_key",
-        (F.min("set_key").over(group) < F.max("set_key").over(group)).alias("is_shared"),
-        F.count(F.lit(1)).over(group).alias("n"),
+    sets = known.groupBy("set_key", "set_check").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity")
     )
-    shared = stored(shared.where("is_shared").select("signature", "set_key", "n").distinct(), "near_duplicates")
+    # Both sides of the join read one shuffle of the index.  The signatures that several texts have are few; shuffled
+    # again, they can be broadcast if small, and adaptive execution can split a frequent signature if not.
+    indexed = _signature_rows(docs.where("doc_id is not null"), _frequent(profiles)).repartition("signature")
+    found = indexed.groupBy("signature").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count(F.lit(1)).alias("n"))
+    found = found.where("low < high").select("signature", "n").repartition("signature")
+    shared = stored(indexed.join(found, "signature").select("signature", "set_key", "n").distinct(), "near_duplicates")
     weights = shared.groupBy("set_key").agg(F.sum("n").alias("weight"))
     centres = shared.join(weights, "set_key").groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("centre"))
 
@@ -313,7 +331,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         src, dst = F.least("left_first_id", "right_first_id"), F.greatest("left_first_id", "right_first_id")
         return pairs.select(src.alias("src"), dst.alias("dst")).where("src < dst").distinct()
 
-    copies = known.join(sets, "set_key").where("doc_id > first_id").select(F.col("first_id").alias("src"), F.col("doc_id").alias("dst"))
+    copies = known.join(sets, ["set_key", "set_check"]).where("doc_id > first_id").select(F.col("first_id").alias("src"), F.col("doc_id").alias("dst"))
     nearest = shared.join(centres, "signature").select(F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
     groups = _groups(copies.unionByName(_verified(by_id(nearest), docs)))
     # Sets that share a signature but are not connected yet.
@@ -347,10 +365,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, with their columns unchanged; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    """One row of each group of ``docs``, that with the smallest id, with its columns unchanged.
+
+    Rows that share an id or have none are told apart by their texts: they are grouped like all others, rank after
+    rows with an id of their own, and of those with equal id and text one stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    unclear = rows.groupBy(F.col("id").alias("unclear_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 or unclear_id is null")
+    # Written first, so that Spark knows how few they are and moves no text to find them.
+    unclear = stored(unclear, "near_duplicates")
+    by_text = F.shiftrightunsigned(F.xxhash64("id", "text"), 2) + F.lit(1 << 62)
+    keyed = rows.join(unclear, rows["id"].eqNullSafe(unclear["unclear_id"]), "left").select(
+        "row", "text", F.when(F.col("n").isNull(), F.col("id")).otherwise(by_text).alias("doc_id"), F.col("n").isNull().alias("is_clear")
+    )
+    later = near_duplicate_groups(keyed).where("component_id < doc_id").select(F.col("doc_id").alias("later_id")).distinct()
+    kept = keyed.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    others = kept.where("not is_clear").dropDuplicates(["doc_id"])
+    return kept.where("is_clear").select("row.*").unionByName(others.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
