@@ -7,11 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rebatewise.plans import catalog, history, ingest, maintained, models, ocr, productivity, purchases, rebates, refresh, reviews, workload
+from rebatewise.plans import catalog, history, ingest, label_quality, maintained, models, ocr, productivity, products, purchases
+from rebatewise.plans import rebates, refresh, reviews, timeline, workload
 from rebatewise.streaming import jobs as streaming
 
 MODULES = (
-    catalog, history, ingest, maintained, models, ocr, productivity, purchases, rebates, refresh, reviews, workload, streaming
+    catalog, history, ingest, label_quality, maintained, models, ocr, productivity, products, purchases, rebates, refresh, reviews,
+    timeline, workload, streaming,
 )
 
 

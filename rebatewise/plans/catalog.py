@@ -328,24 +328,28 @@ def stable_uuid(*cols: str) -> Column:
     )
 
 
-def build_catalog(
-    scrape: DataFrame, vendor: DataFrame, catalog: DataFrame, brand: str | None = None, random_ids: bool = False
-) -> DataFrame:
-    """Upload-ready products, deduplicated per brand and screened against the catalog.
-
-    With ``brand`` only that brand is built; otherwise every brand is built at
-    once, each competing only within itself (``brand_key``).
-    """
+def best_records(scrape: DataFrame, vendor: DataFrame, brand: str | None = None) -> DataFrame:
+    """Linked products of one brand, or of each, that rank first on all of their identifiers within the brand."""
     linked = link_feeds(admitted_scrape(scrape, brand), admitted_vendor(vendor, brand), same_brand=True)
     linked = linked.withColumnRenamed("v_upc_key", "upc_key").drop("v_brand_key")
-    survivors = first_on_every_key(
+    return first_on_every_key(
         linked,
         ["vendor_product_id", "product_id"],
         ["upc_key", "model_key", "sku_key", "gtin_key"],
         BEST_RECORD,
         scope=["brand_key"],
     )
-    return catalog_export(screen_catalog(survivors, catalog), random_ids)
+
+
+def build_catalog(
+    scrape: DataFrame, vendor: DataFrame, catalog: DataFrame, brand: str | None = None, random_ids: bool = False
+) -> DataFrame:
+    """Upload-ready products, deduplicated per brand and screened against the catalog.
+
+    With ``brand`` only that brand is built; otherwise every brand is built at
+    once, each competing only within itself (``brand_key``).
+    """
+    return catalog_export(screen_catalog(best_records(scrape, vendor, brand), catalog), random_ids)
 
 
 def flag_existing(df: DataFrame, key: str, existing_keys: DataFrame, name: str) -> DataFrame:

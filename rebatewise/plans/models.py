@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.functions.labels import iso_weekday, weekday_name
@@ -92,11 +92,16 @@ def forecast_holdout_errors(review_events: DataFrame, as_of: dt.date, holdout: i
 BANDS, BAND_HASHES = 20, 3
 
 
+def title_grams(title: str) -> Column:
+    """The distinct character trigrams of a title's words; empty without letters or digits, NULL for NULL."""
+    norm = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    grams = F.transform(F.sequence(F.lit(1), F.length(norm) - 2), lambda i: F.substring(norm, i, F.lit(3)))
+    return F.when(F.length(norm) > 2, F.array_distinct(grams)).when(norm.isNotNull(), F.array().cast("array<string>"))
+
+
 def _profiled(titles: DataFrame) -> DataFrame:
-    """Adds ``grams``, the distinct character trigrams of ``title``, to (title, ...); blank titles are left out."""
-    norm = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    grams = F.transform(F.sequence(F.lit(1), F.length("norm") - 2), lambda i: F.substring("norm", i, F.lit(3)))
-    return titles.withColumn("norm", norm).where(F.length("norm") > 2).withColumn("grams", F.array_distinct(grams)).drop("norm")
+    """Adds ``grams``, the trigrams of ``title``, to (title, ...); blank titles are left out."""
+    return titles.withColumn("grams", title_grams("title")).where(F.size("grams") > 0)
 
 
 def _banded(profiled: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rebatewise.functions.ordering import micros_between
 from rebatewise.operators.calendars import month_business_days as business_days_in_month
 from rebatewise.operators.calendars import month_days
 from rebatewise.operators.goals import goal_attainment, percent_of_goal, period_throughput
 from rebatewise.operators.order import sort_small
-from rebatewise.plans.reviews import pair_review_days
+from rebatewise.plans.reviews import events, manual_attempts, pair_review_days
 from rebatewise.sources.storage import checkpoint_root
 from rebatewise.sources.tables import read_table
 
@@ -155,3 +156,33 @@ def active_month_calendar(review_events: DataFrame) -> DataFrame:
 def month_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days and Monday-to-Friday days of every month with review activity."""
     return active_month_calendar(read_table(spark, tables_dir, "review_events"))
+
+
+# ---------------------------------------------------------------- working sessions
+
+
+def work_sessions(review_events: DataFrame) -> DataFrame:
+    """Sessions of manual reviews per reviewer; more than 30 minutes without a review end a session.
+
+    Reviews in the same half hour always share a session.  So they are first counted per half hour, and only these counts
+    are put in order: at most 48 rows a day, however many reviews a reviewer has.
+    """
+    reviews = manual_attempts(review_events).where(F.col("reviewer_id").isNotNull() & F.col("reviewed_at").isNotNull())
+    items = reviews.groupBy("reviewer_id", F.window("reviewed_at", "30 minutes")["start"].alias("_slot"), "line_item_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("reviewed_at").alias("_first"), F.max("reviewed_at").alias("_last")
+    )
+    slots = items.groupBy("reviewer_id", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    in_order = Window.partitionBy("reviewer_id").orderBy("_slot")
+    pause = micros_between(F.lag("_last").over(in_order), F.col("_first"))
+    slots = slots.withColumn("_start", F.when(pause.isNull() | (pause > 30 * 60 * 1_000_000), F.col("_first")))
+    slots = slots.select("reviewer_id", "_slot", F.last("_start", ignorenulls=True).over(in_order).alias("started_at"))
+    sessions = items.join(slots, ["reviewer_id", "_slot"]).groupBy("reviewer_id", "started_at").agg(
+        F.max("_last").alias("ended_at"), F.sum("_n").alias("reviews"), F.count_distinct("line_item_id").alias("line_items")
+    )
+    hours = micros_between(F.col("started_at"), F.col("ended_at")) / 3_600_000_000
+    return sessions.withColumn("reviews_per_hour", F.when(hours > 0, (F.col("reviews") - 1) / hours))
+
+
+def reviewer_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working sessions of each reviewer with reviews per active hour, to plan staffing on real pace."""
+    return work_sessions(events(spark, tables_dir))

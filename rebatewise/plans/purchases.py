@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from rebatewise.functions.keys import guid_key
 from rebatewise.functions.numbers import is_number, is_zero_number
+from rebatewise.functions.ordering import sort_struct
 from rebatewise.operators.ranking import first_within
 from rebatewise.operators.versions import latest_per_key
-from rebatewise.plans.ocr import active_terms, confident_matches
+from rebatewise.plans.ocr import active_terms, confident_matches, zero_lines
 from rebatewise.plans.rebates import PAID_CODE, claims, current_line_items, current_rebates
 from rebatewise.sources.tables import read_table
 
+# Latest upload of a line first.
+UPLOAD_ORDER = [("uploaded_at", "desc"), ("purchased_at", "asc"), ("customer_id", "asc"), ("quantity", "asc"), ("unit_cost", "asc")]
+
 
 def number(c: str) -> Column:
     """The captured text as a double where it is a plain number, else NULL."""
@@ -63,9 +67,8 @@ def purchase_reupload_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_uploads(all_uploads: DataFrame) -> DataFrame:
     """The latest upload of every receipt line."""
-    order = [("uploaded_at", "desc"), ("purchased_at", "asc"), ("customer_id", "asc"), ("quantity", "asc"), ("unit_cost", "asc")]
-    columns = ["line_item_guid", *(name for name, _ in order)]
-    return latest_per_key(all_uploads.select(*columns), ["line_item_guid"], order)
+    columns = ["line_item_guid", *(name for name, _ in UPLOAD_ORDER)]
+    return latest_per_key(all_uploads.select(*columns), ["line_item_guid"], UPLOAD_ORDER)
 
 
 def with_product(lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -99,6 +102,40 @@ def product_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases_by_product(lines, read_table(spark, tables_dir, "product_catalog"))
 
 
+# ---------------------------------------------------------------- lines captured as zero
+
+
+def gap_suggestions(all_uploads: DataFrame, matches: DataFrame) -> DataFrame:
+    """Quantity and unit cost for lines whose latest upload holds a zero, where another source gives them.
+
+    A line's own uploads go first.  A cost that none of them has is the median cost of the line's product.  All uploads of
+    a line are reduced by one combined aggregate.
+    """
+    newest = sort_struct(all_uploads, UPLOAD_ORDER)
+    quantity, cost = number("quantity"), number("unit_cost")
+    lines = all_uploads.groupBy("line_item_guid").agg(
+        F.min(F.struct(newest.alias("_k"), "quantity", "unit_cost")).alias("_latest"),
+        F.min(F.when(quantity > 0, F.struct(newest.alias("_k"), quantity.alias("value"))))["value"].alias("_quantity"),
+        F.min(F.when(cost > 0, F.struct(newest.alias("_k"), cost.alias("value"))))["value"].alias("_cost"),
+    )
+    lines = with_product(lines.select("line_item_guid", "_latest.quantity", "_latest.unit_cost", "_quantity", "_cost"), matches)
+    usual = lines.where(F.col("global_product_catalog_id").isNotNull() & (cost > 0))
+    usual = usual.groupBy(F.col("global_product_catalog_id").alias("_product")).agg(F.median(cost).alias("_usual_cost"))
+    gaps = zero_lines(lines).join(usual, F.col("global_product_catalog_id") == F.col("_product"), "left")
+    source = F.when(F.col("_cost").isNotNull(), "upload").when(F.col("_usual_cost").isNotNull(), "product")
+    return gaps.select(
+        "line_item_guid",
+        F.when(F.col("zero_quantity"), F.col("_quantity")).alias("suggested_quantity"),
+        F.when(F.col("zero_cost"), F.coalesce("_cost", "_usual_cost")).alias("suggested_unit_cost"),
+        F.when(F.col("zero_cost"), source).alias("cost_source"),
+    )
+
+
+def capture_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested quantity and unit cost for receipt lines captured as zero, to unblock their rebates."""
+    return gap_suggestions(uploads(spark, tables_dir), read_table(spark, tables_dir, "product_match_line_items"))
+
+
 # ---------------------------------------------------------------- missing rebates
 
 
