@@ -17,6 +17,7 @@ from rebatewise.functions.labels import iso_weekday, weekday_name
 from rebatewise.operators.calendars import date_spine
 from rebatewise.operators.order import sort_small
 from rebatewise.plans.workload import HORIZON_DAYS, LOOKBACK_DAYS, daily_incoming, forecast
+from rebatewise.sources.storage import checkpoint_root
 from rebatewise.sources.tables import read_table
 
 # ---------------------------------------------------------------- workload forecast
@@ -90,6 +91,9 @@ def forecast_holdout_errors(review_events: DataFrame, as_of: dt.date, holdout: i
 
 
 BANDS, BAND_HASHES = 20, 3
+MARKS = 4  # words of 64 bits that outline a title's trigrams
+NO_HALF = -1
+ID_BITS = 43
 
 
 def title_grams(title: str) -> Column:
@@ -99,19 +103,54 @@ def title_grams(title: str) -> Column:
     return F.when(F.length(norm) > 2, F.array_distinct(grams)).when(norm.isNotNull(), F.array().cast("array<string>"))
 
 
-def _profiled(titles: DataFrame) -> DataFrame:
-    """Adds ``grams``, the trigrams of ``title``, to (title, ...); blank titles are left out."""
-    return titles.withColumn("grams", title_grams("title")).where(F.size("grams") > 0)
+def _profiles(titles: DataFrame) -> DataFrame:
+    """``n_grams``, ``bands`` and an outline of the trigrams (``mark0``, ...) of each distinct title; blank ones are left out.
+
+    A band hashes the smallest trigram hashes under some seeds, which agree for similar titles.  Each trigram sets one bit
+    of the outline.
+    """
+    gram = titles.distinct().select("title", F.explode(title_grams("title")).alias("gram"))
+    gram = gram.withColumn("_bit", F.pmod(F.xxhash64("gram"), F.lit(64 * MARKS)).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit") % 64)
+    smallest = [F.min(F.xxhash64("gram", F.lit(seed))).alias(f"_min{seed}") for seed in range(BANDS * BAND_HASHES)]
+    marks = [F.bit_or(F.when(F.floor(F.col("_bit") / 64) == i, bit).otherwise(0)).alias(f"mark{i}") for i in range(MARKS)]
+    found = gram.groupBy("title").agg(F.count(F.lit(1)).cast("int").alias("n_grams"), *marks, *smallest)
+    bands = [F.xxhash64(F.lit(b), *(f"_min{b * BAND_HASHES + k}" for k in range(BAND_HASHES))) for b in range(BANDS)]
+    return found.select("title", "n_grams", *(f"mark{i}" for i in range(MARKS)), F.array(*bands).alias("bands"))
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("n_grams") + F.col("known_n_grams") - shared)
+
+
+def _may_teach() -> Column:
+    """Whether a title may learn from a known one: not within one half."""
+    return (F.col("half") != F.col("known_half")) | (F.col("half") == NO_HALF)
 
 
-def _banded(profiled: DataFrame) -> DataFrame:
-    """One row per title and band: the band's smallest trigram hashes agree for similar titles."""
+def _met(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of titles that share a band, with ``most``: their similarity is at most that, by their outlines.
 
-    def smallest(seed: int):
-        return F.array_min(F.transform("grams", lambda g: F.xxhash64(g, F.lit(seed))))
+    A bit that only one title has set stands for at least one trigram that the other lacks.  The merge join keeps either
+    side off the driver: exploded bands are much larger than Spark estimates.
+    """
+
+    def lacking(one: str, other: str) -> Column:
+        bits = [F.bit_count(F.col(f"{one}mark{i}").bitwiseAND(F.bitwise_not(f"{other}mark{i}"))) for i in range(MARKS)]
+        return sum(bits[1:], bits[0])
+
+    columns = ["id", "half", "n_grams", *(f"mark{i}" for i in range(MARKS))]
+    taught = known.select(F.explode("known_bands").alias("band"), *(f"known_{c}" for c in columns))
+    asked = wanted.select(F.explode("bands").alias("band"), *columns, *(c for c in wanted.columns if c == "similarity"))
+    shared = F.least(F.col("n_grams") - lacking("", "known_"), F.col("known_n_grams") - lacking("known_", ""))
+    return asked.join(taught.hint("merge"), "band").where(_may_teach()).withColumn("most", _similarity(shared))
 
-    bands = [F.xxhash64(F.lit(b), *(smallest(b * BAND_HASHES + k) for k in range(BAND_HASHES))) for b in range(BANDS)]
-    return profiled.withColumn("band", F.explode(F.array(*bands)))
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Adds the exact ``similarity`` to pairs of whole rows; those that share no band, met by equal ids only, are left out."""
+    shared = F.size(F.array_intersect(title_grams("title"), title_grams("known_title")))
+    met = pairs.where(_may_teach() & F.arrays_overlap("bands", "known_bands"))
+    return met.withColumn("similarity", _similarity(shared))
 
 
 def suggest_products(titles: DataFrame, confirmed: DataFrame) -> DataFrame:
@@ -131,26 +170,40 @@ def suggest_from_other_half(titles: DataFrame, confirmed: DataFrame) -> DataFram
     """``suggest_products`` for (title, half), where a title in a half learns nothing from that half of ``confirmed``.
 
     Rows without a half learn from everything and teach everyone.
+
+    Many titles can meet in a band, so pairs are first compared by short outlines of their trigrams.  The pair that looks
+    best is compared exactly, and after it only those that could still be as similar.
     """
-    votes = confirmed.groupBy("title", "half", "product").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(titles.sparkSession)
+    half = F.coalesce("half", F.lit(NO_HALF)).alias("half")
+    asked = titles.select("title", half).distinct()
+    votes = confirmed.groupBy("title", half, "product").agg(F.count(F.lit(1)).alias("n"))
     choice = F.min(F.struct((-F.col("n")).alias("votes"), F.col("product"))).alias("choice")
-    known = _banded(_profiled(votes.groupBy("title", "half").agg(choice))).select(
-        "band", "choice", F.col("grams").alias("known_grams"), F.col("half").alias("known_half")
-    )
-    wanted = titles.select("title", "half").distinct()
-    allowed = F.coalesce(F.col("half") != F.col("known_half"), F.lit(True))
-    pairs = _banded(_profiled(wanted)).join(known, "band").where(allowed)
-    shared = F.size(F.array_intersect("grams", "known_grams"))
-    distance = 1 - shared / (F.size("grams") + F.size("known_grams") - shared)
-    best = F.min(F.struct(distance.alias("distance"), "choice")).alias("best")
+    profiles = _profiles(titles.select("title").union(confirmed.select("title"))).checkpoint()  # read by every step below
+    row_id = F.xxhash64("title", "half")
+    wanted = asked.join(profiles, "title").withColumn("id", row_id)
+    known = votes.groupBy("title", "half").agg(choice).join(profiles, "title").withColumn("id", row_id)
+    known = known.select(*(F.col(c).alias(f"known_{c}") for c in known.columns))
+
+    short_id = F.col("known_id").bitwiseAND(F.lit((1 << ID_BITS) - 1))
+    rank = F.shiftleft(F.floor(F.col("most") * (1 << (62 - ID_BITS))), ID_BITS)
+    likely = _met(wanted, known).groupBy("id").agg(F.max(rank.bitwiseOR(short_id)).alias("_likely"))
+    likely = likely.withColumn("_short_id", F.col("_likely").bitwiseAND(F.lit((1 << ID_BITS) - 1)))
+    first = _compared(wanted.join(likely, "id").join(known.withColumn("_short_id", short_id), "_short_id"))
+    reached = first.groupBy("title", "half").agg(F.max("similarity").alias("similarity"))
+    bounded = wanted.join(reached, ["title", "half"], "left")
+
+    rivals = _met(bounded, known).where(F.col("most") >= F.coalesce("similarity", F.lit(0.0))).select("id", "known_id").distinct()
+    pairs = _compared(rivals.join(wanted, "id").join(known, "known_id"))
+    best = F.min(F.struct((1 - F.col("similarity")).alias("distance"), F.col("known_choice").alias("choice"))).alias("best")
     found = pairs.groupBy("title", "half").agg(best).select(
         F.col("title").alias("_title"),
         F.col("half").alias("_half"),
         F.col("best.choice.product").alias("suggested_catalog_id"),
         F.col("best.distance").alias("distance"),
     )
-    joined = wanted.join(found, (F.col("title") == F.col("_title")) & F.col("half").eqNullSafe(F.col("_half")), "left")
-    return joined.select("title", "half", "suggested_catalog_id", "distance")
+    joined = asked.join(found, (F.col("title") == F.col("_title")) & (F.col("half") == F.col("_half")), "left")
+    return joined.select("title", F.nullif("half", F.lit(NO_HALF)).alias("half"), "suggested_catalog_id", "distance")
 
 
 def title_catalog_match_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,37 @@ def test_title_model_can_suggest_a_product_that_is_first_for_no_word(spark):
     assert got == {"RED  cup": "p3", None: None, "": None, "zzz qqq": None}
 
 
+def test_titles_meet_in_bands_without_a_broadcast(spark, tmp_path):
+    reviewed = [(1, "red cup", "p1", None), (2, "blue cup", None, None)]
+    spark.createDataFrame(reviewed, SCHEMAS["reviewed_line_titles"]).write.parquet(str(tmp_path / "reviewed_line_titles.parquet"))
+    catalog_rows = [("p1", "red cups", None, None, None, None), ("p2", "blue cups", None, None, None, None)]
+    spark.createDataFrame(catalog_rows, SCHEMAS["product_catalog"]).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    plan = models.title_catalog_match_model(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    on_bands = [line for line in plan.splitlines() if "Join [band#" in line]
+    assert on_bands and all("SortMergeJoin" in line for line in on_bands)
+
+
+def test_the_suggestion_is_the_most_similar_title_that_shares_a_band(spark):
+    """Made-up titles of few syllables, so that many meet in each band."""
+    rnd = random.Random(8)
+    names = sorted({" ".join("".join(rnd.choices(["ka", "lo", "mi", "ter", "qu"], k=3)) for _ in range(4)) for _ in range(150)})
+    asked = sorted({name[: rnd.randrange(8, len(name))].upper() for name in names})
+
+    def grams(title):
+        text = f" {' '.join(title.lower().split())} "
+        return {text[i : i + 3] for i in range(len(text) - 2)}
+
+    titles = spark.createDataFrame([(t,) for t in asked], "title string")
+    known = spark.createDataFrame([(t, t) for t in names], "title string, product string")
+    bands = {r.title: set(r.bands) for r in models._profiles(titles.union(known.select("title"))).collect()}
+    expected = {}
+    for title in asked:
+        near = [(1 - len(grams(title) & grams(n)) / len(grams(title) | grams(n)), n) for n in names if bands[title] & bands[n]]
+        expected[title] = min(near, default=(None, None))
+    got = {r.title: (r.distance, r.suggested_catalog_id) for r in models.suggest_products(titles, known).collect()}
+    assert got == expected
+
+
 def test_learned_forecast_shape_and_holdout_error(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     events = read_table(spark, d, "review_events")
