@@ -114,6 +114,16 @@ def test_doubtful_titles_are_those_with_a_wrong_product(spark):
     assert found <= wrong and len(found) >= 0.9 * len(wrong)
 
 
+def test_the_catalog_is_not_broadcast_to_find_better_products(spark, tmp_path):
+    catalog_rows = [("p1", "blue pan", None, None, None, None), ("p2", "red cup", None, None, None, None)]
+    table(spark, "product_catalog", catalog_rows).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    table(spark, "reviewed_line_titles", [(1, "RED CUP", "p1", NOON)]).write.parquet(str(tmp_path / "reviewed_line_titles.parquet"))
+    doubtful = label_quality.title_label_errors(spark, str(tmp_path))
+    on_bands = [line for line in doubtful._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [band#" in line]
+    assert on_bands and all("SortMergeJoin" in line for line in on_bands)
+    assert [(r["title_id"], r["suggested_catalog_id"]) for r in doubtful.collect()] == [(1, "p2")]
+
+
 def test_products_with_shared_identifiers_become_one_record(spark):
     scraped = (7, "Norvik", "AB-1", "Scraped", "u", " ", "S1", "0012", NOON, None)
     scrape = table(spark, "website_products_scrape", [scraped, scraped, (8, None, "Z9", "Alone", "u", "d", None, "--", NOON, None)])
