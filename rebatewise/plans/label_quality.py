@@ -120,11 +120,12 @@ def doubtful_titles(titles: DataFrame, catalog: DataFrame, min_advantage: float
     chosen name leaves uncovered by ``min_advantage`` or more can be beaten by it, and only these are searched for a
     better product.  Titles without letters or digits, or like no product, are not listed.
     """
+    checkpoint_root(titles.sparkSession)
     names = catalog.select(F.col("product_uuid").alias("product"), F.col("manufacturer_product_name").alias("name"))
     chosen = names.withColumnsRenamed({"product": "global_product_catalog_id", "name": "chosen_name"})
     reviewed = titles.where(F.col("global_product_catalog_id").isNotNull() & (F.size(title_grams("line_item_title")) > 0))
     judged = reviewed.join(chosen, "global_product_catalog_id", "left").withColumn("chosen_cover", _covered("line_item_title", "chosen_name"))
-    suspects = judged.where(F.col("chosen_cover") <= 1 - min_advantage)
+    suspects = judged.where(F.col("chosen_cover") <= 1 - min_advantage).checkpoint()  # read by every step of the search
     better = suggest_products(suspects.select(F.col("line_item_title").alias("title")), names.withColumnRenamed("name", "title"))
     better = better.join(names, F.col("suggested_catalog_id") == F.col("product")).select(
         F.col("title").alias("_title"), "suggested_catalog_id", F.col("name").alias("suggested_name")

@@ -124,6 +124,15 @@ def test_the_catalog_is_not_broadcast_to_find_better_products(spark, tmp_path):
     assert [(r["title_id"], r["suggested_catalog_id"]) for r in doubtful.collect()] == [(1, "p2")]
 
 
+def test_reviewed_titles_are_judged_once(spark, tmp_path):
+    table(spark, "product_catalog", [("p1", "blue pan", None, None, None, None)]).write.parquet(str(tmp_path / "product_catalog.parquet"))
+    table(spark, "reviewed_line_titles", [(1, "RED CUP", "p1", NOON)]).write.parquet(str(tmp_path / "reviewed_line_titles.parquet"))
+    doubtful = label_quality.title_label_errors(spark, str(tmp_path))
+    plan = doubtful._jdf.queryExecution().sparkPlan().toString()
+    assert "FileScan" in plan and "reviewed_line_titles" not in plan
+    assert not any("FileScan" in line and "line_item_title" in line for line in plan.splitlines())
+
+
 def test_products_with_shared_identifiers_become_one_record(spark):
     scraped = (7, "Norvik", "AB-1", "Scraped", "u", " ", "S1", "0012", NOON, None)
     scrape = table(spark, "website_products_scrape", [scraped, scraped, (8, None, "Z9", "Alone", "u", "d", None, "--", NOON, None)])
