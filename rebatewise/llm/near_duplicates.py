@@ -44,6 +44,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.llm.hashing import as_long, mix, shingle_sets, slices
+from rebatewise.llm.memory import tidy
 from rebatewise.llm.tables import read, stored
 from rebatewise.operators.graph import connected_components
 
@@ -67,6 +68,7 @@ def _text_keys(hashes: np.ndarray, first: np.ndarray, salt: int = 0) -> np.ndarr
 def _profiles(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_key, set_check, parity) per row, and (shingle, n_docs) of those that different texts of a batch share."""
 
+    @tidy
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_key", "set_check", "parity", "shingle", "n_docs"]
         for batch in batches:
@@ -177,6 +179,7 @@ def _band_signatures(hashes: np.ndarray, first: np.ndarray, band: np.ndarray, fr
 def _signature_rows(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(signature, set_key) of every text; copies that meet in a task are indexed once."""
 
+    @tidy
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -206,6 +209,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     text = docs.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
     other = docs.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
 
+    @tidy
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
@@ -236,6 +240,7 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
     Only shingles in one of ``OWN_PARTS`` parts of the hash range are counted: a lower bound is enough to rule a link out.
     """
 
+    @tidy
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raw, ends in slices(batch.column(0)):

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rebatewise.llm.memory import tidy
 from rebatewise.llm.tables import read, tokenizer_path
 from rebatewise.llm.token_counts import chunks
 
@@ -275,6 +276,7 @@ def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
     """(doc_id, n_pieces, piece_ids, round_trip) of every row; ``round_trip`` says that decoding gives the text again."""
     path = tokenizer_path("piece_bpe_32k.model", path)
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, decode = encoder(path)
         for batch in batches:
@@ -289,6 +291,8 @@ def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(sizes), lists, pa.array(same)], ["doc_id", "n_pieces", "piece_ids", "round_trip"]
                 )
+        # The worker lives on, and the remembered units would take more memory than the model.
+        pieces.known.clear()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_pieces int, piece_ids array<int>, round_trip boolean")
 
